@@ -83,3 +83,97 @@ def payments_with_appointment(spark: SparkSession, root: str) -> DataFrame:
     """Every payment with its appointment's day and status."""
     t = _t(spark, root)
     return kpis.payments_with_appointment(t.payments, t.appointments)
+
+
+# --- history, priorities, outreach ------------------------------------------------------------
+
+from carelane.operators import history, outreach, priorities, scores, selection  # noqa: E402
+
+
+def appointments_on_day(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments starting on ``TODAY`` (local)."""
+    appts = selection.appointments_on_day(_t(spark, root).appointments, TODAY)
+    return appts.select("appointment_id", "patient_id", "physio_id", "appt_start", "status")
+
+
+def history_before(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments in the 90 days before ``TOMORROW``."""
+    appts = selection.history_before(_t(spark, root).appointments, TOMORROW, 90)
+    return appts.select("appointment_id", "patient_id", "appt_start", "status")
+
+
+def first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First visit day of each patient seen before ``TOMORROW``."""
+    return history.first_seen(_t(spark, root).appointments, TOMORROW)
+
+
+def noshow_rate_90d(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 90-day no-show rate before ``TOMORROW``."""
+    return history.noshow_rate_90d(_t(spark, root).appointments, TOMORROW, 90)
+
+
+def rolling_noshow_rate(spark: SparkSession, root: str) -> DataFrame:
+    """New-patient flag and 90-day rate for every patient and visit day."""
+    return history.rolling_noshow_rate(_t(spark, root).appointments, 90)
+
+
+def patient_contact_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Contact flags of every patient."""
+    return priorities.patient_contact_flags(_t(spark, root).patients)
+
+
+def placeholder_email(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in e-mail address of every patient."""
+    return outreach.patient_emails(_t(spark, root).patients)
+
+
+def heuristic_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based risk of every appointment."""
+    return priorities.heuristic_risk_all(_t(spark, root).appointments)
+
+
+def load_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Imported scores for ``TOMORROW``."""
+    return scores.load_scores(_t(spark, root).risk_imports, day=TOMORROW)
+
+
+def day_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """``TOMORROW``'s schedule with contact data."""
+    t = _t(spark, root)
+    return priorities.day_schedule(t.appointments, t.patients, t.physios, TOMORROW)
+
+
+def _priorities_for(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    t = _t(spark, root)
+    return priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, day)
+
+
+def callback_priorities(spark: SparkSession, root: str) -> DataFrame:
+    """The ranked call list for ``TOMORROW``."""
+    return _priorities_for(spark, root, TOMORROW)
+
+
+def callback_priorities_range(spark: SparkSession, root: str) -> DataFrame:
+    """Call lists of every day with appointments."""
+    t = _t(spark, root)
+    return priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
+
+
+def top_priorities(spark: SparkSession, root: str) -> DataFrame:
+    """First 10 rows of ``TOMORROW``'s list."""
+    return priorities.top_priorities(_priorities_for(spark, root, TOMORROW), 10)
+
+
+def priority_glance(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of ``TOMORROW``'s list."""
+    return priorities.priority_glance(_priorities_for(spark, root, TOMORROW), TOMORROW)
+
+
+def risk_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Risk buckets of ``TOMORROW``'s list."""
+    return priorities.risk_breakdown(_priorities_for(spark, root, TOMORROW))
+
+
+def reminder_eligible(spark: SparkSession, root: str) -> DataFrame:
+    """Reachable rows of ``TOMORROW``'s list."""
+    return priorities.reminder_eligible(_priorities_for(spark, root, TOMORROW))
