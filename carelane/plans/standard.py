@@ -177,3 +177,110 @@ def risk_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def reminder_eligible(spark: SparkSession, root: str) -> DataFrame:
     """Reachable rows of ``TOMORROW``'s list."""
     return priorities.reminder_eligible(_priorities_for(spark, root, TOMORROW))
+
+
+# --- data quality -------------------------------------------------------------------------------
+
+from carelane.operators import quality  # noqa: E402
+
+
+def _base(t: Tables) -> dict[str, DataFrame]:
+    return {"patients": t.patients, "physios": t.physios, "appointments": t.appointments, "payments": t.payments}
+
+
+def null_patient_names(spark: SparkSession, root: str) -> DataFrame:
+    """Patients lacking a first or last name."""
+    return quality.null_patient_names(_t(spark, root).patients)
+
+
+def bad_consent_values(spark: SparkSession, root: str) -> DataFrame:
+    """Patients with a consent flag other than 0 or 1."""
+    return quality.bad_consent_values(_t(spark, root).patients)
+
+
+def invalid_status_values(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments with a status outside the four allowed values."""
+    return quality.invalid_status_values(_t(spark, root).appointments)
+
+
+def end_before_start(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments ending at or before their start."""
+    return quality.end_before_start(_t(spark, root).appointments)
+
+
+def booked_after_start(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments booked after their start."""
+    return quality.booked_after_start(_t(spark, root).appointments)
+
+
+def orphan_appointment_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments of unknown patients."""
+    t = _t(spark, root)
+    return quality.orphan_appointment_patients(t.appointments, t.patients)
+
+
+def orphan_appointment_physios(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments of unknown providers."""
+    t = _t(spark, root)
+    return quality.orphan_appointment_physios(t.appointments, t.physios)
+
+
+def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of unknown appointments."""
+    t = _t(spark, root)
+    return quality.orphan_payments(t.payments, t.appointments)
+
+
+def payment_for_non_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of appointments that are not completed."""
+    t = _t(spark, root)
+    return quality.payment_for_non_completed(t.payments, t.appointments)
+
+
+def completed_without_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Completed, unpaid appointments that ended a day before ``AS_OF``."""
+    t = _t(spark, root)
+    return quality.completed_without_payment(t.appointments, t.payments, AS_OF)
+
+
+def overlapping_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments overlapping an earlier one of the same provider and day."""
+    return quality.overlapping_appointments(_t(spark, root).appointments)
+
+
+def tomorrow_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Contact-gap warning for the day after ``TODAY``."""
+    t = _t(spark, root)
+    return quality.tomorrow_flags(t.appointments, t.patients, TODAY)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated primary-key values of the base tables."""
+    return quality.duplicate_keys(_base(_t(spark, root)))
+
+
+def required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every required column."""
+    return quality.required_columns(_base(_t(spark, root)))
+
+
+def negative_money(spark: SparkSession, root: str) -> DataFrame:
+    """Negative prices and payment amounts."""
+    t = _t(spark, root)
+    return quality.negative_money(t.appointments, t.payments)
+
+
+def multiple_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments with more than one payment."""
+    return quality.multiple_payments(_t(spark, root).payments)
+
+
+def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the write rules over the base tables."""
+    return quality.enforce_constraints(_base(_t(spark, root)))
+
+
+def guard_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered payments refused because their appointment is not completed."""
+    t = _t(spark, root)
+    return quality.guard_payments(t.drop_payments, t.drop_appointments)
