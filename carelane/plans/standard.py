@@ -284,3 +284,141 @@ def guard_payments(spark: SparkSession, root: str) -> DataFrame:
     """Delivered payments refused because their appointment is not completed."""
     t = _t(spark, root)
     return quality.guard_payments(t.drop_payments, t.drop_appointments)
+
+
+# --- features, metrics, model -------------------------------------------------------------------
+
+from carelane.operators import features, ranking  # noqa: E402
+from carelane.plans import model as risk_model  # noqa: E402
+from carelane.schemas import FEATURE_COLUMNS  # noqa: E402
+from carelane.settings import new_run_dir, shared_dir  # noqa: E402
+
+
+def _features(t: Tables) -> DataFrame:
+    return features.risk_features(t.appointments, t.weather_slots)
+
+
+def risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature row of every appointment."""
+    return _features(_t(spark, root)).select(*FEATURE_COLUMNS)
+
+
+def training_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled feature rows."""
+    return features.training_frame(_features(_t(spark, root))).select(*FEATURE_COLUMNS)
+
+
+def scoring_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of ``TOMORROW``."""
+    return features.scoring_frame(_features(_t(spark, root)), day=TOMORROW).select(*FEATURE_COLUMNS)
+
+
+def _split(t: Tables) -> DataFrame:
+    return risk_model.labelled_split(t.appointments, t.weather_slots, 7)
+
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train/valid tag of every labelled row (7 validation days)."""
+    return _split(_t(spark, root)).select("appointment_id", "day", "label", "split")
+
+
+def split_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes and balance of the split."""
+    return features.split_stats(_split(_t(spark, root)))
+
+
+def _heuristic_eval(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return risk_model.heuristic_eval_set(t.appointments, t.weather_slots, 7).checkpoint()
+
+
+def cumulative_positives(spark: SparkSession, root: str) -> DataFrame:
+    """Running rows and positives from the top heuristic score down, on the validation window."""
+    return ranking.cumulative_positives(_heuristic_eval(spark, root)).select(
+        "score", "rows_at_or_above", "positives_at_or_above"
+    )
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC of the heuristic risk on the validation window."""
+    return ranking.curve_metrics(_heuristic_eval(spark, root)).select("roc_auc")
+
+
+def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision of the heuristic risk on the validation window."""
+    return ranking.curve_metrics(_heuristic_eval(spark, root)).select("avg_precision")
+
+
+def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Precision at 10 and at 20 % of the heuristic risk on the validation window."""
+    return ranking.precision_at_k(_heuristic_eval(spark, root))
+
+
+def coverage_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Highest heuristic-score cut catching half of the validation positives."""
+    return ranking.curve_metrics(_heuristic_eval(spark, root), 0.5).select("threshold")
+
+
+def heuristic_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """All ranking metrics of the heuristic risk in one row."""
+    return ranking.evaluation(_heuristic_eval(spark, root))
+
+
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def _trained_store(spark: SparkSession, root: str) -> str:
+    """Run folder holding a model trained on ``root`` in this session (trained on first use)."""
+    key = (shared_dir(spark), root)
+    if key not in _TRAINED:
+        store = new_run_dir(spark, "risk-model")
+        t = _t(spark, root)
+        risk_model.train_risk_model(spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics")
+        _TRAINED[key] = store
+    return _TRAINED[key]
+
+
+def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, evaluate and store the default forest; returns the metrics report."""
+    store = new_run_dir(spark, "risk-model")
+    t = _t(spark, root)
+    report = risk_model.train_risk_model(spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics")
+    _TRAINED[(shared_dir(spark), root)] = store
+    return report
+
+
+def predict_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Model probabilities of the validation rows."""
+    from pyspark.ml import PipelineModel
+
+    store = _trained_store(spark, root)
+    return risk_model.predict_risk(PipelineModel.load(f"{store}/model"), _split(_t(spark, root)))
+
+
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of each source feature in the stored model."""
+    store = _trained_store(spark, root)
+    return risk_model.feature_importances_frame(spark, risk_model.read_metrics(spark, f"{store}/metrics"))
+
+
+def score_day(spark: SparkSession, root: str) -> DataFrame:
+    """Score ``TOMORROW`` with the stored model into a fresh score table."""
+    store = _trained_store(spark, root)
+    t = _t(spark, root)
+    out = new_run_dir(spark, "scores")
+    return risk_model.score_days(
+        spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics", f"{out}/scores", TOMORROW
+    )
+
+
+def score_range(spark: SparkSession, root: str) -> DataFrame:
+    """Score every open day from ``TOMORROW`` to the last appointment day."""
+    from carelane.operators.selection import day_span
+
+    store = _trained_store(spark, root)
+    t = _t(spark, root)
+    last = day_span(t.appointments).first()["last_day"] or TOMORROW
+    out = new_run_dir(spark, "scores")
+    return risk_model.score_days(
+        spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics", f"{out}/scores", TOMORROW, last
+    )
