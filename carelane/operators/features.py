@@ -138,7 +138,7 @@ _COLS = ", ".join(FEATURE_COLUMNS)
 RISK_FEATURES_SQL = f"WITH {_FEATURES_CTE}\nSELECT {_COLS} FROM feat"
 TRAINING_FRAME_SQL = f"WITH {_FEATURES_CTE}\nSELECT {_COLS} FROM feat WHERE label IS NOT NULL"
 SCORING_FRAME_SQL = f"WITH {_FEATURES_CTE}\nSELECT {_COLS} FROM feat WHERE day = DATE '{{day}}'"
-_SPLIT_CTE = (
+SPLIT_CTE = (
     _FEATURES_CTE
     + """,
 tr AS (SELECT * FROM feat WHERE label IS NOT NULL),
@@ -146,8 +146,8 @@ b AS (SELECT max(day) AS last_day, CAST(max(day) - INTERVAL ({valid_days} - 1) D
 sp AS (SELECT tr.appointment_id, tr.day, tr.label, CASE WHEN tr.day < b.cutoff_date THEN 'train' ELSE 'valid' END
               AS split, b.last_day, b.cutoff_date FROM tr, b)"""
 )
-TIME_SPLIT_SQL = f"WITH {_SPLIT_CTE}\nSELECT appointment_id, day, label, split FROM sp"
-SPLIT_STATS_SQL = f"""WITH {_SPLIT_CTE}
+TIME_SPLIT_SQL = f"WITH {SPLIT_CTE}\nSELECT appointment_id, day, label, split FROM sp"
+SPLIT_STATS_SQL = f"""WITH {SPLIT_CTE}
 SELECT count(*) FILTER (WHERE split = 'train') AS n_train,
        count(*) FILTER (WHERE split = 'valid') AS n_valid,
        CAST(avg(CASE WHEN split = 'valid' THEN label END) AS DOUBLE) AS pos_rate_valid,

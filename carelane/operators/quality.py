@@ -304,6 +304,11 @@ def validation_findings(
         named(overlapping_appointments(appointments, tz), "overlapping_appointments"),
         named(completed_without_payment(appointments, payments, as_of), "completed_without_payment"),
     ]
+    return as_findings(parts)
+
+
+def as_findings(parts: list[DataFrame]) -> DataFrame:
+    """``(check, severity, violations)`` of the non-zero ``(rule, violations)`` counts."""
     severity = F.when(F.col("rule").isin(*FAIL_CHECKS), "fail").otherwise("warn")
     return (
         _union(parts)

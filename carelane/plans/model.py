@@ -23,7 +23,14 @@ from pyspark.sql import types as T
 from carelane import settings as S
 from carelane.functions.rules import risk_bucket
 from carelane.operators import ranking
-from carelane.operators.features import risk_features, scoring_frame, split_stats, time_split, training_frame
+from carelane.operators.features import (
+    SPLIT_CTE,
+    risk_features,
+    scoring_frame,
+    split_stats,
+    time_split,
+    training_frame,
+)
 from carelane.operators.priorities import heuristic_risk_all
 
 METRICS_SCHEMA = T.StructType(
@@ -241,11 +248,10 @@ def feature_importances_frame(spark: SparkSession, metrics: DataFrame) -> DataFr
 
 # --- reference SQL (DuckDB) of the heuristic evaluation set ------------------------------------
 
-from carelane.operators.features import _SPLIT_CTE  # noqa: E402
 
 HEURISTIC_EVAL_CTE = (
     "WITH "
-    + _SPLIT_CTE
+    + SPLIT_CTE
     + """,
 hx AS (SELECT DISTINCT appointment_id, patient_id, status,
               CAST(timezone('Europe/Berlin', appt_start) AS DATE) AS d,

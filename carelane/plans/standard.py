@@ -16,8 +16,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from carelane.operators import kpis
+from pyspark.sql import functions as F
+
+from carelane import schemas
+from carelane.operators import features, history, kpis, outreach, priorities, quality, ranking, scores, selection
+from carelane.plans import ingest
+from carelane.plans import model as risk_model
+from carelane.schemas import FEATURE_COLUMNS
+from carelane.settings import new_run_dir, shared_dir
+from carelane.sources import drops as drop_io
+from carelane.sources.store import ClinicStore
 from carelane.sources.tables import Tables
 
 TODAY = dt.date(2025, 3, 10)
@@ -87,7 +95,6 @@ def payments_with_appointment(spark: SparkSession, root: str) -> DataFrame:
 
 # --- history, priorities, outreach ------------------------------------------------------------
 
-from carelane.operators import history, outreach, priorities, scores, selection  # noqa: E402
 
 
 def appointments_on_day(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +188,6 @@ def reminder_eligible(spark: SparkSession, root: str) -> DataFrame:
 
 # --- data quality -------------------------------------------------------------------------------
 
-from carelane.operators import quality  # noqa: E402
 
 
 def _base(t: Tables) -> dict[str, DataFrame]:
@@ -288,10 +294,6 @@ def guard_payments(spark: SparkSession, root: str) -> DataFrame:
 
 # --- features, metrics, model -------------------------------------------------------------------
 
-from carelane.operators import features, ranking  # noqa: E402
-from carelane.plans import model as risk_model  # noqa: E402
-from carelane.schemas import FEATURE_COLUMNS  # noqa: E402
-from carelane.settings import new_run_dir, shared_dir  # noqa: E402
 
 
 def _features(t: Tables) -> DataFrame:
@@ -422,3 +424,107 @@ def score_range(spark: SparkSession, root: str) -> DataFrame:
     return risk_model.score_days(
         spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics", f"{out}/scores", TOMORROW, last
     )
+
+
+# --- ingest -------------------------------------------------------------------------------------
+
+
+
+def _loaded_store(spark: SparkSession, root: str, job: str) -> ClinicStore:
+    """A fresh store fully loaded from ``root``."""
+    t = _t(spark, root)
+    store = ClinicStore(spark, new_run_dir(spark, job))
+    ingest.full_reload(store, t.patients, t.physios, t.appointments, t.payments, seed_runs=t.etl_runs, ran_at=AS_OF)
+    return store
+
+
+def full_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Load the base tables into a fresh store; returns the stored appointments."""
+    return _loaded_store(spark, root, "full-reload").appointments()
+
+
+def daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every day into drop folders of a fresh run folder; returns the payment rows per day."""
+    t = _t(spark, root)
+    out = new_run_dir(spark, "snapshot")
+    ingest.daily_snapshot(spark, t.appointments, t.payments, out)
+    return drop_io.read_snapshot_payments(spark, out)
+
+
+def parse_drop_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered appointment row, typed, with its acceptance."""
+    parsed = drop_io.parse_drop_appointments(_t(spark, root).drop_appointments)
+    return parsed.select(
+        "drop_day", "delivery", "appointment_id", "appt_start", "appt_end", "booked_at", "status", "accepted", "reason"
+    )
+
+
+def latest_drop(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery a refresh without a named day applies."""
+    return drop_io.latest_drop(_t(spark, root).daily_drops)
+
+
+def read_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of the latest delivery of the greatest drop day."""
+    t = _t(spark, root)
+    chosen = drop_io.latest_drop(t.daily_drops).first()
+    _, pays = drop_io.read_drop(t.daily_drops, t.drop_appointments, t.drop_payments, chosen["drop_day"], chosen["delivery"])
+    return pays.select("payment_id", "appointment_id", "amount", "paid_at", "method")
+
+
+def refresh_day(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the greatest drop day in a freshly loaded store; returns that day's appointments."""
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "refresh")
+    return ingest.refresh_day(store, t.daily_drops, t.drop_appointments, t.drop_payments, as_of=AS_OF)
+
+
+def log_run(spark: SparkSession, root: str) -> DataFrame:
+    """The run log with one more ``refresh_daily`` record for ``TODAY``, appended in a fresh store."""
+    t = _t(spark, root)
+    store = ClinicStore(spark, new_run_dir(spark, "log"))
+    ingest.conform(t.etl_runs, schemas.ETL_RUNS).write.parquet(store.path("etl_runs"))
+    ingest.append_run(store, "refresh_daily", TODAY, AS_OF)
+    return store.etl_runs()
+
+
+def migrate_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Strict copy of the base tables into a fresh store; raises when any rule is broken."""
+    store = ClinicStore(spark, new_run_dir(spark, "strict"))
+    return ingest.migrate_strict(store, _base(_t(spark, root)))
+
+
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Base appointments plus every accepted delivered row."""
+    t = _t(spark, root)
+    accepted = drop_io.parse_drop_appointments(t.drop_appointments).where(F.col("accepted"))
+    return ingest.append_rows(t.appointments, accepted)
+
+
+def without_day(spark: SparkSession, root: str) -> DataFrame:
+    """Payments left after deleting ``TODAY`` and its payments."""
+    t = _t(spark, root)
+    return ingest.without_day(t.appointments, t.payments, TODAY)[1]
+
+
+def payments_of(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of ``TODAY``'s appointments."""
+    t = _t(spark, root)
+    ids = selection.appointments_on_day(t.appointments, TODAY)
+    return ingest.payments_of(t.payments, ids)
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the three lowest patient ids and the lowest provider id from a fresh store."""
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "cascade")
+    patient_ids = t.patients.select("patient_id").distinct().orderBy("patient_id").limit(3)
+    physio_ids = t.physios.select("physio_id").distinct().orderBy("physio_id").limit(1)
+    remaining = ingest.cascade_delete_stored(store, patient_ids, physio_ids)
+    return remaining["payments"].select("payment_id", "appointment_id", "amount", "paid_at", "method")
+
+
+def upsert_day_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fold every imported export into a fresh combined score table."""
+    table = new_run_dir(spark, "score-table") + "/scores"
+    return ingest.upsert_day_scores(spark, table, _t(spark, root).risk_imports)
