@@ -146,6 +146,45 @@ def refresh_day(
     return store.appointments().where(F.col("appt_date") == F.lit(the_day))
 
 
+def apply_deliveries(
+    store: ClinicStore,
+    deliveries: list[tuple[str, int, bool]],
+    drop_appointments: DataFrame,
+    drop_payments: DataFrame,
+    tz: str = BUSINESS_TZ,
+    as_of: dt.datetime | None = None,
+) -> list[dt.date]:
+    """Apply one delivery per day, all days in one set of writes; returns the days replaced.
+
+    ``deliveries`` holds ``(drop_day, delivery, has_payments)`` with at most one entry per day.
+    The result equals calling ``refresh_day`` for each of them; the run log is left to the caller.
+    """
+    if not deliveries:
+        return []
+    spark = store.spark
+    keys = spark.createDataFrame([(d, n, p) for d, n, p in deliveries], "drop_day string, delivery int, has_payments boolean")
+    appts_raw = drop_io.parse_drop_appointments(
+        drop_appointments.join(F.broadcast(keys.select("drop_day", "delivery")), ["drop_day", "delivery"], "left_semi"), tz
+    )
+    rejected = appts_raw.where(~F.col("accepted"))
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "drop_day", "delivery"
+    ).parquet(store.path("quarantine"))
+    new_appts = (
+        appts_raw.where(F.col("accepted"))
+        .select(*[f.name for f in schemas.APPOINTMENTS.fields], F.to_date("drop_day").alias("appt_date"))
+        .distinct()
+    )
+    paid = F.broadcast(keys.where("has_payments").select("drop_day", "delivery"))
+    pays_raw = drop_io.parse_drop_payments(drop_payments.join(paid, ["drop_day", "delivery"], "left_semi"))
+    new_pays = with_paid_date(
+        pays_raw.select(*[f.name for f in schemas.PAYMENTS.fields], "drop_day"), tz
+    ).withColumn("appt_date", F.to_date("drop_day")).drop("drop_day")
+    days = sorted(dt.date.fromisoformat(d) for d, _, _ in deliveries)
+    _replace_days(store, new_appts, new_pays, days, tz, as_of)
+    return days
+
+
 def write_quarantine(store: ClinicStore, rejected: DataFrame, drop_day: str, delivery: int) -> None:
     """Keep rejected drop rows with their reason, one partition per (drop_day, delivery)."""
     path = store.path(f"quarantine/drop_day={drop_day}/delivery={delivery}")
@@ -179,16 +218,34 @@ def _replace_days(
     findings = validate_day(store, staged_appts, staged_pays, as_of or dt.datetime.now(dt.timezone.utc), tz)
     write_report(store, findings, f"refresh_{days[0].isoformat()}_{uuid.uuid4().hex[:8]}")
 
-    for d in days:
-        part_pays = staged_pays.where(F.col("appt_date") == F.lit(d)).drop("appt_date")
-        part_pays.write.mode("overwrite").parquet(_partition(store.path("payments"), d))
-    for d in days:
-        part_appts = staged_appts.where(F.col("appt_date") == F.lit(d)).drop("appt_date")
-        part_appts.write.mode("overwrite").parquet(_partition(store.path("appointments"), d))
+    # payments first: a crash between the two overwrites is then repaired by a rerun
+    _overwrite_days(store, "payments", staged_pays, days)
+    _overwrite_days(store, "appointments", staged_appts, days)
     remove_own(spark, stage)
     return findings
 
 
+def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: list[dt.date]) -> None:
+    """Make the partitions ``days`` of ``table`` hold exactly the staged rows of those days.
+
+    Days with rows are replaced in one dynamic-partition overwrite; days whose new content
+    is empty are overwritten with an empty partition (a dynamic overwrite would leave them).
+    """
+    present = {r["appt_date"] for r in staged.select("appt_date").distinct().collect()}
+    if present:
+        (
+            staged.repartition("appt_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("appt_date")
+            .parquet(store.path(table))
+        )
+    empty = staged.drop("appt_date").where(F.lit(False))
+    for d in days:
+        if d not in present:
+            empty.write.mode("overwrite").parquet(_partition(store.path(table), d))
+
+
 def validate_day(store: ClinicStore, day_appts: DataFrame, day_pays: DataFrame, as_of: dt.datetime, tz: str) -> DataFrame:
     """Validator findings of the would-be tables, computed for what the refresh changes.
 

@@ -528,3 +528,30 @@ def upsert_day_scores(spark: SparkSession, root: str) -> DataFrame:
     """Fold every imported export into a fresh combined score table."""
     table = new_run_dir(spark, "score-table") + "/scores"
     return ingest.upsert_day_scores(spark, table, _t(spark, root).risk_imports)
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every delivery of ``daily_drops`` into a freshly loaded store."""
+    from carelane.streaming import refresh_stream
+
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "stream-refresh")
+    return refresh_stream.incremental_refresh(
+        store, f"{root.rstrip('/')}/daily_drops.parquet", t.daily_drops, t.drop_appointments, t.drop_payments,
+        store.path("_stream_checkpoint"), as_of=AS_OF,
+    )
+
+
+def live_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every delivery into a freshly loaded store while keeping its KPI table current."""
+    from carelane.streaming import refresh_stream
+
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "stream-kpis")
+    return refresh_stream.live_daily_kpis(
+        store, f"{root.rstrip('/')}/daily_drops.parquet", t.drop_appointments, t.drop_payments,
+        store.path("_stream_checkpoint"), as_of=AS_OF,
+    )

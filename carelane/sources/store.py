@@ -33,6 +33,7 @@ STORED_PAYMENTS_WITH_DAY = T.StructType(schemas.STORED_PAYMENTS.fields + [T.Stru
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path of ``path`` for the session's configuration."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
