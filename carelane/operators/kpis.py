@@ -212,7 +212,7 @@ WITH a AS (
   SELECT DISTINCT appointment_id, CAST(timezone('Europe/Berlin', appt_start) AS DATE) AS d, status, price_estimate
   FROM appointments
 ), days AS (
-  SELECT CAST(unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS DATE) AS day
+  SELECT CAST(unnest(generate_series({first}, {last}, INTERVAL 1 DAY)) AS DATE) AS day
 ), k AS (
   SELECT d, count(*) AS bookings,
          count(*) FILTER (WHERE status = 'canceled') AS cancellations,
@@ -235,7 +235,11 @@ SELECT days.day,
 FROM days LEFT JOIN k ON k.d = days.day LEFT JOIN p ON p.d = days.day
 """
 
-DAILY_KPIS_SQL = DAILY_KPIS_RANGE_SQL.replace("DATE '{last}'", "DATE '{day}'").replace("DATE '{first}'", "DATE '{day}'")
+DAILY_KPIS_SQL = DAILY_KPIS_RANGE_SQL.replace("{last}", "DATE '{day}'").replace("{first}", "DATE '{day}'")
+
+# The span of appointment days, as SQL date expressions for the range query's defaults.
+FIRST_DAY_SQL = "(SELECT min(CAST(timezone('Europe/Berlin', appt_start) AS DATE)) FROM appointments)"
+LAST_DAY_SQL = "(SELECT max(CAST(timezone('Europe/Berlin', appt_start) AS DATE)) FROM appointments)"
 
 PROVIDER_UTILIZATION_SQL = """
 SELECT f.full_name, CAST(sum(epoch(a.appt_end) - epoch(a.appt_start)) / 3600.0 AS DOUBLE) AS hours_scheduled

@@ -297,3 +297,23 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY priority_score DES
 FROM ps
 """
 )
+
+
+def _on_list(select: str) -> str:
+    return "WITH cp AS (" + CALLBACK_PRIORITIES_SQL + ")\n" + select
+
+
+TOP_PRIORITIES_SQL = _on_list(
+    "SELECT rank, appointment_id, patient_name, physio_name, appt_start, risk_bucket, priority_score, priority_reason "
+    "FROM cp WHERE rank <= {n}"
+)
+PRIORITY_GLANCE_SQL = _on_list(
+    "SELECT DATE '{day}' AS day, count(*) AS rows, count(*) FILTER (WHERE risk_bucket = 'high') AS high_risk, "
+    "count(*) FILTER (WHERE missing_phone) AS missing_phone, "
+    "count(*) FILTER (WHERE missing_consent) AS missing_consent FROM cp"
+)
+RISK_BREAKDOWN_SQL = _on_list("SELECT risk_bucket, count(*) AS rows FROM cp GROUP BY risk_bucket")
+REMINDER_ELIGIBLE_SQL = _on_list(
+    "SELECT appointment_id, patient_id, patient_name, physio_name, appt_start, rank FROM cp "
+    "WHERE NOT missing_phone AND NOT missing_consent"
+)

@@ -419,3 +419,56 @@ JOIN (SELECT DISTINCT drop_day, delivery, appointment_id, status FROM drop_appoi
   USING (drop_day, delivery, appointment_id)
 WHERE a.status <> 'completed'
 """
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS rule, CAST(count(*) AS BIGINT) AS violations FROM ({sql})"
+
+
+ENFORCE_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count_sql("bad_consent_values", BAD_CONSENT_VALUES_SQL),
+        _count_sql("invalid_status_values", INVALID_STATUS_VALUES_SQL),
+        _count_sql("end_before_start", END_BEFORE_START_SQL),
+        _count_sql("booked_after_start", BOOKED_AFTER_START_SQL),
+        _count_sql("orphan_appointment_patients", ORPHAN_APPOINTMENT_PATIENTS_SQL),
+        _count_sql("orphan_appointment_physios", ORPHAN_APPOINTMENT_PHYSIOS_SQL),
+        _count_sql("orphan_payments", ORPHAN_PAYMENTS_SQL),
+        _count_sql("duplicate_keys", DUPLICATE_KEYS_SQL),
+        "SELECT 'required_columns' AS rule, CAST(coalesce(sum(nulls), 0) AS BIGINT) AS violations FROM ("
+        + REQUIRED_COLUMNS_SQL
+        + ") WHERE NOT (table_name = 'patients' AND column_name = 'consent_form_received')",
+        _count_sql("negative_money", NEGATIVE_MONEY_SQL),
+        _count_sql("multiple_payments", MULTIPLE_PAYMENTS_SQL),
+    ]
+)
+
+
+def validation_report_sql() -> str:
+    """Reference SQL of the validator findings; parameters ``as_of`` (instant) and ``local_today`` (date)."""
+    fails = [
+        ("null_patient_names", NULL_PATIENT_NAMES_SQL),
+        ("bad_consent_values", BAD_CONSENT_VALUES_SQL),
+        ("invalid_status_values", INVALID_STATUS_VALUES_SQL),
+        ("end_before_start", END_BEFORE_START_SQL),
+        ("booked_after_start", BOOKED_AFTER_START_SQL),
+        ("orphan_appointment_patients", ORPHAN_APPOINTMENT_PATIENTS_SQL),
+        ("orphan_appointment_physios", ORPHAN_APPOINTMENT_PHYSIOS_SQL),
+        ("orphan_payments", ORPHAN_PAYMENTS_SQL),
+        ("payment_for_non_completed", PAYMENT_FOR_NON_COMPLETED_SQL),
+    ]
+    warns = [
+        ("overlapping_appointments", OVERLAPPING_APPOINTMENTS_SQL),
+        ("completed_without_payment", COMPLETED_WITHOUT_PAYMENT_SQL),
+    ]
+    parts = [f"SELECT '{n}' AS \"check\", 'fail' AS severity, count(*) AS violations FROM ({q})" for n, q in fails]
+    parts += [f"SELECT '{n}', 'warn', count(*) FROM ({q})" for n, q in warns]
+    parts.append(
+        "SELECT 'tomorrow_flags', 'warn', missing_phone + missing_consent FROM ("
+        + TOMORROW_FLAGS_SQL.replace("{as_of}", "{local_today}")
+        + ")"
+    )
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE violations > 0"
+
+
+VALIDATION_REPORT_SQL = validation_report_sql()

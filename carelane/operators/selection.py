@@ -90,3 +90,15 @@ def calendar(first: DataFrame | None, first_day: dt.date | None, last_day: dt.da
     if first is not None:
         return first.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
     return spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+
+
+APPOINTMENTS_ON_DAY_SQL = """
+SELECT appointment_id, patient_id, physio_id, appt_start, status FROM appointments
+WHERE CAST(timezone('Europe/Berlin', appt_start) AS DATE) = DATE '{day}'
+"""
+
+HISTORY_BEFORE_SQL = """
+SELECT appointment_id, patient_id, appt_start, status FROM appointments
+WHERE CAST(timezone('Europe/Berlin', appt_start) AS DATE) < DATE '{day}'
+  AND CAST(timezone('Europe/Berlin', appt_start) AS DATE) >= DATE '{day}' - INTERVAL {window_days} DAY
+"""

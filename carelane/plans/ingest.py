@@ -511,3 +511,58 @@ def upsert_day_scores(spark: SparkSession, table_path: str, exports: DataFrame)
     return spark.read.schema(SCORE_TABLE_SCHEMA).parquet(table_path).select(
         "day", "appointment_id", "risk_score", "risk_bucket", "exported_at"
     )
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------------------
+
+FULL_RELOAD_SQL = """
+SELECT appointment_id, patient_id, physio_id, appt_start, appt_end, booked_at, status, price_estimate,
+       CAST(timezone('Europe/Berlin', appt_start) AS DATE) AS appt_date
+FROM appointments
+"""
+
+PAYMENTS_OF_SQL = """
+SELECT * FROM payments WHERE appointment_id IN (
+  SELECT appointment_id FROM appointments WHERE CAST(timezone('Europe/Berlin', appt_start) AS DATE) = DATE '{day}')
+"""
+
+WITHOUT_DAY_SQL = """
+SELECT * FROM payments WHERE appointment_id NOT IN (
+  SELECT appointment_id FROM appointments WHERE CAST(timezone('Europe/Berlin', appt_start) AS DATE) = DATE '{day}')
+"""
+
+DAILY_SNAPSHOT_SQL = """
+SELECT d.day, p.payment_id, p.appointment_id, p.amount, p.paid_at, p.method
+FROM payments p
+JOIN (SELECT DISTINCT appointment_id, CAST(timezone('Europe/Berlin', appt_start) AS DATE) AS day FROM appointments) d
+  USING (appointment_id)
+"""
+
+
+def latest_deliveries(daily_drops: DataFrame) -> DataFrame:
+    """``(drop_day, delivery, has_payments)`` of each day's latest delivery (by delivered_at, then delivery)."""
+    return (
+        daily_drops.groupBy("drop_day")
+        .agg(F.max(F.struct("delivered_at", "delivery", "has_payments")).alias("m"))
+        .select("drop_day", F.col("m.delivery").alias("delivery"), F.col("m.has_payments").alias("has_payments"))
+    )
+
+
+def refreshed_appointments(
+    appointments: DataFrame, daily_drops: DataFrame, drop_appointments: DataFrame, tz: str = BUSINESS_TZ
+) -> DataFrame:
+    """Appointments as they are after applying every day's latest delivery, computed without writing.
+
+    The same rows that ``refresh_day`` (or the refresh stream) would leave in the store.
+    """
+    latest = latest_deliveries(daily_drops)
+    rows = drop_appointments.join(latest.select("drop_day", "delivery"), ["drop_day", "delivery"], "left_semi")
+    accepted = (
+        drop_io.parse_drop_appointments(rows, tz)
+        .where(F.col("accepted"))
+        .select(*[f.name for f in schemas.APPOINTMENTS.fields])
+        .distinct()
+    )
+    days = latest.select(F.to_date("drop_day").alias("appt_date"))
+    kept = with_dates(conform(appointments, schemas.APPOINTMENTS), tz).join(days, "appt_date", "left_anti")
+    return kept.select(*[f.name for f in schemas.APPOINTMENTS.fields]).unionByName(accepted)

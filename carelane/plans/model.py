@@ -268,3 +268,28 @@ hr AS (SELECT x.appointment_id,
        FROM hx x),
 ev AS (SELECT sp.appointment_id, sp.label, hr.score FROM sp JOIN hr USING (appointment_id) WHERE sp.split = 'valid')"""
 )
+
+
+def imported_score_backtest(
+    appointments: DataFrame,
+    daily_drops: DataFrame,
+    drop_appointments: DataFrame,
+    risk_imports: DataFrame,
+    tz: str = S.BUSINESS_TZ,
+) -> DataFrame:
+    """Per visit day: how well the imported scores ranked the outcomes the drops later resolved."""
+    from carelane.functions.rules import outcome_label
+    from carelane.functions.timecols import local_date
+    from carelane.operators.scores import load_scores
+    from carelane.plans.ingest import refreshed_appointments
+
+    appts = refreshed_appointments(appointments, daily_drops, drop_appointments, tz)
+    labelled = (
+        appts.select("appointment_id", local_date("appt_start", tz).alias("day"), outcome_label().alias("label"))
+        .distinct()
+        .where(F.col("label").isNotNull())
+    )
+    imported = load_scores(risk_imports).where(F.col("risk_score").isNotNull())
+    pairs = labelled.join(imported.select("day", "appointment_id", F.col("risk_score").alias("score")),
+                          ["day", "appointment_id"], "inner")
+    return ranking.curve_metrics(pairs, by=["day"]).select("day", "n", "positives", "roc_auc", "avg_precision")

@@ -156,14 +156,24 @@ def _priorities_for(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
 
 
 def callback_priorities(spark: SparkSession, root: str) -> DataFrame:
-    """The ranked call list for ``TOMORROW``."""
-    return _priorities_for(spark, root, TOMORROW)
+    """The ranked call list for ``TOMORROW``, stored in a fresh run folder and read back."""
+    from carelane.plans import reports
+
+    table = new_run_dir(spark, "priorities") + "/priorities"
+    plist = _priorities_for(spark, root, TOMORROW)
+    reports.write_priorities(plist, table)
+    return spark.read.schema(plist.schema).parquet(table).select(*schemas.PRIORITY_COLUMNS)
 
 
 def callback_priorities_range(spark: SparkSession, root: str) -> DataFrame:
-    """Call lists of every day with appointments."""
+    """Call lists of every day with appointments, one stored partition per day."""
+    from carelane.plans import reports
+
     t = _t(spark, root)
-    return priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
+    table = new_run_dir(spark, "priorities") + "/priorities"
+    plist = priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
+    reports.write_priorities(plist, table)
+    return spark.read.schema(plist.schema).parquet(table).select(*schemas.PRIORITY_COLUMNS)
 
 
 def top_priorities(spark: SparkSession, root: str) -> DataFrame:
@@ -555,3 +565,44 @@ def live_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
         store, f"{root.rstrip('/')}/daily_drops.parquet", t.drop_appointments, t.drop_payments,
         store.path("_stream_checkpoint"), as_of=AS_OF,
     )
+
+
+# --- reports and written outputs -------------------------------------------------------------------
+
+
+def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Validator findings at ``AS_OF``; the JSON report goes to a fresh run folder."""
+    from carelane.plans import reports
+
+    out = new_run_dir(spark, "validation")
+    findings, _ = reports.validation_report(spark, _base(_t(spark, root)), AS_OF, f"{out}/report")
+    return findings
+
+
+def ops_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Operations report for ``TODAY``; model metrics come from this session's training on ``root`` if any."""
+    from carelane.plans import reports
+
+    t = _t(spark, root)
+    store = _TRAINED.get((shared_dir(spark), root))
+    out = new_run_dir(spark, "ops-summary")
+    return reports.ops_summary(
+        spark, t.appointments, t.payments, t.patients, t.physios, t.risk_imports, TODAY, TOMORROW,
+        metrics_path=f"{store}/metrics" if store else f"{out}/no-model", report_path=f"{out}/summary",
+    )
+
+
+def reminder_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Reminders for ``TOMORROW``'s reachable list rows, written to a fresh run folder."""
+    from carelane.plans import reports
+
+    out = new_run_dir(spark, "reminders")
+    eligible = priorities.reminder_eligible(_priorities_for(spark, root, TOMORROW))
+    messages, _ = reports.store_reminders(eligible, f"{out}/messages")
+    return messages
+
+
+def imported_score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day ranking quality of the imported scores against the outcomes of the refreshed days."""
+    t = _t(spark, root)
+    return risk_model.imported_score_backtest(t.appointments, t.daily_drops, t.drop_appointments, t.risk_imports)

@@ -24,8 +24,8 @@ def test_daily_kpis_matches_sql(spark, request, folder):
 def test_daily_kpis_range_matches_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     df = standard.daily_kpis_range(spark, root)
-    span = df.agg({"day": "min"}).first()[0], df.agg({"day": "max"}).first()[0]
-    assert_same(df, root, kpis.DAILY_KPIS_RANGE_SQL.format(first=span[0], last=span[1]))
+    sql = kpis.DAILY_KPIS_RANGE_SQL.format(first=kpis.FIRST_DAY_SQL, last=kpis.LAST_DAY_SQL)
+    assert_same(df, root, sql)
 
 
 @pytest.mark.parametrize(
