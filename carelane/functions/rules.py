@@ -95,3 +95,13 @@ def placeholder_email(name: Column, patient_id: Column) -> Column:
     """Trimmed, lower-cased name with spaces as '_', then '.<patient_id>@example.local'."""
     local = F.replace(F.lower(F.trim(name)), F.lit(" "), F.lit("_"))
     return F.concat(local, F.lit("."), patient_id.cast("string"), F.lit("@" + S.EMAIL_DOMAIN))
+
+
+def format_percent(share: Column | str) -> Column:
+    """A share as a percentage with one decimal and no thousands separator, e.g. ``92.0%``."""
+    return F.format_string("%.1f%%", _col(share) * F.lit(100.0))
+
+
+def format_euros(amount: Column | str) -> Column:
+    """An amount in euros with two decimals and no thousands separator, e.g. ``€2070.00``."""
+    return F.format_string("€%.2f", _col(amount))

@@ -103,6 +103,20 @@ def daily_kpis_range(
     return _kpis_over(appts, payments, days)
 
 
+def kpi_tiles(kpi_rows: DataFrame) -> DataFrame:
+    """Dashboard text of KPI rows: show rate in percent (1 place), revenues in euros (2 places)."""
+    from carelane.functions.rules import format_euros, format_percent
+
+    return kpi_rows.select(
+        "day",
+        F.col("bookings").cast("string").alias("bookings"),
+        F.col("cancellations").cast("string").alias("cancellations"),
+        format_percent("show_rate").alias("show_rate"),
+        format_euros("revenue_estimate").alias("revenue_estimate"),
+        format_euros("revenue_paid").alias("revenue_paid"),
+    )
+
+
 def provider_utilization(
     appointments: DataFrame, physios: DataFrame, day: dt.date, tz: str = BUSINESS_TZ
 ) -> DataFrame:

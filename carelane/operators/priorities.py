@@ -29,7 +29,7 @@ from carelane.operators.history import first_seen, noshow_rate_90d, rolling_nosh
 from carelane.operators.scores import load_scores
 from carelane.operators.selection import appointments_between, appointments_on_day, with_dates
 from carelane.operators.sequence import rank_within
-from carelane.schemas import PRIORITY_COLUMNS
+from carelane.schemas import FEED_COLUMNS, PRIORITY_COLUMNS
 
 
 def schedule(appointments: DataFrame, patients: DataFrame, physios: DataFrame) -> DataFrame:
@@ -195,6 +195,19 @@ def reminder_eligible(priorities: DataFrame) -> DataFrame:
     )
 
 
+def priorities_feed(plist: DataFrame) -> DataFrame:
+    """The reception feed: one record per list row with the 16 feed fields and its day's row count.
+
+    The count comes from a per-day aggregate joined back, so no day's list is ever
+    gathered into a single record; consumers read the rows of a day in ``rank`` order.
+    """
+    from carelane.operators.selection import select_contract
+
+    items = select_contract(plist, FEED_COLUMNS)
+    counts = items.groupBy("day").agg(F.count(F.lit(1)).alias("count"))
+    return items.join(counts, "day", "inner").select("day", "count", *[c for c in FEED_COLUMNS if c != "day"])
+
+
 def patient_contact_flags(patients: DataFrame) -> DataFrame:
     """Per patient: no usable phone, no consent form."""
     missing_phone, missing_consent = contact_flags()

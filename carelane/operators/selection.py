@@ -102,3 +102,15 @@ SELECT appointment_id, patient_id, appt_start, status FROM appointments
 WHERE CAST(timezone('Europe/Berlin', appt_start) AS DATE) < DATE '{day}'
   AND CAST(timezone('Europe/Berlin', appt_start) AS DATE) >= DATE '{day}' - INTERVAL {window_days} DAY
 """
+
+
+class MissingColumns(KeyError):
+    """A frame lacks columns that its consumer needs."""
+
+
+def select_contract(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Select exactly ``columns`` in that order, or raise ``MissingColumns`` naming the absent ones."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise MissingColumns(missing)
+    return df.select(*columns)

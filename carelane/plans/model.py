@@ -65,7 +65,7 @@ def heuristic_eval_set(appointments: DataFrame, weather_slots: DataFrame, valid_
 
 
 def build_pipeline(
-    classifier=None, *, num_trees: int = 200, max_depth: int = 10, seed: int = 42
+    classifier=None, *, num_trees: int = 200, max_depth: int = 8, seed: int = 42
 ) -> Pipeline:
     """Preprocessing and classifier; any MLlib probabilistic classifier may replace the forest.
 
@@ -89,9 +89,11 @@ def build_pipeline(
     )
     stages.append(VectorAssembler(inputCols=["_num_scaled", *cat_out], outputCol="features"))
     if classifier is None:
+        # Node ids are cached (and checkpointed every 10 levels) so each level reads the
+        # bagged rows once; 1 GB of split statistics per pass keeps the number of passes low.
         classifier = RandomForestClassifier(
             numTrees=num_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="sqrt", weightCol="weight",
-            labelCol="label", featuresCol="features",
+            labelCol="label", featuresCol="features", maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
         )
     stages.append(classifier)
     return Pipeline(stages=stages)
@@ -148,7 +150,9 @@ def train_risk_model(
     fit, which reads it once per tree level. There is no refit on all data.
     """
     split = labelled_split(appointments, weather_slots, valid_days).checkpoint()
-    train = with_class_weights(split.where(F.col("split") == "train"))
+    # spread the training rows over all cores: the forest's passes run one task per partition
+    parallelism = spark.sparkContext.defaultParallelism
+    train = with_class_weights(split.where(F.col("split") == "train")).repartition(parallelism).checkpoint()
     valid = split.where(F.col("split") == "valid")
     pipeline = build_pipeline(classifier)
     model = pipeline.fit(train)

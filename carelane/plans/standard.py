@@ -176,6 +176,19 @@ def callback_priorities_range(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(plist.schema).parquet(table).select(*schemas.PRIORITY_COLUMNS)
 
 
+def priorities_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records of every day's call list, each with its day's count."""
+    t = _t(spark, root)
+    plist = priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
+    return priorities.priorities_feed(plist)
+
+
+def kpi_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard text of ``TODAY``'s headline figures."""
+    t = _t(spark, root)
+    return kpis.kpi_tiles(kpis.daily_kpis(t.appointments, t.payments, TODAY))
+
+
 def top_priorities(spark: SparkSession, root: str) -> DataFrame:
     """First 10 rows of ``TOMORROW``'s list."""
     return priorities.top_priorities(_priorities_for(spark, root, TOMORROW), 10)

@@ -75,3 +75,12 @@ def test_only_cancellations_and_two_instalments(spark):
     assert row.show_rate == 0.0
     assert row.revenue_estimate == 105.0
     assert row.revenue_paid == 25.0
+
+
+def test_kpi_tiles_format_without_separators(spark):
+    rows = spark.createDataFrame(
+        [(dt.date(2025, 9, 4), 30, 5, 0.92, 2070.0, 12345.5)],
+        "day date, bookings bigint, cancellations bigint, show_rate double, revenue_estimate double, revenue_paid double",
+    )
+    r = kpis.kpi_tiles(rows).first()
+    assert (r.show_rate, r.revenue_estimate, r.revenue_paid) == ("92.0%", "€2070.00", "€12345.50")

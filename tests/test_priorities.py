@@ -124,3 +124,14 @@ def test_noshow_window_bounds(spark):
     roll = {(x.day): x for x in history.rolling_noshow_rate(appts, 90).collect()}
     assert roll[day].noshow_rate_90d == pytest.approx(0.5)
     assert roll[dt.date(2025, 1, 9)].is_new_patient is True
+
+
+def test_feed_counts_and_contract_check(spark, odd):
+    from carelane.operators.selection import MissingColumns, select_contract
+
+    feed = standard.priorities_feed(spark, odd)
+    per_day = {r.day: r.n for r in feed.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert all(r["count"] == per_day[r.day] for r in feed.select("day", "count").distinct().collect())
+    assert "appt_end" not in feed.columns and "noshow_rate_90d" not in feed.columns
+    with pytest.raises(MissingColumns):
+        select_contract(feed, ["day", "appt_end"])
