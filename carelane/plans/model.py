@@ -297,3 +297,40 @@ def imported_score_backtest(
     pairs = labelled.join(imported.select("day", "appointment_id", F.col("risk_score").alias("score")),
                           ["day", "appointment_id"], "inner")
     return ranking.curve_metrics(pairs, by=["day"]).select("day", "n", "positives", "roc_auc", "avg_precision")
+
+
+def _backtest_sql() -> str:
+    from carelane.sources.drops import _LATEST_CTE
+
+    return (
+        "WITH "
+        + _LATEST_CTE
+        + """,
+lab AS (SELECT DISTINCT appointment_id, appt_date AS day,
+               CASE WHEN status IN ('no_show', 'canceled') THEN 1 WHEN status = 'completed' THEN 0 END AS label
+        FROM ra),
+sc AS (SELECT day, appointment_id, s FROM (
+         SELECT day, appointment_id, CASE WHEN isnan(risk_score) THEN NULL ELSE risk_score END AS s,
+                row_number() OVER (PARTITION BY day, appointment_id ORDER BY exported_at DESC,
+                  (CASE WHEN isnan(risk_score) THEN NULL ELSE risk_score END) DESC NULLS LAST,
+                  risk_bucket DESC NULLS LAST) AS rn
+         FROM risk_imports) WHERE rn = 1 AND s IS NOT NULL),
+ev AS (SELECT lab.day, lab.label, sc.s AS score FROM lab JOIN sc USING (day, appointment_id)
+       WHERE lab.label IS NOT NULL),
+lv AS (SELECT day, score, count(*) AS rows_at, sum(label) AS positives_at FROM ev GROUP BY day, score),
+cu AS (SELECT *, sum(rows_at) OVER (PARTITION BY day ORDER BY score DESC) AS rows_at_or_above,
+              sum(positives_at) OVER (PARTITION BY day ORDER BY score DESC) AS positives_at_or_above FROM lv),
+tot AS (SELECT day, sum(rows_at) AS n, sum(positives_at) AS p, sum(rows_at) - sum(positives_at) AS neg
+        FROM lv GROUP BY day)
+SELECT day, CAST(n AS BIGINT) AS n, CAST(p AS BIGINT) AS positives,
+       CAST(CASE WHEN p > 0 AND neg > 0 THEN
+         sum(positives_at * (neg - ((rows_at_or_above - positives_at_or_above) - (rows_at - positives_at))
+             - (rows_at - positives_at) + 0.5 * (rows_at - positives_at))) / (p * neg) END AS DOUBLE) AS roc_auc,
+       CAST(CASE WHEN p > 0 THEN sum((positives_at / p) * (positives_at_or_above / rows_at_or_above)) END AS DOUBLE)
+         AS avg_precision
+FROM cu JOIN tot USING (day)
+GROUP BY day, n, p, neg"""
+    )
+
+
+IMPORTED_SCORE_BACKTEST_SQL = _backtest_sql()

@@ -164,3 +164,37 @@ def test_daily_snapshot_round_trip(spark, sf001):
     days = with_dates(t.appointments).select("appointment_id", F.col("appt_date").alias("day")).distinct()
     expect = t.payments.join(days, "appointment_id").select("day", "payment_id", "appointment_id", "amount", "paid_at", "method")
     assert rows_of_spark(got) == rows_of_spark(expect)
+
+
+def test_refresh_and_backtest_match_sql(spark, odd):
+    from carelane.plans import model as risk_model
+
+    assert_same(standard.refresh_day(spark, odd), odd, drop_io.REFRESH_DAY_SQL)
+    assert_same(standard.imported_score_backtest(spark, odd), odd, risk_model.IMPORTED_SCORE_BACKTEST_SQL)
+
+
+def test_backtest_equals_brute_force_pairs(spark, odd):
+    """Per day, the share of (positive, negative) pairs ranked right, counted pair by pair."""
+    from itertools import product
+
+    from carelane.functions.rules import outcome_label
+    from carelane.functions.timecols import local_date
+
+    t = Tables(spark, odd)
+    got = {r.day: r for r in standard.imported_score_backtest(spark, odd).collect()}
+    appts = ingest.refreshed_appointments(t.appointments, t.daily_drops, t.drop_appointments)
+    lab = appts.select("appointment_id", local_date("appt_start").alias("day"), outcome_label().alias("label")).distinct()
+    sc = scores.load_scores(t.risk_imports).where(F.col("risk_score").isNotNull())
+    pairs = lab.where(F.col("label").isNotNull()).join(sc, ["day", "appointment_id"]).collect()
+    by_day = {}
+    for r in pairs:
+        by_day.setdefault(r.day, []).append((r.risk_score, r.label))
+    assert set(by_day) == set(got)
+    for day, rows in by_day.items():
+        pos = [s for s, l in rows if l == 1]
+        neg = [s for s, l in rows if l == 0]
+        if pos and neg:
+            wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in product(pos, neg))
+            assert got[day].roc_auc == pytest.approx(wins / (len(pos) * len(neg)))
+        else:
+            assert got[day].roc_auc is None
