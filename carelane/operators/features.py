@@ -67,6 +67,31 @@ def risk_features(
     return out.select(*FEATURE_COLUMNS, "day")
 
 
+def scoring_features(
+    appointments: DataFrame,
+    weather_slots: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+    tz: str = BUSINESS_TZ,
+    **slice_kwargs,
+) -> DataFrame:
+    """Feature rows of the days ``first``..``last`` without computing features for all history.
+
+    A row's features depend only on its own patient's earlier rows, so the input is cut to
+    the patients who have a visit in those days (a semi-join) and to starts before the end
+    of the last day; the result equals ``risk_features`` filtered to those days.
+    """
+    from carelane.functions.timecols import range_bounds
+
+    last = last or first
+    lo, hi = range_bounds(first, last, tz)
+    window = appointments.where((F.col("appt_start") >= F.lit(lo)) & (F.col("appt_start") < F.lit(hi)))
+    patients = window.select("patient_id").distinct()
+    history = appointments.where(F.col("appt_start") < F.lit(hi)).join(patients, "patient_id", "left_semi")
+    feats = risk_features(history, weather_slots, tz, **slice_kwargs)
+    return feats.where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
 def training_frame(features: DataFrame) -> DataFrame:
     """Labelled feature rows; features were computed on all rows first."""
     return features.where(F.col("label").isNotNull())

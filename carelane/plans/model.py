@@ -26,7 +26,7 @@ from carelane.operators import ranking
 from carelane.operators.features import (
     SPLIT_CTE,
     risk_features,
-    scoring_frame,
+    scoring_features,
     split_stats,
     time_split,
     training_frame,
@@ -238,7 +238,7 @@ def score_days(
     last = last or first
     model = PipelineModel.load(model_path)
     threshold = stored_threshold(spark, metrics_path)
-    feats = scoring_frame(risk_features(appointments, weather_slots), first=first, last=last)
+    feats = scoring_features(appointments, weather_slots, first, last)
     scores = score_frame(model, feats, threshold).checkpoint()
     if scores.limit(1).count() > 0:
         write_day_scores(scores, table_path)

@@ -335,7 +335,8 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def scoring_frame(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows of ``TOMORROW``."""
-    return features.scoring_frame(_features(_t(spark, root)), day=TOMORROW).select(*FEATURE_COLUMNS)
+    t = _t(spark, root)
+    return features.scoring_features(t.appointments, t.weather_slots, TOMORROW).select(*FEATURE_COLUMNS)
 
 
 def _split(t: Tables) -> DataFrame:

@@ -108,3 +108,10 @@ def _json_file(folder):
     import os
 
     return [p for p in glob.glob(os.path.join(folder.replace("file:", ""), "part-*"))][0]
+
+
+def test_scoring_features_equal_all_history_features(spark, odd):
+    t = Tables(spark, odd)
+    full = features.scoring_frame(features.risk_features(t.appointments, t.weather_slots), day=standard.TOMORROW)
+    cut = features.scoring_features(t.appointments, t.weather_slots, standard.TOMORROW)
+    assert rows_of_spark(full) == rows_of_spark(cut) and len(rows_of_spark(cut)) > 0
