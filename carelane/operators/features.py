@@ -51,6 +51,7 @@ def risk_features(
         ["patient_id"],
         ["appt_start", "appointment_id"],
         [("_prior_rows", "count", None), ("_prior_pos", "sum", "_pos")],
+        sample_from=appointments.select("patient_id", "appt_start", "appointment_id"),
         **slice_kwargs,
     )
     feats = prior.select(

@@ -30,6 +30,7 @@ from carelane.operators.scores import load_scores
 from carelane.operators.selection import appointments_between, appointments_on_day, with_dates
 from carelane.operators.sequence import rank_within
 from carelane.schemas import FEED_COLUMNS, PRIORITY_COLUMNS
+from carelane.settings import checkpointed
 
 
 def schedule(appointments: DataFrame, patients: DataFrame, physios: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ def _explain_and_rank(rows: DataFrame, scores: DataFrame, tz: str, rank_kwargs:
         "priority_reason",
         priority_reason(new, F.col("missing_phone"), F.col("missing_consent"), F.col("risk_bucket")),
     )
-    keyed = scored.withColumn("_neg_priority", -F.col("priority_score"))
+    # materialise the scored rows once: ranking sizes its slices from them and then reads them again
+    keyed = checkpointed(scored.withColumn("_neg_priority", -F.col("priority_score")))
     ranked = rank_within(keyed, ["day"], ["_neg_priority", "appt_start", "appointment_id"], **rank_kwargs)
     return ranked.select(*PRIORITY_COLUMNS)
 

@@ -118,12 +118,11 @@ def overlapping_appointments(appointments: DataFrame, tz: str = S.BUSINESS_TZ, *
     then id) per (provider, day). Touching is allowed; NULL ends contribute nothing. The
     running maximum is sliced, so a shared room with a tenth of all visits stays balanced.
     """
-    appts = with_dates(
-        appointments.select("appointment_id", "physio_id", "appt_start", "appt_end"), tz
-    ).distinct()
+    raw = with_dates(appointments.select("appointment_id", "physio_id", "appt_start", "appt_end"), tz)
+    appts = raw.distinct()
     prior = earlier_rows(
         appts, ["physio_id", "appt_date"], ["appt_start", "appointment_id"], [("_prior_end", "max", "appt_end")],
-        **slice_kwargs,
+        sample_from=raw, **slice_kwargs,
     )
     return prior.where(F.col("appt_start") < F.col("_prior_end")).select("appointment_id", "physio_id", "appt_start")
 

@@ -106,15 +106,20 @@ def earlier_rows(
     rows_per_slice: int = 2_000_000,
     max_slices: int = 1024,
     seed: int = 7,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``(name, kind, column)`` in ``aggs``: the ``kind`` aggregate
     (``count``, ``sum`` or ``max``) over rows of the same ``by`` group strictly earlier
     in ``order`` (ascending; ties must be broken by the order keys for a stable result).
     ``count`` is 0 and ``sum``/``max`` are NULL when there is no earlier row.
+
+    ``sample_from`` may name a cheaper frame with the same key columns (such as the raw
+    scan before de-duplication) to size and cut the slices; slices only need to be about
+    balanced, so repeated rows there do no harm, and the expensive input is not run twice.
     """
     by, order = list(by), list(order)
     keys = by + order
-    splits = plan_slices(df, keys, rows_per_slice, max_slices, seed)
+    splits = plan_slices(sample_from if sample_from is not None else df, keys, rows_per_slice, max_slices, seed)
     if not splits:
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.select("*", *[_aggregate(kind, col, w).alias(name) for name, kind, col in aggs])

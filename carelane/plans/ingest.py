@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carelane import schemas
 from carelane.operators import quality
 from carelane.operators.selection import with_dates, with_paid_date
-from carelane.settings import BUSINESS_TZ
+from carelane.settings import BUSINESS_TZ, checkpointed
 from carelane.sources import drops as drop_io
 from carelane.sources.store import ClinicStore, STORED_PAYMENTS_WITH_DAY, remove_own, rename, write_text
 from carelane.sources.tables import conform
@@ -281,7 +281,7 @@ def validate_day(store: ClinicStore, day_appts: DataFrame, day_pays: DataFrame,
         named(quality.overlapping_appointments(appts, tz), "overlapping_appointments"),
         named(quality.completed_without_payment(appts, all_pays, as_of), "completed_without_payment"),
     ]
-    return quality.as_findings(parts).checkpoint()
+    return checkpointed(quality.as_findings(parts))
 
 
 def write_report(store: ClinicStore, findings: DataFrame, name: str) -> None:
@@ -491,15 +491,14 @@ def upsert_day_scores(spark: SparkSession, table_path: str, exports: DataFrame)
 
     incoming = latest_export_per_day(exports)
     if path_exists(spark, table_path):
-        stored = (
+        stored = checkpointed(
             spark.read.schema(SCORE_TABLE_SCHEMA).parquet(table_path)
             .groupBy("day").agg(F.max("exported_at").alias("_stored"))
-            .checkpoint()
         )
         incoming = incoming.join(F.broadcast(stored), "day", "left").where(
             F.col("_stored").isNull() | (F.col("exported_at") >= F.col("_stored"))
         ).drop("_stored")
-    incoming = incoming.checkpoint()
+    incoming = checkpointed(incoming)
     if incoming.limit(1).count() > 0:
         (
             incoming.repartition("day")

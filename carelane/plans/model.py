@@ -32,6 +32,7 @@ from carelane.operators.features import (
     training_frame,
 )
 from carelane.operators.priorities import heuristic_risk_all
+from carelane.settings import checkpointed
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -149,18 +150,18 @@ def train_risk_model(
     The labelled split is checkpointed (cut lineage, survives lost executors) before the
     fit, which reads it once per tree level. There is no refit on all data.
     """
-    split = labelled_split(appointments, weather_slots, valid_days).checkpoint()
+    split = checkpointed(labelled_split(appointments, weather_slots, valid_days))
     # spread the training rows over all cores: the forest's passes run one task per partition
     parallelism = spark.sparkContext.defaultParallelism
-    train = with_class_weights(split.where(F.col("split") == "train")).repartition(parallelism).checkpoint()
+    train = checkpointed(with_class_weights(split.where(F.col("split") == "train")).repartition(parallelism))
     valid = split.where(F.col("split") == "valid")
     pipeline = build_pipeline(classifier)
     model = pipeline.fit(train)
     model.write().overwrite().save(model_path)
 
-    preds = probability_of_positive(model, valid).select(
-        "appointment_id", "label", F.col("risk_score").alias("score")
-    ).checkpoint()
+    preds = checkpointed(
+        probability_of_positive(model, valid).select("appointment_id", "label", F.col("risk_score").alias("score"))
+    )
     ev = ranking.evaluation(preds, coverage).first()
     stats = split_stats(split).first()
     importances = source_importances(model, train)
@@ -239,7 +240,7 @@ def score_days(
     model = PipelineModel.load(model_path)
     threshold = stored_threshold(spark, metrics_path)
     feats = scoring_features(appointments, weather_slots, first, last)
-    scores = score_frame(model, feats, threshold).checkpoint()
+    scores = checkpointed(score_frame(model, feats, threshold))
     if scores.limit(1).count() > 0:
         write_day_scores(scores, table_path)
     return scores

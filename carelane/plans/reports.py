@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from carelane.operators import kpis, priorities, quality
 from carelane.operators.outreach import REMINDER_TEMPLATE, reminder_messages
 from carelane.plans.model import read_metrics
-from carelane.settings import BUSINESS_TZ
+from carelane.settings import BUSINESS_TZ, checkpointed
 
 
 def validation_report(
@@ -22,9 +22,11 @@ def validation_report(
     tz: str = BUSINESS_TZ,
 ) -> tuple[DataFrame, bool]:
     """Run the validator, write ``{timestamp, failures, warnings}`` as JSON, return (findings, blocking)."""
-    findings = quality.validation_findings(
-        tables["patients"], tables["physios"], tables["appointments"], tables["payments"], as_of, tz
-    ).checkpoint()
+    findings = checkpointed(
+        quality.validation_findings(
+            tables["patients"], tables["physios"], tables["appointments"], tables["payments"], as_of, tz
+        )
+    )
     item = F.struct(F.col("check"), F.col("violations").alias("detail"))
     report = findings.agg(
         F.lit(as_of).alias("timestamp"),
@@ -75,7 +77,7 @@ def ops_summary(
         model = spark.range(1).select(F.lit(None).cast(MODEL_SUMMARY).alias("model"))
     out = today_row.crossJoin(gaps).crossJoin(mix).crossJoin(model)
     if report_path:
-        out = out.checkpoint()
+        out = checkpointed(out)
         out.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(report_path)
     return out
 
@@ -96,7 +98,7 @@ def store_reminders(
     tz: str = BUSINESS_TZ,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Render reminders; unless ``dry_run``, write them as JSON partitioned by day. Returns (messages, counts)."""
-    messages = reminder_messages(eligible, template, tz).checkpoint()
+    messages = checkpointed(reminder_messages(eligible, template, tz))
     prepared = messages.count()
     written = 0
     if not dry_run and prepared:

@@ -23,7 +23,7 @@ from carelane.operators import features, history, kpis, outreach, priorities, qu
 from carelane.plans import ingest
 from carelane.plans import model as risk_model
 from carelane.schemas import FEATURE_COLUMNS
-from carelane.settings import new_run_dir, shared_dir
+from carelane.settings import checkpointed, new_run_dir, shared_dir
 from carelane.sources import drops as drop_io
 from carelane.sources.store import ClinicStore
 from carelane.sources.tables import Tables
@@ -355,7 +355,7 @@ def split_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def _heuristic_eval(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return risk_model.heuristic_eval_set(t.appointments, t.weather_slots, 7).checkpoint()
+    return checkpointed(risk_model.heuristic_eval_set(t.appointments, t.weather_slots, 7))
 
 
 def cumulative_positives(spark: SparkSession, root: str) -> DataFrame:

@@ -85,3 +85,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one job run's stored tables."""
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder: materialise once and cut the lineage.
+
+    Makes sure the session's checkpoint folder is registered first (see ``shared_dir``).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
