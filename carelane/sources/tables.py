@@ -78,3 +78,42 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def read_score_file(spark: SparkSession, paths: list[str], day=None) -> DataFrame:
+    """Model scores from the first existing headed CSV of ``paths`` (e.g. a combined file, then a daily one).
+
+    Header names are matched case-insensitively. When the file has no ``risk_score``
+    column the score comes from ``risk_bucket`` (low 0.2, medium 0.5, high 0.8, else 0.5).
+    With ``day`` only that day's rows are kept. No existing file gives an empty frame.
+    """
+    from carelane.functions.rules import bucket_score
+    from carelane.sources.store import path_exists
+
+    out_schema = T.StructType(
+        [
+            T.StructField("day", T.DateType()),
+            T.StructField("appointment_id", T.LongType()),
+            T.StructField("risk_score", T.DoubleType()),
+            T.StructField("risk_bucket", T.StringType()),
+        ]
+    )
+    for path in paths:
+        if not path_exists(spark, path):
+            continue
+        raw = spark.read.option("header", True).csv(path)
+        raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+        score = (
+            F.expr("try_cast(risk_score as double)")
+            if "risk_score" in raw.columns
+            else bucket_score(F.col("risk_bucket") if "risk_bucket" in raw.columns else F.lit(None))
+        )
+        bucket = F.col("risk_bucket") if "risk_bucket" in raw.columns else F.lit(None).cast("string")
+        out = raw.select(
+            F.expr("try_cast(day as date)").alias("day"),
+            F.expr("try_cast(appointment_id as bigint)").alias("appointment_id"),
+            F.nanvl(score, F.lit(None).cast("double")).alias("risk_score"),
+            bucket.alias("risk_bucket"),
+        )
+        return out.where(F.col("day") == F.lit(day)) if day is not None else out
+    return empty_frame(spark, out_schema)

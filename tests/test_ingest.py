@@ -198,3 +198,16 @@ def test_backtest_equals_brute_force_pairs(spark, odd):
             assert got[day].roc_auc == pytest.approx(wins / (len(pos) * len(neg)))
         else:
             assert got[day].roc_auc is None
+
+
+def test_score_files_first_existing_and_bucket_fallback(spark, scratch_dir):
+    from carelane.sources.store import write_text
+    from carelane.sources.tables import read_score_file
+
+    write_text(spark, f"{scratch_dir}/daily.csv", "Day,Appointment_ID,Risk_Bucket\n2025-03-11,1,HIGH\n2025-03-11,2,x\n")
+    write_text(spark, f"{scratch_dir}/combined.csv", "day,appointment_id,risk_score,risk_bucket\n2025-03-12,3,0.25,low\n")
+    only_daily = read_score_file(spark, [f"{scratch_dir}/missing.csv", f"{scratch_dir}/daily.csv"])
+    assert sorted((r.appointment_id, r.risk_score) for r in only_daily.collect()) == [(1, 0.8), (2, 0.5)]
+    combined = read_score_file(spark, [f"{scratch_dir}/combined.csv", f"{scratch_dir}/daily.csv"], dt.date(2025, 3, 12))
+    assert [(r.appointment_id, r.risk_score) for r in combined.collect()] == [(3, 0.25)]
+    assert read_score_file(spark, [f"{scratch_dir}/none.csv"]).count() == 0
