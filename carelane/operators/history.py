@@ -40,6 +40,27 @@ def noshow_rate_90d(
     )
 
 
+def history_for_day(
+    appointments: DataFrame, day: dt.date, window_days: int = NOSHOW_WINDOW_DAYS, tz: str = BUSINESS_TZ
+) -> DataFrame:
+    """``first_seen`` and ``noshow_rate_90d`` of one day in a single pass over the history before it.
+
+    One row per patient with any earlier visit: ``first_day`` and the trailing rate (NULL when
+    the window holds no visit). Repeated rows are removed once, before the aggregate.
+    """
+    window_start = day - dt.timedelta(days=window_days)
+    hist = with_dates(
+        history_before(appointments.select("appointment_id", "patient_id", "appt_start", "status"), day, None, tz), tz
+    ).distinct()
+    in_window = F.col("appt_date") >= F.lit(window_start)
+    return hist.groupBy("patient_id").agg(
+        F.min("appt_date").alias("first_day"),
+        F.try_divide(
+            F.count_if(in_window & (F.col("status") == "no_show")).cast("double"), F.count_if(in_window).cast("double")
+        ).alias("noshow_rate_90d"),
+    )
+
+
 def patient_days(appointments: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """One row per (patient_id, day) with the day's distinct visit and no-show counts."""
     appts = with_dates(appointments.select("appointment_id", "patient_id", "appt_start", "status"), tz).distinct()

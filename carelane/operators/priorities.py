@@ -25,7 +25,7 @@ from carelane.functions.rules import (
     risk_bucket,
 )
 from carelane.functions.timecols import local_date, local_hour, local_weekday
-from carelane.operators.history import first_seen, noshow_rate_90d, rolling_noshow_rate
+from carelane.operators.history import history_for_day, rolling_noshow_rate
 from carelane.operators.scores import load_scores
 from carelane.operators.selection import appointments_between, appointments_on_day, with_dates
 from carelane.operators.sequence import rank_within
@@ -134,11 +134,8 @@ def callback_priorities(
     rows = schedule(appointments_on_day(appointments, day, tz), patients, physios).withColumn("day", F.lit(day))
     day_patients = rows.select("patient_id").distinct()
     history = appointments.join(day_patients, "patient_id", "left_semi")
-    seen = first_seen(history, day, tz)
-    rates = noshow_rate_90d(history, day, window_days, tz)
     rows = (
-        rows.join(seen, "patient_id", "left")
-        .join(rates, "patient_id", "left")
+        rows.join(history_for_day(history, day, window_days, tz), "patient_id", "left")
         .withColumn("is_new_patient", F.col("first_day").isNull())
         .withColumn("noshow_rate_90d", F.coalesce("noshow_rate_90d", F.lit(0.0)))
     )

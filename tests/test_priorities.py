@@ -135,3 +135,14 @@ def test_feed_counts_and_contract_check(spark, odd):
     assert "appt_end" not in feed.columns and "noshow_rate_90d" not in feed.columns
     with pytest.raises(MissingColumns):
         select_contract(feed, ["day", "appt_end"])
+
+
+def test_fused_history_equals_separate_queries(spark, odd):
+    from carelane.sources.tables import Tables
+
+    appts = Tables(spark, odd).appointments
+    fused = {r.patient_id: r for r in history.history_for_day(appts, standard.TOMORROW, 90).collect()}
+    seen = {r.patient_id: r.first_day for r in history.first_seen(appts, standard.TOMORROW).collect()}
+    rates = {r.patient_id: r.noshow_rate_90d for r in history.noshow_rate_90d(appts, standard.TOMORROW, 90).collect()}
+    assert {k: v.first_day for k, v in fused.items()} == seen
+    assert {k: v.noshow_rate_90d for k, v in fused.items() if v.noshow_rate_90d is not None} == pytest.approx(rates)
