@@ -211,3 +211,26 @@ def test_score_files_first_existing_and_bucket_fallback(spark, scratch_dir):
     combined = read_score_file(spark, [f"{scratch_dir}/combined.csv", f"{scratch_dir}/daily.csv"], dt.date(2025, 3, 12))
     assert [(r.appointment_id, r.risk_score) for r in combined.collect()] == [(3, 0.25)]
     assert read_score_file(spark, [f"{scratch_dir}/none.csv"]).count() == 0
+
+
+def test_drop_folders_round_trip(spark, odd, scratch_dir):
+    from carelane.operators.selection import appointments_on_day
+
+    t = Tables(spark, odd)
+    day = dt.date(2025, 3, 10)
+    out = f"{scratch_dir}/drops"
+    ingest.daily_snapshot(spark, t.appointments, t.payments, out, days=[day, day - dt.timedelta(days=1)])
+    folder = drop_io.latest_drop_folder(spark, out)
+    assert folder.endswith(day.isoformat())
+    with pytest.raises(drop_io.NoDropError):
+        drop_io.latest_drop_folder(spark, out, "1999-01-01")
+    appts, pays = drop_io.read_drop_folder(spark, folder, day.isoformat())
+    cols = [f.name for f in schemas.APPOINTMENTS.fields]
+    want = appointments_on_day(t.appointments, day).select(*cols)
+    assert rows_of_spark(appts.select(*cols)) == rows_of_spark(want)
+    complete = want.where(F.col("appt_end").isNotNull() & F.col("booked_at").isNotNull())
+    assert appts.where("accepted").count() == complete.count()
+    ids = want.select("appointment_id").distinct()
+    pay_cols = [f.name for f in schemas.PAYMENTS.fields]
+    expect = t.payments.join(ids, "appointment_id", "left_semi").select(*pay_cols)
+    assert rows_of_spark(pays.select(*pay_cols)) == rows_of_spark(expect)
