@@ -106,3 +106,16 @@ def test_score_range_equals_single_days(spark, sf001, scratch_dir):
     preds = risk_model.predict_risk(PipelineModel.load(model_path), split)
     assert preds.count() == split.where("split = 'valid'").count()
     assert preds.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
+
+
+def test_validation_report_json_and_blocking(spark, odd, scratch_dir):
+    t = Tables(spark, odd)
+    tables = {"patients": t.patients, "physios": t.physios, "appointments": t.appointments, "payments": t.payments}
+    findings, blocking = reports.validation_report(spark, tables, standard.AS_OF, f"{scratch_dir}/report")
+    assert blocking
+    doc = spark.read.json(f"{scratch_dir}/report").first()
+    fails = {f["check"]: f["detail"] for f in doc.failures}
+    warns = {w["check"]: w["detail"] for w in doc.warnings}
+    by_check = {r.check: (r.severity, r.violations) for r in findings.collect()}
+    assert {k: ("fail", v) for k, v in fails.items()} | {k: ("warn", v) for k, v in warns.items()} == by_check
+    assert doc.timestamp is not None
