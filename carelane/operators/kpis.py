@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelane.functions.timecols import local_date
 from carelane.operators.selection import (
     appointments_between,
     appointments_from,
@@ -219,8 +218,6 @@ def payments_with_appointment(payments: DataFrame, appointments: DataFrame, tz:
 
 
 # Reference SQL (DuckDB) for the queries above; parameters are filled with str.format.
-LOCAL_DAY = "CAST(timezone('Europe/Berlin', {col}) AS DATE)"
-
 DAILY_KPIS_RANGE_SQL = """
 WITH a AS (
   SELECT DISTINCT appointment_id, CAST(timezone('Europe/Berlin', appt_start) AS DATE) AS d, status, price_estimate
