@@ -117,15 +117,19 @@ def kpi_tiles(kpi_rows: DataFrame) -> DataFrame:
 
 
 def provider_utilization(
-    appointments: DataFrame, physios: DataFrame, day: dt.date, tz: str = BUSINESS_TZ
+    appointments: DataFrame, physios: DataFrame, day: dt.date, tz: str = BUSINESS_TZ, by_id: bool = False
 ) -> DataFrame:
-    """Scheduled hours per provider name on one day, all statuses; providers sharing a name are merged."""
+    """Scheduled hours per provider name on one day, all statuses; providers sharing a name are merged.
+
+    With ``by_id`` the hours are kept per provider id (with its name) instead.
+    """
     appts = appointments_on_day(appointments, day, tz).select(
         "appointment_id", "physio_id", "appt_start", "appt_end"
     ).distinct()
+    keys = ["physio_id", "full_name"] if by_id else ["full_name"]
     return (
         appts.join(physios.select("physio_id", "full_name").distinct(), "physio_id", "inner")
-        .groupBy("full_name")
+        .groupBy(*keys)
         .agg(F.sum(_hours()).cast("double").alias("hours_scheduled"))
     )
 

@@ -128,10 +128,17 @@ def callback_priorities(
     day: dt.date,
     window_days: int = S.NOSHOW_WINDOW_DAYS,
     tz: str = S.BUSINESS_TZ,
+    statuses: tuple[str, ...] | None = None,
     **rank_kwargs,
 ) -> DataFrame:
-    """The ranked, explained call list of one day; every status is listed."""
-    rows = schedule(appointments_on_day(appointments, day, tz), patients, physios).withColumn("day", F.lit(day))
+    """The ranked, explained call list of one day; every status is listed unless ``statuses`` narrows it.
+
+    History always uses every appointment, whatever ``statuses`` keeps on the list.
+    """
+    day_appts = appointments_on_day(appointments, day, tz)
+    if statuses is not None:
+        day_appts = day_appts.where(F.col("status").isin(*statuses))
+    rows = schedule(day_appts, patients, physios).withColumn("day", F.lit(day))
     day_patients = rows.select("patient_id").distinct()
     history = appointments.join(day_patients, "patient_id", "left_semi")
     rows = (

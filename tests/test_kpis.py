@@ -84,3 +84,16 @@ def test_kpi_tiles_format_without_separators(spark):
     )
     r = kpis.kpi_tiles(rows).first()
     assert (r.show_rate, r.revenue_estimate, r.revenue_paid) == ("92.0%", "€2070.00", "€12345.50")
+
+
+def test_provider_hours_by_id_split_shared_names(spark, odd):
+    from carelane.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    by_name = {r.full_name: r.hours_scheduled for r in kpis.provider_utilization(t.appointments, t.physios, standard.TODAY).collect()}
+    by_id = kpis.provider_utilization(t.appointments, t.physios, standard.TODAY, by_id=True).collect()
+    totals = {}
+    for r in by_id:
+        if r.hours_scheduled is not None:
+            totals[r.full_name] = totals.get(r.full_name, 0.0) + r.hours_scheduled
+    assert totals == pytest.approx({k: v for k, v in by_name.items() if v is not None})

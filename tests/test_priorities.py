@@ -146,3 +146,19 @@ def test_fused_history_equals_separate_queries(spark, odd):
     rates = {r.patient_id: r.noshow_rate_90d for r in history.noshow_rate_90d(appts, standard.TOMORROW, 90).collect()}
     assert {k: v.first_day for k, v in fused.items()} == seen
     assert {k: v.noshow_rate_90d for k, v in fused.items() if v.noshow_rate_90d is not None} == pytest.approx(rates)
+
+
+def test_status_filter_keeps_history_and_ranks(spark, odd):
+    from carelane.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    full = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW)
+    booked = priorities.callback_priorities(
+        t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW, statuses=("booked",)
+    )
+    ids = {r.appointment_id for r in booked.collect()}
+    status = {r.appointment_id: r.status for r in t.appointments.collect()}
+    assert ids and all(status[i] == "booked" for i in ids)
+    scores_full = {r.appointment_id: (r.priority_score, r.noshow_rate_90d) for r in full.collect()}
+    assert all(scores_full[r.appointment_id] == (r.priority_score, r.noshow_rate_90d) for r in booked.collect())
+    assert sorted(r.rank for r in booked.collect()) == list(range(1, len(ids) + 1))
