@@ -13,6 +13,7 @@ length and joins them with the plan.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import re
 import zlib
@@ -48,10 +49,8 @@ class WordTokenizer:
         self.parts: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {"": b""}
         plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN.fullmatch(w))}
-        new = list({part for pair in plain.values() for part in pair} - self.parts.keys())
+        new = [part for part in {part for pair in plain.values() for part in pair} if part not in self.parts]
         for first in range(0, len(new), 1000):
             some = new[first : first + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
@@ -61,22 +60,27 @@ class WordTokenizer:
             else:
                 self.parts |= zip(some, map(self._direct, some), strict=True)
         self.words |= {w: self.parts[a] + self.parts[b] for w, (a, b) in plain.items()}
-        self.words |= {w: self._direct(w) for w in words - plain.keys()}
+        self.words |= {w: self._direct(w) for w in words if w not in plain}
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def ids(self, text: str) -> bytes:
         """All ids of a text, as little-endian unsigned 32-bit numbers."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.parts = {}, {"": b""}
         words = text.replace("\n", " ").split(" ")
         try:
             return b"".join([self.words[w] for w in words])
         except KeyError:
-            self._learn({w for w in words if w not in self.words} | ({*words} if len(self.words) + len(words) > REMEMBERED_WORDS else set()))
+            self._learn({w for w in words if w not in self.words})
             return b"".join([self.words[w] for w in words])
 
 
-_loaded: dict[int, WordTokenizer] = {}
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One for each worker, so that words learned in one task are known in the next."""
+    return WordTokenizer(definition)
 
 
 def token_pieces(
@@ -94,8 +98,7 @@ def token_pieces(
     end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(definition.value)
-        tokenizer = _loaded.get(key) or _loaded.setdefault(key, WordTokenizer(definition.value))
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1)):
