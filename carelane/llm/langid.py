@@ -190,7 +190,7 @@ def language(model: LanguageModels, text: Column | str) -> Column:
     to 1) says how clearly the language wins; ``bits`` is the cross-entropy per character; ``accepted`` says
     whether the text is about as regular as that language's calibration texts, and is false for ``und``.
     """
-    step = max(1, 1024 // max(len(model.languages), 4))
+    step = max(1, 256 // max(len(model.languages), 4))
 
     @F.arrow_udf("language string, score double, bits double, accepted boolean")
     def judge(texts: pa.Array) -> pa.Array:
