@@ -91,9 +91,9 @@ def full_reload(
     conform(patients, schemas.PATIENTS).write.mode("overwrite").parquet(store.path("patients"))
     conform(physios, schemas.PHYSIOS).write.mode("overwrite").parquet(store.path("physios"))
     appts = with_dates(conform(appointments, schemas.APPOINTMENTS), tz)
-    appts.repartition("appt_date").write.mode("overwrite").partitionBy("appt_date").parquet(store.path("appointments"))
+    appts.hint("rebalance", F.col("appt_date")).write.mode("overwrite").partitionBy("appt_date").parquet(store.path("appointments"))
     pays = stored_payments(payments, appointments, tz)
-    pays.repartition("appt_date").write.mode("overwrite").partitionBy("appt_date").parquet(store.path("payments"))
+    pays.hint("rebalance", F.col("appt_date")).write.mode("overwrite").partitionBy("appt_date").parquet(store.path("payments"))
     append_run(store, "full_reload", (ran_at or dt.datetime.now(dt.timezone.utc)).date(), ran_at)
     del spark
     return store.appointments()
@@ -234,7 +234,7 @@ def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: lis
     present = {r["appt_date"] for r in staged.select("appt_date").distinct().collect()}
     if present:
         (
-            staged.repartition("appt_date")
+            staged.hint("rebalance", F.col("appt_date"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("appt_date")
@@ -450,8 +450,8 @@ def daily_snapshot(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    appts.repartition("day").write.options(**fmt).partitionBy("day").csv(f"{stage}/appointments")
-    pays.repartition("day").write.options(**fmt).partitionBy("day").csv(f"{stage}/payments")
+    appts.hint("rebalance", F.col("day")).write.options(**fmt).partitionBy("day").csv(f"{stage}/appointments")
+    pays.hint("rebalance", F.col("day")).write.options(**fmt).partitionBy("day").csv(f"{stage}/payments")
     all_days = [r["day"] for r in appts.select("day").distinct().collect()]
     paid_days = {r["day"] for r in pays.select("day").distinct().collect()}
     header = ",".join(f.name for f in schemas.PAYMENTS.fields) + "\n"
@@ -501,7 +501,7 @@ def upsert_day_scores(spark: SparkSession, table_path: str, exports: DataFrame)
     incoming = checkpointed(incoming)
     if incoming.limit(1).count() > 0:
         (
-            incoming.repartition("day")
+            incoming.hint("rebalance", F.col("day"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

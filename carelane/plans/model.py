@@ -33,6 +33,10 @@ from carelane.operators.features import (
 )
 from carelane.operators.priorities import heuristic_risk_all
 from carelane.settings import checkpointed
+from carelane.sources.store import path_exists
+
+#: Partitions of the training rows, the same on every cluster.
+TRAINING_PARTITIONS = 32
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -151,9 +155,9 @@ def train_risk_model(
     fit, which reads it once per tree level. There is no refit on all data.
     """
     split = checkpointed(labelled_split(appointments, weather_slots, valid_days))
-    # spread the training rows over all cores: the forest's passes run one task per partition
-    parallelism = spark.sparkContext.defaultParallelism
-    train = checkpointed(with_class_weights(split.where(F.col("split") == "train")).repartition(parallelism))
+    # the forest samples rows by partition and place, so both are fixed: any cluster trains the same model
+    weighted = with_class_weights(split.where(F.col("split") == "train"))
+    train = checkpointed(weighted.repartition(TRAINING_PARTITIONS, "appointment_id").sortWithinPartitions("appointment_id"))
     valid = split.where(F.col("split") == "valid")
     pipeline = build_pipeline(classifier)
     model = pipeline.fit(train)
@@ -187,10 +191,9 @@ def train_risk_model(
 
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame | None:
     """The stored metrics report, or None when no training run has written one."""
-    try:
-        return spark.read.schema(METRICS_SCHEMA).json(metrics_path)
-    except Exception:  # a missing report reads as "no model"
+    if not path_exists(spark, metrics_path):
         return None
+    return spark.read.schema(METRICS_SCHEMA).json(metrics_path)
 
 
 def stored_threshold(spark: SparkSession, metrics_path: str, default: float = S.HIGH_RISK) -> float:
@@ -217,7 +220,7 @@ def score_frame(model: PipelineModel, frame: DataFrame, threshold: float) -> Dat
 def write_day_scores(scores: DataFrame, table_path: str) -> None:
     """Replace only the partitions of the days present in ``scores``; an empty frame writes nothing."""
     (
-        scores.repartition("day")
+        scores.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -82,10 +82,17 @@ def ops_summary(
     return out
 
 
-def write_priorities(plist: DataFrame, table_path: str) -> None:
-    """Store call lists partitioned by day; only the days present are replaced."""
+def write_priorities(plist: DataFrame, table_path: str, day: dt.date | None = None) -> None:
+    """Store call lists partitioned by day; only the days present are replaced.
+
+    With ``day``, that day's list is replaced even if it is now empty.
+    """
+    if day is not None:
+        own = plist.where(F.col("day") == F.lit(day)).drop("day")
+        own.write.mode("overwrite").parquet(f"{table_path}/day={day.isoformat()}")
+        return
     (
-        plist.repartition("day")
+        plist.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

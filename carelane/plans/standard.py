@@ -161,7 +161,7 @@ def callback_priorities(spark: SparkSession, root: str) -> DataFrame:
 
     table = new_run_dir(spark, "priorities") + "/priorities"
     plist = _priorities_for(spark, root, TOMORROW)
-    reports.write_priorities(plist, table)
+    reports.write_priorities(plist, table, TOMORROW)
     return spark.read.schema(plist.schema).parquet(table).select(*schemas.PRIORITY_COLUMNS)
 
 

@@ -65,9 +65,10 @@ EMAIL_DOMAIN = "example.local"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise it falls back
-    to ``<spark.sql.warehouse.dir>/_carelane`` and registers that as the checkpoint
-    folder, so ``DataFrame.checkpoint()`` works too.
+    Uses ``spark.checkpoint.dir`` when the session names one. A local session without it
+    falls back to ``<spark.sql.warehouse.dir>/_carelane`` and registers that as the
+    checkpoint folder, so ``DataFrame.checkpoint()`` works too. A cluster has no folder
+    that is sure to be shared, so there the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -77,6 +78,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carelane"
     spark.sparkContext.setCheckpointDir(base + "/checkpoints")
     return base

@@ -119,3 +119,14 @@ def test_validation_report_json_and_blocking(spark, odd, scratch_dir):
     by_check = {r.check: (r.severity, r.violations) for r in findings.collect()}
     assert {k: ("fail", v) for k, v in fails.items()} | {k: ("warn", v) for k, v in warns.items()} == by_check
     assert doc.timestamp is not None
+
+
+def test_an_emptied_day_loses_its_stored_list(spark, scratch_dir):
+    day, other = dt.date(2025, 3, 11), dt.date(2025, 3, 12)
+    plist = spark.createDataFrame([(1, day), (2, day), (3, other)], "appointment_id long, day date")
+    path = f"{scratch_dir}/priorities"
+    reports.write_priorities(plist, path)
+    reports.write_priorities(plist.limit(0), path, day)
+    stored = spark.read.schema(plist.schema).parquet(path)
+    assert stored.columns == plist.columns
+    assert [tuple(r) for r in stored.collect()] == [(3, other)]
