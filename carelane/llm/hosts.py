@@ -58,11 +58,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFra
     start = checkpointed(start.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("start")))
     scores = start.withColumnRenamed("start", "score")
     restart = start.select("kind", "host", ((1 - DAMPING) * F.col("start")).alias("score"))
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         moved = scores.join(walks, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
-        scores = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 5 == 0:
-            scores = checkpointed(scores)
+        scores = checkpointed(moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score")))
     by_kind = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     return scores.groupBy("host").agg(*by_kind)
 
