@@ -4,7 +4,7 @@ History here is counted **by row** (the other meaning lives in ``history``): per
 rows are ordered by ``appt_start`` then ``appointment_id`` and every earlier row counts,
 whatever its day, and with its final status even if that was unknown at the time.
 Cancellations count as positives next to no-shows. The per-patient running counts come
-from ``earlier_rows``, so a patient with a huge history is split into balanced slices.
+from ``earlier_rows`` by day, so a patient with a huge history is spread over tasks.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ def weather_lookup(weather_slots: DataFrame) -> DataFrame:
     )
 
 
-def risk_features(
-    appointments: DataFrame, weather_slots: DataFrame, tz: str = BUSINESS_TZ, **slice_kwargs
-) -> DataFrame:
+def risk_features(appointments: DataFrame, weather_slots: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """One feature row per distinct appointment, all statuses, plus its local ``day``."""
     appts = appointments.select(
         "appointment_id", "patient_id", "physio_id", "appt_start", "booked_at", "status", "price_estimate"
@@ -51,8 +49,7 @@ def risk_features(
         ["patient_id"],
         ["appt_start", "appointment_id"],
         [("_prior_rows", "count", None), ("_prior_pos", "sum", "_pos")],
-        sample_from=appointments.select("patient_id", "appt_start", "appointment_id"),
-        **slice_kwargs,
+        steps=[F.col("day")],
     )
     feats = prior.select(
         "*",
@@ -74,7 +71,6 @@ def scoring_features(
     first: dt.date,
     last: dt.date | None = None,
     tz: str = BUSINESS_TZ,
-    **slice_kwargs,
 ) -> DataFrame:
     """Feature rows of the days ``first``..``last`` without computing features for all history.
 
@@ -89,7 +85,7 @@ def scoring_features(
     window = appointments.where((F.col("appt_start") >= F.lit(lo)) & (F.col("appt_start") < F.lit(hi)))
     patients = window.select("patient_id").distinct()
     history = appointments.where(F.col("appt_start") < F.lit(hi)).join(patients, "patient_id", "left_semi")
-    feats = risk_features(history, weather_slots, tz, **slice_kwargs)
+    feats = risk_features(history, weather_slots, tz)
     return feats.where(F.col("day").between(F.lit(first), F.lit(last)))
 
 

@@ -3,8 +3,8 @@
 One lazy plan per call: the day's schedule (appointments joined with patients and
 providers), history by day (new patient, trailing no-show rate), contact flags, the
 imported model score or the heuristic risk, the priority score and its explanation,
-and a rank per day. Ranking uses ``rank_within``, so one very busy day is cut into
-balanced slices instead of landing in one task.
+and a rank per day. Ranking uses ``rank_within``, so one very busy day is spread over
+several tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from carelane.operators.scores import load_scores
 from carelane.operators.selection import appointments_between, appointments_on_day, with_dates
 from carelane.operators.sequence import rank_within
 from carelane.schemas import FEED_COLUMNS, PRIORITY_COLUMNS
-from carelane.settings import checkpointed
 
 
 def schedule(appointments: DataFrame, patients: DataFrame, physios: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def heuristic_risk_all(appointments: DataFrame, window_days: int = S.NOSHOW_WIND
     )
 
 
-def _explain_and_rank(rows: DataFrame, scores: DataFrame, tz: str, rank_kwargs: dict) -> DataFrame:
+def _explain_and_rank(rows: DataFrame, scores: DataFrame, tz: str) -> DataFrame:
     """Flags, resolved risk, priority score, reason and per-day rank of schedule rows with history."""
     missing_phone, missing_consent = contact_flags()
     off = is_off_hours(local_hour("appt_start", tz))
@@ -114,10 +113,11 @@ def _explain_and_rank(rows: DataFrame, scores: DataFrame, tz: str, rank_kwargs:
         "priority_reason",
         priority_reason(new, F.col("missing_phone"), F.col("missing_consent"), F.col("risk_bucket")),
     )
-    # materialise the scored rows once: ranking sizes its slices from them and then reads them again
-    keyed = checkpointed(scored.withColumn("_neg_priority", -F.col("priority_score")))
-    ranked = rank_within(keyed, ["day"], ["_neg_priority", "appt_start", "appointment_id"], **rank_kwargs)
-    return ranked.select(*PRIORITY_COLUMNS)
+    below = -F.col("priority_score")
+    # Many patients share a score, so the rows of one score are divided by the hour of their visit.
+    steps = [F.floor(below), below, F.floor(F.unix_seconds("appt_start") / 3600)]
+    ranked = rank_within(scored.withColumn("_below", below), ["day"], ["_below", "appt_start", "appointment_id"], steps)
+    return ranked.withColumn("rank", F.col("rank").cast("int")).select(*PRIORITY_COLUMNS)
 
 
 def callback_priorities(
@@ -129,7 +129,6 @@ def callback_priorities(
     window_days: int = S.NOSHOW_WINDOW_DAYS,
     tz: str = S.BUSINESS_TZ,
     statuses: tuple[str, ...] | None = None,
-    **rank_kwargs,
 ) -> DataFrame:
     """The ranked, explained call list of one day; every status is listed unless ``statuses`` narrows it.
 
@@ -146,7 +145,7 @@ def callback_priorities(
         .withColumn("is_new_patient", F.col("first_day").isNull())
         .withColumn("noshow_rate_90d", F.coalesce("noshow_rate_90d", F.lit(0.0)))
     )
-    return _explain_and_rank(rows, load_scores(risk_imports, day=day), tz, rank_kwargs)
+    return _explain_and_rank(rows, load_scores(risk_imports, day=day), tz)
 
 
 def callback_priorities_range(
@@ -158,7 +157,6 @@ def callback_priorities_range(
     last: dt.date | None = None,
     window_days: int = S.NOSHOW_WINDOW_DAYS,
     tz: str = S.BUSINESS_TZ,
-    **rank_kwargs,
 ) -> DataFrame:
     """Call lists of every day in ``[first, last]`` (default: all days) in one plan; history uses all rows."""
     appts = appointments
@@ -167,7 +165,7 @@ def callback_priorities_range(
     rows = schedule(appts, patients, physios).withColumn("day", local_date("appt_start", tz))
     rows = rows.join(rolling_noshow_rate(appointments, window_days, tz), ["patient_id", "day"], "left")
     scores = load_scores(risk_imports, first=first, last=last)
-    return _explain_and_rank(rows, scores, tz, rank_kwargs)
+    return _explain_and_rank(rows, scores, tz)
 
 
 def top_priorities(priorities: DataFrame, n: int = 10) -> DataFrame:

@@ -111,18 +111,17 @@ def completed_without_payment(appointments: DataFrame, payments: DataFrame, as_o
     )
 
 
-def overlapping_appointments(appointments: DataFrame, tz: str = S.BUSINESS_TZ, **slice_kwargs) -> DataFrame:
+def overlapping_appointments(appointments: DataFrame, tz: str = S.BUSINESS_TZ) -> DataFrame:
     """Rows starting before the latest end of the same provider's earlier rows that local day.
 
     Rows, not pairs: a running maximum of ``appt_end`` over earlier rows (ordered by start,
     then id) per (provider, day). Touching is allowed; NULL ends contribute nothing. The
-    running maximum is sliced, so a shared room with a tenth of all visits stays balanced.
+    running maximum goes by the hour, so a shared room with a tenth of all visits stays balanced.
     """
-    raw = with_dates(appointments.select("appointment_id", "physio_id", "appt_start", "appt_end"), tz)
-    appts = raw.distinct()
+    appts = with_dates(appointments.select("appointment_id", "physio_id", "appt_start", "appt_end"), tz).distinct()
     prior = earlier_rows(
         appts, ["physio_id", "appt_date"], ["appt_start", "appointment_id"], [("_prior_end", "max", "appt_end")],
-        sample_from=raw, **slice_kwargs,
+        steps=[F.floor(F.unix_seconds("appt_start") / 3600)],
     )
     return prior.where(F.col("appt_start") < F.col("_prior_end")).select("appointment_id", "physio_id", "appt_start")
 

@@ -7,94 +7,34 @@ a whole evaluation set. A plain ``Window.partitionBy(group)`` puts every group i
 task, so a patient, provider or day that holds a third of all rows becomes a third
 of the job in a single task.
 
-``earlier_rows`` instead cuts the sorted key space ``(group..., order...)`` into
-*slices* of roughly equal size, like a range partitioner:
-
-1. ``count`` the rows and draw a bounded sample of keys (at most ``slices * 40``
-   keys reach the driver), then pick ``slices - 1`` split keys from it.
-2. Tag each row with its slice by a binary search over the split keys: a pure,
-   deterministic column expression, so a lost task recomputes the same tags.
-3. Run the window per ``(group, slice)``; every slice is bounded by the sample.
-4. Only groups that contain a split key can cross a slice border; there are fewer
-   than ``slices`` of them. Their per-slice totals form a carry table of at most
-   ``2 * slices`` rows, accumulated over earlier slices and broadcast.
-
-With ``slices == 1`` (small inputs) it is a plain window.
+``earlier_rows`` takes *steps*: coarse keys that follow the order, such as the day of a
+visit or the whole points of a score. Rows are totalled per (group, step), a window over
+these few totals says what lies before each step, and a window inside each (group, step)
+adds the rest. Further steps divide a step in the same way.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_SLICE = 40
-SLICE = "_slice"
-
-
-def _null_first(v):
-    return (v is not None, v)
-
-
-def _slice_expr(key: Column, splits: list[Column]) -> Column:
-    """Number of split keys that are <= ``key`` (binary search, depth log2 of the split count)."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < splits[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(splits))
-
-
-def _aggregate(kind: str, col: str, frame) -> Column:
-    if kind == "count":
-        return F.count(F.lit(1)).over(frame)
-    if kind == "sum":
-        return F.sum(col).over(frame)
-    if kind == "max":
-        return F.max(col).over(frame)
-    raise ValueError(f"unknown aggregate {kind!r}")
-
+_COMBINE = {"count": F.sum, "sum": F.sum, "max": F.max}
 
-def _partial(kind: str, col: str) -> Column:
-    if kind == "count":
-        return F.count(F.lit(1))
-    if kind == "sum":
-        return F.sum(col)
-    return F.max(col)
 
-
-def _combine(kind: str, local: Column, carry: Column) -> Column:
-    if kind == "count":
-        return local + F.coalesce(carry, F.lit(0))
-    if kind == "sum":
-        return F.when(local.isNull() & carry.isNull(), F.lit(None)).otherwise(
-            F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
-        )
-    return F.greatest(local, carry)
-
-
-def plan_slices(df: DataFrame, keys: Sequence[str], rows_per_slice: int, max_slices: int, seed: int = 7) -> list[tuple]:
-    """Split keys that cut ``df`` ordered by ``keys`` into slices of about ``rows_per_slice`` rows."""
-    n = df.select(*keys).count()
-    slices = min(max_slices, math.ceil(n / max(rows_per_slice, 1)))
-    if slices <= 1:
-        return []
-    fraction = min(1.0, slices * SAMPLE_PER_SLICE / n)
-    sample = [tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()]
-    if len(sample) < 2:
-        return []
-    sample.sort(key=lambda row: tuple(_null_first(v) for v in row))
-    splits: list[tuple] = []
-    for i in range(1, slices):
-        cand = sample[min(len(sample) - 1, i * len(sample) // slices)]
-        if not splits or cand != splits[-1]:
-            splits.append(cand)
-    return splits
+def _before(rows: DataFrame, by: list[str], steps: list[str], order: list[str], parts: dict[str, Callable]) -> DataFrame:
+    """``rows`` with ``<part>_before`` for each part, combined over the earlier rows of the group."""
+    if steps:
+        totals = rows.groupBy(*by, *steps).agg(*[combine(part).alias(part) for part, combine in parts.items()])
+        heads = _before(totals, by, steps[:-1], steps[-1:], parts)
+        # What lies before a step enters its window as one more row, ahead of the others.
+        heads = heads.select(*by, *steps, *[F.col(f"{part}_before").alias(part) for part in parts], F.lit(False).alias("_own"))
+        rows = rows.withColumn("_own", F.lit(True)).unionByName(heads, allowMissingColumns=True)
+        order = ["_own", *order]
+    window = Window.partitionBy(*by, *steps).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    run = rows.select("*", *[combine(part).over(window).alias(f"{part}_before") for part, combine in parts.items()])
+    return run.where("_own").drop("_own") if steps else run
 
 
 def earlier_rows(
@@ -102,67 +42,28 @@ def earlier_rows(
     by: Sequence[str],
     order: Sequence[str],
     aggs: Sequence[tuple[str, str, str | None]],
-    *,
-    rows_per_slice: int = 2_000_000,
-    max_slices: int = 1024,
-    seed: int = 7,
-    sample_from: DataFrame | None = None,
+    steps: Sequence[Column],
 ) -> DataFrame:
     """Add one column per ``(name, kind, column)`` in ``aggs``: the ``kind`` aggregate
     (``count``, ``sum`` or ``max``) over rows of the same ``by`` group strictly earlier
     in ``order`` (ascending; ties must be broken by the order keys for a stable result).
     ``count`` is 0 and ``sum``/``max`` are NULL when there is no earlier row.
 
-    ``sample_from`` may name a cheaper frame with the same key columns (such as the raw
-    scan before de-duplication) to size and cut the slices; slices only need to be about
-    balanced, so repeated rows there do no harm, and the expensive input is not run twice.
+    Sorting by ``steps`` and then ``order`` must give the same order as ``order`` alone. Each
+    step should have few values within the one before it, and the last should leave few rows.
     """
-    by, order = list(by), list(order)
-    keys = by + order
-    splits = plan_slices(sample_from if sample_from is not None else df, keys, rows_per_slice, max_slices, seed)
-    if not splits:
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", *[_aggregate(kind, col, w).alias(name) for name, kind, col in aggs])
-
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k) for k in keys])
-    split_cols = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, s)]) for s in splits]
-    tagged = df.withColumn(SLICE, _slice_expr(key, split_cols))
-
-    local_w = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.select("*", *[_aggregate(kind, col, local_w).alias("_l_" + name) for name, kind, col in aggs])
-
-    spark = df.sparkSession
-    crossing = tagged
-    if by:
-        group_rows = sorted({s[: len(by)] for s in splits}, key=lambda g: tuple(_null_first(v) for v in g))
-        groups = spark.createDataFrame(group_rows, df.select(*by).schema)
-        cond = None
-        for k in by:
-            c = tagged[k].eqNullSafe(groups[k])
-            cond = c if cond is None else cond & c
-        crossing = tagged.join(F.broadcast(groups), cond, "left_semi")
-    per_slice = crossing.groupBy(*by, SLICE).agg(*[_partial(kind, col).alias("_p_" + name) for name, kind, col in aggs])
-    carry_w = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for name, kind, _ in aggs:
-        inner = F.max if kind == "max" else F.sum
-        carry_cols.append(inner("_p_" + name).over(carry_w).alias("_c_" + name))
-    carry = per_slice.select(*by, SLICE, *carry_cols)
-
-    cond = local[SLICE] == carry[SLICE]
-    for k in by:
-        cond = cond & local[k].eqNullSafe(carry[k])
-    joined = local.join(F.broadcast(carry), cond, "left")
-    out_cols = [local[c] for c in df.columns]
-    for name, kind, _ in aggs:
-        out_cols.append(_combine(kind, local["_l_" + name], carry["_c_" + name]).alias(name))
-    return joined.select(*out_cols)
-
-
-def rank_within(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "rank", **kwargs
-) -> DataFrame:
-    """1-based position of each row within its ``by`` group in ``order`` (ascending, unique keys)."""
-    out = earlier_rows(df, by, order, [("_before", "count", None)], **kwargs)
-    return out.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
+    names = [f"_step_{i}" for i in range(len(steps))]
+    values = [(F.lit(1).cast("bigint") if kind == "count" else F.col(column)).alias(f"_part_{name}") for name, kind, column in aggs]
+    rows = df.select("*", *[step.alias(name) for step, name in zip(steps, names, strict=True)], *values)
+    run = _before(rows, list(by), names, list(order), {f"_part_{name}": _COMBINE[kind] for name, kind, _ in aggs})
+    found = [
+        (F.coalesce(F.col(f"_part_{name}_before"), F.lit(0)) if kind == "count" else F.col(f"_part_{name}_before")).alias(name)
+        for name, kind, _ in aggs
+    ]
+    return run.select(*df.columns, *found)
+
+
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str], steps: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position (bigint) of each row within its ``by`` group in ``order`` (ascending, unique keys)."""
+    out = earlier_rows(df, by, order, [("_before", "count", None)], steps)
+    return out.withColumn(name, F.col("_before") + 1).drop("_before")

@@ -57,9 +57,9 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
-def labelled_split(appointments: DataFrame, weather_slots: DataFrame, valid_days: int = 7, **slice_kwargs) -> DataFrame:
+def labelled_split(appointments: DataFrame, weather_slots: DataFrame, valid_days: int = 7) -> DataFrame:
     """Feature rows with labels, tagged train/valid by time."""
-    return time_split(training_frame(risk_features(appointments, weather_slots, **slice_kwargs)), valid_days)
+    return time_split(training_frame(risk_features(appointments, weather_slots)), valid_days)
 
 
 def heuristic_eval_set(appointments: DataFrame, weather_slots: DataFrame, valid_days: int = 7) -> DataFrame:

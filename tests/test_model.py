@@ -41,11 +41,18 @@ def test_metrics_match_sql(spark, request, folder, name):
     assert_same(getattr(standard, name)(spark, root), root, METRIC_SQL[name].format(coverage=0.5))
 
 
-def test_sliced_features_equal_plain(spark, sf01):
+def test_history_of_a_patient_with_most_visits(spark, sf01):
     t = Tables(spark, sf01)
-    plain = features.risk_features(t.appointments, t.weather_slots)
-    sliced = features.risk_features(t.appointments, t.weather_slots, rows_per_slice=2000)
-    assert rows_of_spark(plain) == rows_of_spark(sliced)
+    # made up for the test: all visits belong to one patient
+    appts = t.appointments.withColumn("patient_id", F.lit(1).cast("long")).dropDuplicates(["appointment_id"])
+    got = features.risk_features(appts, t.weather_slots).select("appointment_id", "is_new_patient", "noshow_rate_prior").collect()
+    order = appts.orderBy("appt_start", "appointment_id").select("appointment_id", "status").collect()
+    want, bad = {}, 0
+    for n, row in enumerate(order):
+        want[row.appointment_id] = (int(n == 0), bad / n if n else 0.0)
+        bad += row.status in ("no_show", "canceled")
+    assert len(got) == len(want)
+    assert all((r.is_new_patient, r.noshow_rate_prior) == pytest.approx(want[r.appointment_id]) for r in got)
 
 
 def _eval(spark, scores, labels):
@@ -61,8 +68,16 @@ def test_known_example(spark):
     assert r.high_risk_threshold == pytest.approx(0.8)
     assert r.p_at_10 is None
     assert r.p_at_20pct == pytest.approx(0.5)  # k = 2: ids 0 and 1
-    sliced = ranking.evaluation(df, rows_per_slice=2).first()
-    assert sliced == r
+
+
+def test_tied_scores_go_by_id(spark):
+    # ids lie far apart, so that one score's rows fall into several ranges of ids
+    scores = [0.5] * 30 + [0.9] * 5
+    rows = [((i * 8 % 35) * 2**19, int(i % 3 == 0), s) for i, s in enumerate(scores)]
+    got = ranking.precision_at_k(spark.createDataFrame(rows, "appointment_id long, label int, score double"), k=10, frac=0.5).first()
+    order = [label for _, _, label in sorted((-s, i, label) for i, label, s in rows)]
+    assert got.k_20pct == 18
+    assert got.p_at_10 == pytest.approx(sum(order[:10]) / 10) and got.p_at_20pct == pytest.approx(sum(order[:18]) / 18)
 
 
 def test_one_class_and_empty(spark):

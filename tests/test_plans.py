@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -56,20 +57,29 @@ def _single_partition_inputs(plan: str) -> list[str]:
     return out
 
 
-def _only_carry_tables(plan: str) -> bool:
-    # the per-slice carry table (at most two rows per slice) may be gathered; row-level data may not
-    return all("_p_" in line for line in _single_partition_inputs(plan))
+def _gathers_no_rows(plan: str) -> bool:
+    # totals of steps and of whole tables may be gathered; visits and single scores may not
+    return not any("appointment_id#" in line or "_neg#" in line for line in _single_partition_inputs(plan))
 
 
-def test_sliced_windows_never_use_a_single_partition(spark, sf01, capsys):
+def test_running_aggregates_never_gather_rows(spark, sf01, capsys):
     t = Tables(spark, sf01)
-    feats = features.risk_features(t.appointments, t.weather_slots, rows_per_slice=5000)
-    plan = _plan(feats, capsys)
-    assert "_slice" in plan
-    assert _only_carry_tables(plan)
-    overlap = quality.overlapping_appointments(t.appointments, rows_per_slice=5000)
-    assert _only_carry_tables(_plan(overlap, capsys))
-    plist = priorities.callback_priorities(
-        t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW, rows_per_slice=50
-    )
-    assert _only_carry_tables(_plan(plist.where(F.col("day") == dt.date(2025, 3, 11)), capsys))
+    plist = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW)
+    frames = [
+        features.risk_features(t.appointments, t.weather_slots),
+        quality.overlapping_appointments(t.appointments),
+        plist.where(F.col("day") == dt.date(2025, 3, 11)),
+        standard.heuristic_evaluation(spark, sf01),
+    ]
+    for df in frames:
+        plan = _plan(df, capsys)
+        assert "_step_0" in plan and _gathers_no_rows(plan)
+
+
+def test_running_aggregates_have_one_plan_for_every_size(spark, sf001, sf01, capsys):
+    shapes = []
+    for folder in (sf001, sf01):
+        t = Tables(spark, folder)
+        for df in (features.risk_features(t.appointments, t.weather_slots), quality.overlapping_appointments(t.appointments)):
+            shapes.append(re.findall(r"^\(\d+\) (\w+)", _plan(df, capsys), re.M))
+    assert shapes[:2] == shapes[2:] and all(shapes)

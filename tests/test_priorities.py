@@ -46,15 +46,13 @@ def test_range_equals_single_days(spark, odd):
         assert rows_of_spark(ranged.where(F.col("day") == d)) == rows_of_spark(single)
 
 
-def test_sliced_rank_equals_plain_rank(spark, sf01):
+def test_rank_equals_plain_rank(spark, sf01):
     from carelane.sources.tables import Tables
 
     t = Tables(spark, sf01)
-    plain = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW)
-    sliced = priorities.callback_priorities(
-        t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW, rows_per_slice=25
-    )
-    assert rows_of_spark(plain) == rows_of_spark(sliced)
+    rows = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW).collect()
+    ordered = sorted(rows, key=lambda r: (-r.priority_score, r.appt_start, r.appointment_id))
+    assert [r.rank for r in ordered] == list(range(1, len(rows) + 1)) and rows
 
 
 def _ts(s):

@@ -66,17 +66,22 @@ def test_overlap_counts_rows_not_pairs(spark):
     appts = spark.createDataFrame(rows, schemas.APPOINTMENTS)
     got = sorted(r.appointment_id for r in quality.overlapping_appointments(appts).collect())
     assert got == [2, 3, 5]
-    sliced = sorted(r.appointment_id for r in quality.overlapping_appointments(appts, rows_per_slice=2).collect())
-    assert sliced == got
 
 
-def test_overlap_sliced_matches_plain_on_tables(spark, sf01):
+def test_overlaps_of_a_shared_room(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from carelane.operators.selection import with_dates
     from carelane.sources.tables import Tables
 
-    appts = Tables(spark, sf01).appointments
-    plain = sorted(quality.overlapping_appointments(appts).collect())
-    sliced = sorted(quality.overlapping_appointments(appts, rows_per_slice=500).collect())
-    assert plain == sliced and len(plain) > 0
+    # made up for the test: all visits take place with one provider
+    appts = Tables(spark, sf01).appointments.withColumn("physio_id", F.lit(1).cast("long"))
+    earlier = Window.partitionBy("appt_date").orderBy("appt_start", "appointment_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = with_dates(appts.select("appointment_id", "physio_id", "appt_start", "appt_end")).distinct()
+    want = rows.withColumn("busy_until", F.max("appt_end").over(earlier)).where("appt_start < busy_until")
+    got = sorted(quality.overlapping_appointments(appts).collect())
+    assert got == sorted(want.select("appointment_id", "physio_id", "appt_start").collect()) and len(got) > 0
 
 
 def test_validation_findings_split_fail_and_warn(spark, odd):

@@ -1,7 +1,8 @@
-"""The sliced running aggregates equal a plain window, also with a hot group."""
+"""Running aggregates by steps equal a plain window, also with a hot group."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,14 @@ def _plain(df):
     )
 
 
-def test_sliced_equals_plain_window(spark):
+TENS = "floor(t / 10)"
+
+
+@pytest.mark.parametrize("steps", [[], [TENS], [TENS, "t", "floor(id / 100)"]])
+def test_steps_equal_plain_window(spark, steps):
     df = _frame(spark)
     aggs = [("n", "count", None), ("s", "sum", "v"), ("m", "max", "v")]
-    got = earlier_rows(df, ["g"], ["t", "id"], aggs, rows_per_slice=100)
+    got = earlier_rows(df, ["g"], ["t", "id"], aggs, [F.expr(x) for x in steps])
     want = _plain(df)
     cols = ["g", "t", "id", "v", "n", "s", "m"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
@@ -39,13 +44,18 @@ def test_sliced_equals_plain_window(spark):
 
 def test_global_rank_without_group(spark):
     df = _frame(spark)
-    got = rank_within(df, [], ["t", "id"], rows_per_slice=50)
+    got = rank_within(df, [], ["t", "id"], [F.expr(TENS), F.col("t")])
     want = df.select("*", F.row_number().over(Window.orderBy("t", "id")).alias("rank"))
     assert sorted(got.select("id", "rank").collect()) == sorted(want.select("id", "rank").collect())
 
 
-def test_small_input_uses_one_slice(spark):
-    df = _frame(spark)
-    got = earlier_rows(df, ["g"], ["t", "id"], [("n", "count", None)])
-    assert "_slice" not in got.columns
-    assert got.count() == 3000
+def test_null_groups_and_orders_count_as_values(spark):
+    rows = [(None, None, 1), (None, 5, 2), (None, 15, 3), (1, None, 4), (1, None, 5), (1, 20, 6)]
+    df = spark.createDataFrame(rows, "g int, t int, id int")
+    got = earlier_rows(df, ["g"], ["t", "id"], [("n", "count", None), ("m", "max", "t")], [F.expr(TENS)])
+    assert sorted((r.id, r.n, r.m) for r in got.collect()) == [(1, 0, None), (2, 1, None), (3, 2, 5), (4, 0, None), (5, 1, None), (6, 2, None)]
+
+
+def test_no_rows(spark):
+    got = rank_within(_frame(spark).where("false"), ["g"], ["t", "id"], [F.expr(TENS)])
+    assert got.columns == ["g", "t", "id", "v", "rank"] and got.count() == 0
