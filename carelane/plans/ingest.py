@@ -1,6 +1,6 @@
 """Loading and refreshing the stored tables: full reload, day refresh, strict migration, deletes.
 
-Replacing a visit day touches one partition of ``appointments`` and one of ``payments``.
+Replacing a visit day touches one partition of ``appointments`` and few of ``payments``.
 Parquet has no multi-table transaction, so a refresh (1) computes and validates the new
 day, (2) stages the new payments partition (it is derived from the old one), (3)
 overwrites payments, then appointments, and (4) appends the run-log row last. Each step
@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from zoneinfo import ZoneInfo
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelane import schemas
@@ -22,7 +22,7 @@ from carelane.operators import quality
 from carelane.operators.selection import with_dates, with_paid_date
 from carelane.settings import BUSINESS_TZ, checkpointed
 from carelane.sources import drops as drop_io
-from carelane.sources.store import ClinicStore, STORED_PAYMENTS_WITH_DAY, remove_own, rename, write_text
+from carelane.sources.store import ClinicStore, STORED_PAYMENTS_WITH_DAY, list_dirs, remove_own, rename, write_text
 from carelane.sources.tables import conform
 
 
@@ -85,7 +85,6 @@ def full_reload(
 
     ``seed_runs`` starts the log when the store has none yet. Returns the stored appointments.
     """
-    spark = store.spark
     if not store.exists("etl_runs") and seed_runs is not None:
         conform(seed_runs, schemas.ETL_RUNS).write.mode("append").parquet(store.path("etl_runs"))
     conform(patients, schemas.PATIENTS).write.mode("overwrite").parquet(store.path("patients"))
@@ -95,15 +94,14 @@ def full_reload(
     pays = stored_payments(payments, appointments, tz)
     pays.hint("rebalance", F.col("appt_date")).write.mode("overwrite").partitionBy("appt_date").parquet(store.path("payments"))
     append_run(store, "full_reload", (ran_at or dt.datetime.now(dt.timezone.utc)).date(), ran_at)
-    del spark
     return store.appointments()
 
 
 # --- day refresh ------------------------------------------------------------------------------------
 
 
-def _partition(table: str, day: dt.date) -> str:
-    return f"{table}/appt_date={day.isoformat()}"
+def _partition(table: str, day: dt.date | None) -> str:
+    return f"{table}/appt_date={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def refresh_day(
@@ -125,7 +123,6 @@ def refresh_day(
     and that the delivery does not re-deliver, plus the delivery's payments. An empty
     delivery clears the day. Returns the day's resulting appointments.
     """
-    spark = store.spark
     if delivery is None:
         chosen = drop_io.latest_drop(daily_drops, day).first()
         drop_day, delivery = chosen["drop_day"], chosen["delivery"]
@@ -191,6 +188,12 @@ def write_quarantine(store: ClinicStore, rejected: DataFrame, drop_day: str, del
     rejected.drop("drop_day", "delivery").write.mode("overwrite").parquet(path)
 
 
+def _in_days(days: Collection[dt.date | None]) -> Column:
+    """Whether a row's partition is one of ``days``; None stands for payments without an appointment."""
+    known = F.coalesce(F.col("appt_date").isin(*[F.lit(d) for d in days if d is not None]), F.lit(False))
+    return known | F.col("appt_date").isNull() if None in days else known
+
+
 def _replace_days(
     store: ClinicStore,
     new_appts: DataFrame,
@@ -199,33 +202,53 @@ def _replace_days(
     tz: str,
     as_of: dt.datetime | None,
 ) -> DataFrame:
-    """Overwrite the appointment and payment partitions of ``days``; returns the validation findings."""
+    """Overwrite the appointments of ``days`` and their payments; returns the findings on the new tables.
+
+    Every payment lies in the partition of its appointment's day, so a removed appointment's payments are
+    found there. A delivered payment may belong to another day's visit, and payments that came before their
+    appointment move to its day; those partitions are then replaced too.
+    """
     spark = store.spark
-    day_lits = [F.lit(d) for d in days]
-    old_appts = store.appointments().where(F.col("appt_date").isin(*day_lits))
-    removed = old_appts.select("appointment_id").distinct()
+    stored, old_pays = store.appointments(), store.payments()
+    removed = stored.where(_in_days(days)).select("appointment_id").distinct()
     redelivered = new_pays.select("payment_id").distinct()
-    old_pays = store.payments().where(F.col("appt_date").isin(*day_lits))
-    kept = old_pays.join(removed, "appointment_id", "left_anti").join(redelivered, "payment_id", "left_anti")
-    day_pays = kept.unionByName(new_pays.select(*kept.columns))
 
     stage = store.scratch("refresh")
-    day_pays.write.mode("overwrite").partitionBy("appt_date").parquet(f"{stage}/payments")
-    new_appts.write.mode("overwrite").partitionBy("appt_date").parquet(f"{stage}/appointments")
-    staged_pays = spark.read.schema(STORED_PAYMENTS_WITH_DAY).parquet(f"{stage}/payments")
+    new_appts.write.partitionBy("appt_date").parquet(f"{stage}/appointments")
     staged_appts = spark.read.schema(schemas.STORED_APPOINTMENTS).parquet(f"{stage}/appointments")
+    arrived = staged_appts.groupBy("appointment_id").agg(F.min("appt_date").alias("appt_date"))
+    delivered = new_pays.drop("appt_date").join(arrived, "appointment_id", "left")
+    foreign = delivered.where("appt_date is null").select("appointment_id")
+    visits = stored.where(~_in_days(days)).join(foreign, "appointment_id", "left_semi")
+    visits = visits.groupBy("appointment_id").agg(F.min("appt_date").alias("_other_day"))
+    delivered = checkpointed(
+        delivered.join(visits, "appointment_id", "left").withColumn("appt_date", F.coalesce("appt_date", "_other_day")).drop("_other_day")
+    )
+    pay_days = {*days, *(r["appt_date"] for r in delivered.select("appt_date").distinct().collect())}
+    waiting = old_pays.where("appt_date is null")
+    if not waiting.join(arrived, "appointment_id", "left_semi").isEmpty() or not waiting.join(redelivered, "payment_id", "left_semi").isEmpty():
+        pay_days.add(None)
+
+    kept = old_pays.where(_in_days(pay_days)).join(removed, "appointment_id", "left_anti").join(redelivered, "payment_id", "left_anti")
+    kept = kept.join(arrived.withColumnRenamed("appt_date", "_arrived"), "appointment_id", "left")
+    kept = kept.withColumn("appt_date", F.coalesce("appt_date", "_arrived")).select(old_pays.columns)
+    kept.unionByName(delivered).write.partitionBy("appt_date").parquet(f"{stage}/payments")
+    staged_pays = spark.read.schema(STORED_PAYMENTS_WITH_DAY).parquet(f"{stage}/payments")
 
-    findings = validate_day(store, staged_appts, staged_pays, as_of or dt.datetime.now(dt.timezone.utc), tz)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    appts = stored.where(~_in_days(days)).unionByName(staged_appts).drop("appt_date")
+    pays = old_pays.where(~_in_days(pay_days)).unionByName(staged_pays).drop("appt_date", "paid_date")
+    findings = checkpointed(quality.validation_findings(store.patients(), store.physios(), appts, pays, as_of, tz))
     write_report(store, findings, f"refresh_{days[0].isoformat()}_{uuid.uuid4().hex[:8]}")
 
     # payments first: a crash between the two overwrites is then repaired by a rerun
-    _overwrite_days(store, "payments", staged_pays, days)
+    _overwrite_days(store, "payments", staged_pays, pay_days)
     _overwrite_days(store, "appointments", staged_appts, days)
     remove_own(spark, stage)
     return findings
 
 
-def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: list[dt.date]) -> None:
+def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: Collection[dt.date | None]) -> None:
     """Make the partitions ``days`` of ``table`` hold exactly the staged rows of those days.
 
     Days with rows are replaced in one dynamic-partition overwrite; days whose new content
@@ -241,47 +264,8 @@ def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: lis
             .parquet(store.path(table))
         )
     empty = staged.drop("appt_date").where(F.lit(False))
-    for d in days:
-        if d not in present:
-            empty.write.mode("overwrite").parquet(_partition(store.path(table), d))
-
-
-def validate_day(store: ClinicStore, day_appts: DataFrame, day_pays: DataFrame, as_of: dt.datetime, tz: str) -> DataFrame:
-    """Validator findings of the would-be tables, computed for what the refresh changes.
-
-    Row rules and overlaps run on the new day's rows; references are checked against the
-    stored dimensions and the would-be appointment and payment tables (id columns only),
-    so a refresh does not re-validate the whole history.
-    """
-    appts = day_appts.drop("appt_date")
-    pays = day_pays.drop("appt_date", "paid_date")
-    days = day_appts.select("appt_date").distinct()
-    other_appts = store.appointments().join(days, "appt_date", "left_anti").drop("appt_date")
-    all_appts = other_appts.unionByName(appts)
-    other_pays = store.payments().join(days, "appt_date", "left_anti").drop("appt_date", "paid_date")
-    all_pays = other_pays.unionByName(pays)
-    patients, physios = store.patients(), store.physios()
-    local_today = as_of.astimezone(ZoneInfo(tz)).date()
-
-    def named(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("rule"), "violations")
-
-    flags = quality.tomorrow_flags(all_appts, patients, local_today, tz)
-    parts = [
-        named(quality.null_patient_names(patients), "null_patient_names"),
-        named(quality.bad_consent_values(patients), "bad_consent_values"),
-        named(quality.invalid_status_values(appts), "invalid_status_values"),
-        named(quality.end_before_start(appts), "end_before_start"),
-        named(quality.booked_after_start(appts), "booked_after_start"),
-        named(quality.orphan_appointment_patients(appts, patients), "orphan_appointment_patients"),
-        named(quality.orphan_appointment_physios(appts, physios), "orphan_appointment_physios"),
-        named(quality.orphan_payments(pays, all_appts), "orphan_payments"),
-        named(quality.payment_for_non_completed(pays, all_appts), "payment_for_non_completed"),
-        flags.select(F.lit("tomorrow_flags").alias("rule"), (F.col("missing_phone") + F.col("missing_consent")).alias("violations")),
-        named(quality.overlapping_appointments(appts, tz), "overlapping_appointments"),
-        named(quality.completed_without_payment(appts, all_pays, as_of), "completed_without_payment"),
-    ]
-    return checkpointed(quality.as_findings(parts))
+    for d in set(days) - present:
+        empty.write.mode("overwrite").parquet(_partition(store.path(table), d))
 
 
 def write_report(store: ClinicStore, findings: DataFrame, name: str) -> None:
@@ -304,11 +288,10 @@ def constraint_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def migrate_strict(store: ClinicStore, tables: dict[str, DataFrame], tz: str = BUSINESS_TZ) -> DataFrame:
-    """Copy the base tables into the strict schema, or raise ``ConstraintViolation`` and write nothing.
+    """Replace the store's tables by strict copies, or raise ``ConstraintViolation`` and write nothing.
 
-    Every rule is checked before the first write. The strict tables are written to a new
-    version folder and published by renaming it to ``strict`` only after all writes
-    succeeded; returns the strict patients.
+    Every rule is checked before the first write. The strict tables take the old ones' places only
+    after all writes succeeded; the old ones stay under ``previous``. Returns the strict patients.
     """
     counts = constraint_counts(tables)
     if any(v > 0 for v in counts.values()):
@@ -325,17 +308,18 @@ def migrate_strict(store: ClinicStore, tables: dict[str, DataFrame], tz: str = B
     stored_payments(tables["payments"], tables["appointments"], tz).write.mode("overwrite").partitionBy(
         "appt_date"
     ).parquet(f"{version}/payments")
-    target = store.path("strict")
-    if store.exists("strict"):
-        rename(spark, target, store.scratch("strict-previous"))
-    rename(spark, version, target)
-    return spark.read.schema(schemas.PATIENTS).parquet(f"{target}/patients")
+    previous = store.path(f"previous/{uuid.uuid4().hex[:12]}")
+    for name in schemas.BASE_TABLES:
+        if store.exists(name):
+            rename(spark, store.path(name), f"{previous}/{name}")
+        rename(spark, f"{version}/{name}", store.path(name))
+    return store.patients()
 
 
 def guarded_payments(new_payments: DataFrame, drop_appointments: DataFrame) -> DataFrame:
     """Delivered payments that pass the guard (violations from ``quality.guard_payments`` removed)."""
-    bad = quality.guard_payments(new_payments, drop_appointments).select("drop_day", "delivery", "payment_id")
-    return new_payments.join(bad, ["drop_day", "delivery", "payment_id"], "left_anti").select(*new_payments.columns)
+    bad = quality.guard_payments(new_payments, drop_appointments).select("drop_day", "delivery", "payment_id", "appointment_id")
+    return new_payments.join(bad, bad.columns, "left_anti").select(*new_payments.columns)
 
 
 # --- deletes and appends --------------------------------------------------------------------------------
@@ -401,13 +385,8 @@ def cascade_delete_stored(store: ClinicStore, patient_ids: DataFrame, physio_ids
     spark.read.schema(schemas.PHYSIOS).parquet(f"{stage}/physios").write.mode("overwrite").parquet(store.path("physios"))
     staged_appts = spark.read.schema(schemas.STORED_APPOINTMENTS).parquet(f"{stage}/appointments")
     staged_pays = spark.read.schema(STORED_PAYMENTS_WITH_DAY).parquet(f"{stage}/payments")
-    for d in days:
-        staged_pays.where(F.col("appt_date") == F.lit(d)).drop("appt_date").write.mode("overwrite").parquet(
-            _partition(store.path("payments"), d)
-        )
-        staged_appts.where(F.col("appt_date") == F.lit(d)).drop("appt_date").write.mode("overwrite").parquet(
-            _partition(store.path("appointments"), d)
-        )
+    _overwrite_days(store, "payments", staged_pays, days)
+    _overwrite_days(store, "appointments", staged_appts, days)
     remove_own(spark, stage)
     return store.base_tables()
 
@@ -432,9 +411,10 @@ def daily_snapshot(
 
     One partitioned CSV write per table covers all days; the partition folders are then
     renamed to the drop layout (``appointments.csv`` and ``payments.csv`` folders). A day
-    without payments gets a header-only payments file. Returns the payment rows per day.
+    without payments gets a header-only payments file, and visits without a start have no day
+    and so no folder. Returns the payment rows per day.
     """
-    appts = with_dates(appointments, tz).withColumnRenamed("appt_date", "day")
+    appts = with_dates(appointments, tz).withColumnRenamed("appt_date", "day").where("day is not null")
     if days is not None:
         appts = appts.where(F.col("day").isin(*[F.lit(d) for d in days]))
     day_ids = appts.select("appointment_id", "day").distinct()
@@ -452,14 +432,13 @@ def daily_snapshot(
     }
     appts.hint("rebalance", F.col("day")).write.options(**fmt).partitionBy("day").csv(f"{stage}/appointments")
     pays.hint("rebalance", F.col("day")).write.options(**fmt).partitionBy("day").csv(f"{stage}/payments")
-    all_days = [r["day"] for r in appts.select("day").distinct().collect()]
-    paid_days = {r["day"] for r in pays.select("day").distinct().collect()}
+    paid_days = set(list_dirs(spark, f"{stage}/payments"))
     header = ",".join(f.name for f in schemas.PAYMENTS.fields) + "\n"
-    for d in all_days:
-        folder = f"{out_root.rstrip('/')}/{d.isoformat()}"
-        rename(spark, f"{stage}/appointments/day={d.isoformat()}", f"{folder}/appointments.csv")
-        if d in paid_days:
-            rename(spark, f"{stage}/payments/day={d.isoformat()}", f"{folder}/payments.csv")
+    for name in list_dirs(spark, f"{stage}/appointments"):
+        folder = f"{out_root.rstrip('/')}/{name.removeprefix('day=')}"
+        rename(spark, f"{stage}/appointments/{name}", f"{folder}/appointments.csv")
+        if name in paid_days:
+            rename(spark, f"{stage}/payments/{name}", f"{folder}/payments.csv")
         else:
             write_text(spark, f"{folder}/payments.csv/part-00000-empty.csv", header)
     remove_own(spark, stage)

@@ -102,13 +102,20 @@ def write_priorities(plist: DataFrame, table_path: str, day: dt.date | None = No
 
 def store_reminders(
     eligible: DataFrame, table_path: str, dry_run: bool = False, template: str = REMINDER_TEMPLATE,
-    tz: str = BUSINESS_TZ,
+    tz: str = BUSINESS_TZ, day: dt.date | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Render reminders; unless ``dry_run``, write them as JSON partitioned by day. Returns (messages, counts)."""
+    """Render reminders; unless ``dry_run``, write them as JSON partitioned by day. Returns (messages, counts).
+
+    With ``day``, that day's stored reminders are replaced even if there are none now.
+    """
     messages = checkpointed(reminder_messages(eligible, template, tz))
     prepared = messages.count()
     written = 0
-    if not dry_run and prepared:
+    if not dry_run and day is not None:
+        own = messages.where(F.col("day") == F.lit(day))
+        own.drop("day").write.mode("overwrite").json(f"{table_path}/day={day.isoformat()}")
+        written = own.count()
+    elif not dry_run and prepared:
         messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").json(table_path)
         written = prepared
     return messages.drop("day"), {"prepared": prepared, "written": written}

@@ -310,8 +310,10 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guard_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered payments refused because their appointment is not completed."""
+    """Delivered payments refused because their appointment is not completed; the others are stored."""
     t = _t(spark, root)
+    accepted = ingest.guarded_payments(t.drop_payments, t.drop_appointments)
+    accepted.write.parquet(new_run_dir(spark, "guarded-payments") + "/payments")
     return quality.guard_payments(t.drop_payments, t.drop_appointments)
 
 

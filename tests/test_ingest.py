@@ -13,7 +13,8 @@ from carelane.plans import ingest, standard
 from carelane.sources import drops as drop_io
 from carelane.sources.store import ClinicStore
 from carelane.sources.tables import Tables
-from carelane.operators import scores
+from carelane.operators import quality, scores
+from carelane.operators.selection import with_paid_date
 
 
 def test_full_reload_keeps_every_row_and_log(spark, odd, scratch_dir):
@@ -123,7 +124,46 @@ def test_migrate_clean_tables(spark, scratch_dir):
     store = ClinicStore(spark, scratch_dir)
     out = ingest.migrate_strict(store, tables).collect()
     assert out[0].consent_form_received == 0
-    assert spark.read.parquet(store.path("strict/appointments")).first().appt_date == dt.date(2025, 1, 6)
+    assert store.appointments().first().appt_date == dt.date(2025, 1, 6)
+    broken = tables | {"payments": tables["payments"].withColumn("amount", F.lit(-1.0))}
+    with pytest.raises(ingest.ConstraintViolation):
+        ingest.migrate_strict(store, broken)
+    assert store.payments().first().amount == 45.0
+    ingest.migrate_strict(store, tables | {"physios": spark.createDataFrame([(2, "New")], schemas.PHYSIOS)})
+    assert [r.full_name for r in store.physios().collect()] == ["New"]
+
+
+def _visit(number, day):
+    start = dt.datetime(2025, 1, day, 9, 0, tzinfo=dt.timezone.utc)
+    return (number, 1, 2, start, start + dt.timedelta(minutes=30), start - dt.timedelta(days=1), "completed", 45.0)
+
+
+def test_payments_follow_their_appointment(spark, scratch_dir):
+    """Payments of a neighbouring day's visit, and payments that came before their visit, go with the visit."""
+    ts = dt.datetime(2025, 1, 6, 9, 0, tzinfo=dt.timezone.utc)
+    store = ClinicStore(spark, scratch_dir)
+    ingest.full_reload(
+        store,
+        spark.createDataFrame([(1, "A", "B", None, 1, ts)], schemas.PATIENTS),
+        spark.createDataFrame([(2, "Doc")], schemas.PHYSIOS),
+        spark.createDataFrame([_visit(10, 6), _visit(20, 7)], schemas.APPOINTMENTS),
+        spark.createDataFrame([(1, 10, 45.0, ts, "card"), (2, 30, 45.0, ts, "card")], schemas.PAYMENTS),
+    )
+
+    def refresh(day, visits, payments):
+        date = dt.date(2025, 1, day)
+        appts = spark.createDataFrame(visits, schemas.APPOINTMENTS).withColumn("appt_date", F.lit(date))
+        pays = with_paid_date(spark.createDataFrame(payments, schemas.PAYMENTS)).withColumn("appt_date", F.lit(date))
+        found = ingest._replace_days(store, appts, pays, [date], "Europe/Berlin", standard.AS_OF)
+        tables = {name: df.drop("appt_date", "paid_date") for name, df in store.base_tables().items()}
+        assert rows_of_spark(found) == rows_of_spark(quality.validation_findings(**tables, as_of=standard.AS_OF))
+        return sorted((r.payment_id, r.appt_date and r.appt_date.day) for r in store.payments().collect())
+
+    # The delivery of the 7th also pays for the visit on the 6th, and brings the visit that payment 2 waited for.
+    assert refresh(7, [_visit(20, 7), _visit(30, 7)], [(3, 10, 5.0, ts, "cash")]) == [(1, 6), (2, 7), (3, 6)]
+    assert refresh(6, [], []) == [(2, 7)]
+    ingest.cascade_delete_stored(store, store.patients().select("patient_id"), store.physios().select("physio_id").limit(0))
+    assert store.payments().isEmpty() and store.appointments().isEmpty()
 
 
 def test_cascade_delete_and_without_day(spark, odd):
