@@ -315,6 +315,48 @@ def as_findings(parts: list[DataFrame]) -> DataFrame:
     )
 
 
+# Entries of the written report in their order: check, name in the report and text of the detail.
+REPORT_ENTRIES = (
+    ("null_patient_names", "null_patient_names", "count=%d"),
+    ("bad_consent_values", "bad_consent_values", "count=%d"),
+    ("invalid_status_values", "invalid_status_values", "count=%d"),
+    ("end_before_start", "end_before_start", "count=%d"),
+    ("booked_after_start", "booked_after_start", "count=%d"),
+    ("orphan_appointment_patients", "orphans_in_appointments_patients", "count=%d"),
+    ("orphan_appointment_physios", "orphans_in_appointments_physios", "count=%d"),
+    ("orphan_payments", "orphans_in_payments", "count=%d"),
+    ("payment_for_non_completed", "payment_for_non_completed", "%d rows"),
+    ("tomorrow_flags", "tomorrow_flags", "missing_phone=%d, missing_consent=%d for %s"),
+    ("overlapping_appointments", "appt_overlaps", "detected %d overlaps (investigate schedule rules)"),
+    ("completed_without_payment", "completed_without_payment", "%d rows older than 1 day"),
+)
+REPORT_SCHEMA = (
+    "timestamp string, failures array<struct<check:string,detail:string>>, warnings array<struct<check:string,detail:string>>"
+)
+
+
+def report_document(findings: DataFrame, flags: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row ``(timestamp, failures, warnings)`` with a text per finding, for other programs to read.
+
+    ``flags`` is the row of ``tomorrow_flags`` that belongs to the findings; ``timestamp`` is in UTC.
+    """
+    entries = []
+    for place, (check, name, text) in enumerate(REPORT_ENTRIES):
+        values = ["missing_phone", "missing_consent", F.col("day").cast("string")] if check == "tomorrow_flags" else ["violations"]
+        entry = F.struct(F.lit(place).alias("place"), F.lit(name).alias("check"), F.format_string(text, *values).alias("detail"))
+        entries.append(F.when(F.col("check") == check, entry))
+    listed = findings.join(F.broadcast(flags), how="cross").select("severity", F.coalesce(*entries).alias("entry"))
+
+    def of(severity: str) -> F.Column:
+        found = F.array_sort(F.collect_list(F.when(F.col("severity") == severity, F.col("entry"))))
+        return F.transform(found, lambda e: F.struct(e["check"].alias("check"), e["detail"].alias("detail")))
+
+    stamp = as_of.astimezone(dt.UTC).replace(tzinfo=None).isoformat()
+    return listed.agg(of("fail").alias("failures"), of("warn").alias("warnings")).select(
+        F.lit(stamp).alias("timestamp"), "failures", "warnings"
+    )
+
+
 def is_blocking(findings: DataFrame) -> bool:
     """True when any finding is a failure (one small aggregate reaches the driver)."""
     return findings.where(F.col("severity") == "fail").limit(1).count() > 0

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Collection
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,7 +240,10 @@ def _replace_days(
     appts = stored.where(~_in_days(days)).unionByName(staged_appts).drop("appt_date")
     pays = old_pays.where(~_in_days(pay_days)).unionByName(staged_pays).drop("appt_date", "paid_date")
     findings = checkpointed(quality.validation_findings(store.patients(), store.physios(), appts, pays, as_of, tz))
-    write_report(store, findings, f"refresh_{days[0].isoformat()}_{uuid.uuid4().hex[:8]}")
+    flags = quality.tomorrow_flags(appts, store.patients(), as_of.astimezone(ZoneInfo(tz)).date(), tz)
+    report = quality.report_document(findings, flags, as_of)
+    report_path = store.path(f"reports/refresh_{days[0].isoformat()}_{uuid.uuid4().hex[:8]}")
+    report.coalesce(1).write.option("ignoreNullFields", False).json(report_path)
 
     # payments first: a crash between the two overwrites is then repaired by a rerun
     _overwrite_days(store, "payments", staged_pays, pay_days)
@@ -268,17 +272,6 @@ def _overwrite_days(store: ClinicStore, table: str, staged: DataFrame, days: Col
         empty.write.mode("overwrite").parquet(_partition(store.path(table), d))
 
 
-def write_report(store: ClinicStore, findings: DataFrame, name: str) -> None:
-    """JSON report ``{timestamp, failures[], warnings[]}`` of validation findings."""
-    item = F.struct(F.col("check"), F.col("violations").alias("detail"))
-    report = findings.agg(
-        F.current_timestamp().alias("timestamp"),
-        F.collect_list(F.when(F.col("severity") == "fail", item)).alias("failures"),
-        F.collect_list(F.when(F.col("severity") == "warn", item)).alias("warnings"),
-    )
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(store.path(f"reports/{name}"))
-
-
 # --- strict migration --------------------------------------------------------------------------------
 
 

@@ -189,6 +189,9 @@ def train_risk_model(
     return spark.read.schema(METRICS_SCHEMA).json(metrics_path)
 
 
+SCORE_SCHEMA = "day date, appointment_id long, risk_score double, risk_bucket string"
+
+
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame | None:
     """The stored metrics report, or None when no training run has written one."""
     if not path_exists(spark, metrics_path):
@@ -249,6 +252,32 @@ def score_days(
     return scores
 
 
+def score_runs(
+    spark: SparkSession,
+    appointments: DataFrame,
+    weather_slots: DataFrame,
+    model_path: str,
+    metrics_path: str,
+    table_path: str,
+    runs: DataFrame,
+) -> DataFrame:
+    """The score table after scoring each ``day`` of ``runs`` with one stored model.
+
+    A run replaces its own day only, so neither the order of the runs nor a rerun matters, and all
+    days are scored and stored together.
+    """
+    days = checkpointed(runs.select("day").where("day is not null").distinct())
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    feats = scoring_features(appointments, weather_slots, first, last).join(days, "day", "left_semi")
+    scores = checkpointed(score_frame(PipelineModel.load(model_path), feats, stored_threshold(spark, metrics_path)))
+    if scores.isEmpty():
+        return scores
+    write_day_scores(scores, table_path)
+    return spark.read.schema(scores.schema).parquet(table_path).select(scores.columns)
+
+
 def feature_importances_frame(spark: SparkSession, metrics: DataFrame) -> DataFrame:
     """One row per source feature with its importance, from a metrics report."""
     return metrics.select(F.explode("feature_importances").alias("feature", "importance"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,9 @@ def validation_report(
             tables["patients"], tables["physios"], tables["appointments"], tables["payments"], as_of, tz
         )
     )
-    item = F.struct(F.col("check"), F.col("violations").alias("detail"))
-    report = findings.agg(
-        F.lit(as_of).alias("timestamp"),
-        F.collect_list(F.when(F.col("severity") == "fail", item)).alias("failures"),
-        F.collect_list(F.when(F.col("severity") == "warn", item)).alias("warnings"),
-    )
+    today = as_of.astimezone(ZoneInfo(tz)).date()
+    flags = quality.tomorrow_flags(tables["appointments"], tables["patients"], today, tz)
+    report = quality.report_document(findings, flags, as_of)
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(report_path)
     return findings, quality.is_blocking(findings)
 
@@ -119,3 +117,11 @@ def store_reminders(
         messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").json(table_path)
         written = prepared
     return messages.drop("day"), {"prepared": prepared, "written": written}
+
+
+def reminder_run(eligible: DataFrame, table_path: str, day: dt.date, dry_run: bool = False, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Store a day's reminders unless ``dry_run``; one row with the counts of prepared and written messages."""
+    _, counts = store_reminders(eligible, table_path, dry_run, tz=tz, day=day)
+    return eligible.sparkSession.createDataFrame(
+        [(day, dry_run, counts["prepared"], counts["written"])], "day date, dry_run boolean, prepared long, written long"
+    )

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelane import schemas
-from carelane.operators import features, history, kpis, outreach, priorities, quality, ranking, scores, selection
+from carelane.operators import (
+    deliveries, features, history, kpis, ledger, outreach, priorities, quality, ranking, scores, selection, slots,
+)
 from carelane.plans import ingest
 from carelane.plans import model as risk_model
 from carelane.schemas import FEATURE_COLUMNS
@@ -93,6 +95,17 @@ def payments_with_appointment(spark: SparkSession, root: str) -> DataFrame:
     return kpis.payments_with_appointment(t.payments, t.appointments)
 
 
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts due, paid and open per appointment id."""
+    t = _t(spark, root)
+    return ledger.reconcile_payments(t.appointments, t.payments)
+
+
+def freed_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of every canceled visit's slot that stayed free."""
+    return slots.freed_slots(_t(spark, root).appointments)
+
+
 # --- history, priorities, outreach ------------------------------------------------------------
 
 
@@ -452,6 +465,17 @@ def score_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """The score table after every logged scoring run, all with one stored model."""
+    store = _trained_store(spark, root)
+    t = _t(spark, root)
+    runs = t.etl_runs.where("job = 'score_day'").select(F.col("target_date").alias("day"))
+    out = new_run_dir(spark, "scores")
+    return risk_model.score_runs(
+        spark, t.appointments, t.weather_slots, f"{store}/model", f"{store}/metrics", f"{out}/scores", runs
+    )
+
+
 # --- ingest -------------------------------------------------------------------------------------
 
 
@@ -520,6 +544,31 @@ def migrate_strict(spark: SparkSession, root: str) -> DataFrame:
     return ingest.migrate_strict(store, _base(_t(spark, root)))
 
 
+def migrate_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load a fresh store and move it to the strict schema; says for every key whether it was kept."""
+    from carelane.plans import migration
+
+    return migration.migrate_with_quarantine(_loaded_store(spark, root, "strict"))
+
+
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What every delivery changed in its day's appointments."""
+    t = _t(spark, root)
+    return deliveries.delivery_changes(t.appointments, t.daily_drops, t.drop_appointments)
+
+
+def refresh_guarded_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments after each day's latest delivery without refused ones; both are stored in a fresh run folder."""
+    t = _t(spark, root)
+    out = new_run_dir(spark, "guarded-payments")
+    payments, refused = deliveries.refresh_guarded_payments(
+        t.payments, t.appointments, t.daily_drops, t.drop_appointments, t.drop_payments
+    )
+    payments.write.parquet(f"{out}/payments")
+    refused.write.parquet(f"{out}/refused")
+    return spark.read.schema(schemas.PAYMENTS).parquet(f"{out}/payments")
+
+
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
     """Base appointments plus every accepted delivered row."""
     t = _t(spark, root)
@@ -583,6 +632,18 @@ def live_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole evening run on a freshly loaded store; returns the next day's call list."""
+    from carelane.plans import nightly
+
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "nightly")
+    return nightly.nightly_run(
+        store, f"{root.rstrip('/')}/daily_drops.parquet", t.daily_drops, t.drop_appointments, t.drop_payments,
+        t.weather_slots, as_of=AS_OF,
+    )
+
+
 # --- reports and written outputs -------------------------------------------------------------------
 
 
@@ -595,6 +656,15 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return findings
 
 
+def validation_report_json(spark: SparkSession, root: str) -> DataFrame:
+    """The written validation report at ``AS_OF``, read back."""
+    from carelane.plans import reports
+
+    out = new_run_dir(spark, "validation")
+    reports.validation_report(spark, _base(_t(spark, root)), AS_OF, f"{out}/report")
+    return spark.read.schema(quality.REPORT_SCHEMA).json(f"{out}/report")
+
+
 def ops_summary(spark: SparkSession, root: str) -> DataFrame:
     """Operations report for ``TODAY``; model metrics come from this session's training on ``root`` if any."""
     from carelane.plans import reports
@@ -618,6 +688,14 @@ def reminder_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages
 
 
+def reminder_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store ``TOMORROW``'s reminders in a fresh run folder; returns how many were prepared and written."""
+    from carelane.plans import reports
+
+    eligible = priorities.reminder_eligible(_priorities_for(spark, root, TOMORROW))
+    return reports.reminder_run(eligible, new_run_dir(spark, "reminders") + "/messages", TOMORROW)
+
+
 def imported_score_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per-day ranking quality of the imported scores against the outcomes of the refreshed days."""
     t = _t(spark, root)

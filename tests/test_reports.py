@@ -8,7 +8,7 @@ from oracle import rows_of_spark
 from pyspark.sql import functions as F
 
 from carelane import schemas
-from carelane.operators import kpis, priorities
+from carelane.operators import kpis, priorities, quality
 from carelane.plans import ingest, reports, standard
 from carelane.plans import model as risk_model
 from carelane.sources.tables import Tables
@@ -114,11 +114,33 @@ def test_validation_report_json_and_blocking(spark, odd, scratch_dir):
     findings, blocking = reports.validation_report(spark, tables, standard.AS_OF, f"{scratch_dir}/report")
     assert blocking
     doc = spark.read.json(f"{scratch_dir}/report").first()
-    fails = {f["check"]: f["detail"] for f in doc.failures}
-    warns = {w["check"]: w["detail"] for w in doc.warnings}
-    by_check = {r.check: (r.severity, r.violations) for r in findings.collect()}
-    assert {k: ("fail", v) for k, v in fails.items()} | {k: ("warn", v) for k, v in warns.items()} == by_check
-    assert doc.timestamp is not None
+    by_check = {r.check: r.violations for r in findings.collect()}
+    assert len(doc.failures) + len(doc.warnings) == len(by_check)
+    fails = {f.check: f.detail for f in doc.failures}
+    assert fails["null_patient_names"] == f"count={by_check['null_patient_names']}"
+    assert fails["orphans_in_payments"] == f"count={by_check['orphan_payments']}"
+    assert doc.failures[-1].detail == f"{by_check['payment_for_non_completed']} rows"
+    flags = quality.tomorrow_flags(t.appointments, t.patients, standard.TODAY).first()
+    assert doc.warnings[0].detail == f"missing_phone={flags.missing_phone}, missing_consent={flags.missing_consent} for 2025-03-11"
+    assert doc.warnings[1].detail == f"detected {by_check['overlapping_appointments']} overlaps (investigate schedule rules)"
+    assert doc.timestamp == "2025-03-10T18:00:00"
+
+
+def test_a_clean_report_has_empty_lists(spark, odd):
+    t = Tables(spark, odd)
+    flags = quality.tomorrow_flags(t.appointments, t.patients, standard.TODAY)
+    none = spark.createDataFrame([], "check string, severity string, violations long")
+    doc = quality.report_document(none, flags, standard.AS_OF).first()
+    assert (doc.failures, doc.warnings) == ([], [])
+
+
+def test_reminder_run_counts(spark, odd, scratch_dir):
+    eligible = standard.reminder_eligible(spark, odd)
+    n = eligible.count()
+    for dry_run, written in ((True, 0), (False, n), (False, n)):
+        row = reports.reminder_run(eligible, f"{scratch_dir}/messages", standard.TOMORROW, dry_run).first()
+        assert tuple(row) == (standard.TOMORROW, dry_run, n, written)
+    assert spark.read.json(f"{scratch_dir}/messages").count() == n
 
 
 def test_an_emptied_day_loses_its_stored_list(spark, scratch_dir):
