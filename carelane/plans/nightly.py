@@ -26,6 +26,7 @@ def nightly_run(
     day: dt.date | None = None,
     as_of: dt.datetime | None = None,
     tz: str = BUSINESS_TZ,
+    classifier=None,
 ) -> DataFrame:
     """Apply new deliveries, train, score ``day`` and store its call list and reminders; returns the list.
 
@@ -41,7 +42,9 @@ def nightly_run(
         day = last + dt.timedelta(days=1)
     appointments = store.appointments()
     model_path, metrics_path = store.path("model"), store.path("metrics")
-    risk_model.train_risk_model(spark, appointments.drop("appt_date"), weather_slots, model_path, metrics_path)
+    risk_model.train_risk_model(
+        spark, appointments.drop("appt_date"), weather_slots, model_path, metrics_path, classifier=classifier
+    )
     scores = risk_model.score_days(
         spark, appointments.drop("appt_date"), weather_slots, model_path, metrics_path, store.path("scores"), day
     )
