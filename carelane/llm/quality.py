@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from carelane.llm.hashing import shingle_sets, text_slices, word_hashes
 
-#: Documents that the classifiers are fitted on, about: labelled ones, and others for the exchange.
-SAMPLE_DOCUMENTS = 40_000
+#: Labelled documents that the classifiers are fitted and calibrated on, about; up to here, every label counts.
+LABELLED_DOCUMENTS = 40_000
+#: Documents without a label that the classifiers exchange, about.
+OTHER_DOCUMENTS = 40_000
 ROUNDS = 4
 #: A classifier passes on labels that are right this often on held-back documents.
 SURE = 0.99
@@ -167,23 +169,27 @@ def _features(texts: pa.Array, source: pa.Array, lang: pa.Array) -> Iterator[tup
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> QualityModel:
-    """Fit on about ``SAMPLE_DOCUMENTS`` whole documents, chosen by a hash of their ids.
+    """Fit on whole documents: up to about ``LABELLED_DOCUMENTS`` with a label and ``OTHER_DOCUMENTS`` without.
 
-    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 junk); a null label is none, and of several the
-    smallest counts.
+    Either kind is thinned by a hash of the ids only above its own bound, so the labels used don't depend on
+    how many other documents there are. ``labels`` has ``id_col`` and ``quality`` (1 good, 0 junk); a null label
+    is none, and of several the smallest counts. Documents without an id are not learned from.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    drawn = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(2**31)) < int(share * 2**31)
+    known = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality")).where("quality is not null")
+    marked = docs.select(F.col(id_col).alias("id")).where("id is not null").join(known, "id", "left").select("id", F.coalesce("quality", F.lit(-1)).alias("quality"))
+    labelled, others = marked.agg(F.count_if(F.col("quality") >= 0), F.count_if(F.col("quality") < 0)).first()
+    share = F.when(F.col("quality") >= 0, LABELLED_DOCUMENTS / max(labelled, 1)).otherwise(OTHER_DOCUMENTS / max(others, 1))
+    drawn = marked.where(F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(2**31)) < share * 2**31).distinct()
 
     @F.arrow_udf("content binary, metadata binary")
     def describe(texts: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
         found = [[row.tobytes() for row in np.concatenate(x)] for x in zip(*_features(texts, source, lang), strict=True)] or [[], []]
         return pa.StructArray.from_arrays([pa.array(x, pa.binary()) for x in found], ["content", "metadata"])
 
-    sample = docs.select(F.col(id_col).alias("id"), describe(text_col, _mark(source_col), _mark(lang_col)).alias("x")).where(drawn)
-    sample = sample.select("id", "x.content", "x.metadata")
-    known = labels.groupBy(F.col(id_col).alias("id")).agg(F.min("quality").alias("quality")).where(drawn)
-    rows = sample.join(known, "id", "left").select("id", "content", "metadata", F.coalesce("quality", F.lit(-1)).alias("quality")).toPandas()
+    # The bounds keep the drawn ids few enough to send to every worker, so no text is shuffled.
+    whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _mark(source_col).alias("source"), _mark(lang_col).alias("lang"))
+    sample = whole.join(F.broadcast(drawn), "id").select("id", "quality", describe("text", "source", "lang").alias("x"))
+    rows = sample.select("id", "x.content", "x.metadata", "quality").toPandas()
     if not len(rows):
         return QualityModel()
     rows = rows.sort_values("id", kind="stable")

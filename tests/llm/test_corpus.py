@@ -159,6 +159,15 @@ def test_quality_finds_held_out_junk(spark):
     assert docs.where(quality.quality(nothing, "text", "source", "lang")["accepted"]).count() == 601
 
 
+def test_few_labels_count_in_a_large_table(spark):
+    """Made-up texts, every fourth of them junk; only 120 of 800,000 have a label."""
+    word = F.concat(F.lit("kalo"), F.col("id") % 97, F.when(F.col("id") % 4 == 0, "%%").otherwise(""))
+    docs = spark.range(800_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", word, F.lit("mitu resa"), word).alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(120)], "doc_id long, quality int")
+    found = docs.where("doc_id >= 799000").select("doc_id", quality.quality(quality.train(docs, labels), "text", "source", "lang").alias("x"))
+    assert all(r.x.accepted == (r.doc_id % 4 != 0) for r in found.collect())
+
+
 def test_hosts_spread_trust_and_distrust(spark):
     urls = ["http://good.org/a", "HTTP://News.net/x?q=://", "http://bad.com/", "http://spam.net/", "http://alone.net", "none", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
