@@ -3,7 +3,8 @@
 Every language gets a model of its four-character sequences, with discounted counts, and continuation
 counts for shorter ones. The sequences of all languages stand in sorted arrays of 64-bit keys beside their
 probabilities, so scoring a text is a binary search for each character. The language with the lowest
-cross-entropy per character wins; a text that fits it worse than calibration texts do is rejected.
+cross-entropy per character wins. A text is rejected if it fits worse than texts that were held back from
+learning; each stretch of it may fit another language, so a text in two known languages stays.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Texts of each language that a model learns from, about; a tenth of them calibrates the rejection.
 TRAINING_TEXTS = 3000
-#: Standard deviations and bits above the calibration texts' mean at which a text is rejected: both must be passed.
-REJECT_AT = 8.0
-REJECT_BITS = 2.0
+#: Below this many texts, a language holds back more of them for calibration, and learns from them afterwards.
+FEW_TEXTS = 50
+#: Characters that are fitted by one language, whichever is best.
+STRETCH = 64
+#: A text may always be so many (robust) standard deviations above the typical text, however alike those held back are.
+LEAST_DEVIATIONS = 8.0
 UNDETERMINED = "und"
 
 _SPACE = 32
@@ -76,8 +80,8 @@ class LanguageModels:
     chances: list[np.ndarray]  # a row for each of them, a column for each language
     contexts: list[np.ndarray]
     weights: list[np.ndarray]  # of the shorter sequence's probability, after each context
-    mean: np.ndarray | None = None
-    spread: np.ndarray | None = None  # between texts, and between characters
+    typical: np.ndarray | None = None  # bits per character of each language's texts
+    slack: np.ndarray | None = None  # how many more a very long text may have
 
     def chance(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Probability of each sequence's last character after the others, in every language."""
@@ -95,22 +99,41 @@ class LanguageModels:
         return np.where(known[:, None], self.weights[order - 1][at], np.float32(1)) if len(known) and len(self.contexts[order - 1]) else np.ones((len(grams), 1), np.float32)
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bits per character in every language, their mean squares, and the number of characters."""
+        """Bits per character in every language, those with each stretch in its best one, and the number of characters."""
         grams, sizes = _grams(texts)
         bits = -np.log2(self.chance(grams))
-        some = np.flatnonzero(sizes)
-        starts = (np.cumsum(sizes) - sizes)[some]
-        total, square = np.zeros((2, len(sizes), len(self.languages)))
-        if len(some):
-            total[some] = np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
-            square[some] = np.add.reduceat(bits**2, starts, axis=0, dtype=np.float64)
-        count = np.maximum(sizes, 1)[:, None]
-        return total / count, square / count, sizes
+        place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        text = np.repeat(np.arange(len(sizes)), -(-sizes // STRETCH))
+        total, best = np.zeros((len(sizes), len(self.languages))), np.zeros(len(sizes))
+        if len(grams):
+            stretches = np.add.reduceat(bits, np.flatnonzero(place % STRETCH == 0), axis=0, dtype=np.float64)
+            np.add.at(total, text, stretches)
+            best = np.bincount(text, stretches.min(1), len(sizes))
+        count = np.maximum(sizes, 1)
+        return total / count[:, None], best / count, sizes
+
+    def calibrate(self, column: np.ndarray, bits: np.ndarray, sizes: np.ndarray, few: np.ndarray) -> None:
+        """Set the limits from held-back texts: their language's column, bits with stretches, and sizes.
+
+        The farthest text above its language's median, for its length, sets the slack of all languages; one
+        of a language with ``few`` texts only that of its own.
+        """
+        languages = range(len(self.languages))
+        medians = [np.median(bits[column == i]) if (column == i).any() else np.nan for i in languages]
+        self.typical = np.where(np.isnan(medians), np.nanmax([*medians, 0.0]) or 16.0, medians)
+        above = (bits - self.typical[column]) / _widening(sizes)
+        own = [above[column == i] for i in languages]
+        self.slack = np.array([max(x.max(), LEAST_DEVIATIONS * 1.4826 * np.median(np.abs(x))) if len(x) else 0.0 for x in own])
+        self.slack = np.maximum(self.slack, self.slack[~few].max(initial=0.0))
 
     def limit(self, sizes: np.ndarray) -> np.ndarray:
         """The bits per character above which a text of each size is rejected, by language."""
-        spread = np.sqrt(self.spread[0] + self.spread[1] / np.maximum(sizes, 1)[:, None])
-        return self.mean + np.maximum(REJECT_AT * spread, REJECT_BITS)
+        return self.typical + self.slack * _widening(sizes)[:, None]
+
+
+def _widening(sizes: np.ndarray) -> np.ndarray:
+    """How much farther than a very long text one of each size may be: a name or number weighs more in a short text."""
+    return 1 + STRETCH / np.maximum(sizes, 1)
 
 
 def _fit(languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
@@ -142,7 +165,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Learn every language that ``lang_col`` names, from about ``TRAINING_TEXTS`` whole texts of each.
 
     Rows without a language or text are left out. The texts are chosen by a hash of their ids, the
-    sequences are counted on the cluster, and the model grows with the languages, not with the table.
+    sequences are counted on the cluster, and the model grows with the languages, not with the table. A tenth
+    of the texts is held back to calibrate the rejection, a third where a language has few; those few are
+    learned too once the limits are set.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {row[0]: row[1] for row in known.groupBy(lang_col).count().collect()}
@@ -150,9 +175,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     if not languages:
         return LanguageModels([], [np.zeros(0, np.uint64)] * ORDER, [np.zeros((0, 0), np.float32)] * ORDER, [], [])
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, TRAINING_TEXTS / counts[lang])])
+    few = F.col(lang_col).isin([lang for lang in languages if counts[lang] < FEW_TEXTS])
     unit = F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(2**31)) / 2**31
     sample = known.where(unit < share[F.col(lang_col)]).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.pmod(F.xxhash64(id_col), F.lit(10)) == 0).alias("held")
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.pmod(F.xxhash64(id_col), F.when(few, 3).otherwise(10)) == 0).alias("held")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,21 +191,23 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
-            mean, square, sizes = model.entropies(batch.column(1).to_pylist())
-            rows = np.arange(len(column))
-            yield pa.RecordBatch.from_arrays([pa.array(column), *map(pa.array, (mean[rows, column], square[rows, column], sizes))], ["lang", "mean", "square", "size"])
-
-    # A language with a handful of texts learns from all of them, and so can't hold any back.
-    few = F.col("lang").isin([lang for lang in languages if counts[lang] < 50])
-    table = sample.where(~F.col("held") | few).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
-    table = table.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
-    by_lang = [table[table["lang"] == lang] for lang in languages]
-    model = _fit(languages, [(np.sort(t["gram"].to_numpy().view(np.uint64)), t["n"].to_numpy()[np.argsort(t["gram"].to_numpy().view(np.uint64))]) for t in by_lang])
-    held = sample.where(F.col("held") | few).select("lang", "text").mapInArrow(measure, "lang long, mean double, square double, size long").where("size > 0")
-    variance = F.avg(F.col("square") - F.col("mean") ** 2)
-    stats = {row[0]: row[1:] for row in held.groupBy("lang").agg(F.avg("mean"), F.coalesce(F.var_samp("mean"), F.lit(1.0)), variance).collect()}
-    found = np.array([stats.get(i, (16.0, 1.0, 1.0)) for i in range(len(languages))])
-    model.mean, model.spread = found[:, 0], found[:, 1:].T
+            _, bits, sizes = model.entropies(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (column, bits, sizes))], ["lang", "bits", "size"])
+
+    def learn(texts: DataFrame) -> LanguageModels:
+        table = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+        table = table.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
+        by_lang = [table[table["lang"] == lang] for lang in languages]
+        return _fit(languages, [(np.sort(t["gram"].to_numpy().view(np.uint64)), t["n"].to_numpy()[np.argsort(t["gram"].to_numpy().view(np.uint64))]) for t in by_lang])
+
+    model = learn(sample.where(~F.col("held")))
+    held = sample.where("held").select("lang", "text").mapInArrow(measure, "lang long, bits double, size long").where("size > 0").toPandas()
+    rare = np.array([counts[lang] < FEW_TEXTS for lang in languages])
+    model.calibrate(held["lang"].to_numpy(), held["bits"].to_numpy(), held["size"].to_numpy(), rare)
+    if rare.any():
+        whole = learn(sample.where(~F.col("held") | F.col("lang").isin([lang for lang, x in zip(languages, rare, strict=True) if x])))
+        whole.typical, whole.slack = model.typical, model.slack
+        return whole
     return model
 
 
@@ -188,7 +216,7 @@ def language(model: LanguageModels, text: Column | str) -> Column:
 
     ``language`` is ``und`` for a null text, one without letters, or if no language was learned; ``score`` (0
     to 1) says how clearly the language wins; ``bits`` is the cross-entropy per character; ``accepted`` says
-    whether the text is about as regular as that language's calibration texts, and is false for ``und``.
+    whether the text reads like the learned languages, by the limits from held-back texts, and is false for ``und``.
     """
     step = max(1, 256 // max(len(model.languages), 4))
 
@@ -200,11 +228,11 @@ def language(model: LanguageModels, text: Column | str) -> Column:
             if not model.languages:
                 found.append(([UNDETERMINED] * len(part), *np.zeros((2, len(part))), np.zeros(len(part), bool)))
                 continue
-            bits, _, sizes = model.entropies(part)
+            bits, fit, sizes = model.entropies(part)
             best, rows = bits.argmin(1), np.arange(len(part))
             ahead = (bits - bits[rows, best][:, None]) * np.minimum(sizes, 64)[:, None]
             names = [model.languages[b] if n else UNDETERMINED for b, n in zip(best, sizes, strict=True)]
-            fits = (sizes > 0) & (bits <= model.limit(sizes))[rows, best]
+            fits = (sizes > 0) & (fit <= model.limit(sizes)[rows, best])
             found.append((names, np.where(sizes > 0, 1 / np.exp2(-ahead).sum(1), 0.0), bits[rows, best], fits))
         kinds = {"language": pa.string(), "score": pa.float64(), "bits": pa.float64(), "accepted": pa.bool_()}
         columns = [pa.array([x for part in found for x in part[i]], kind) for i, kind in enumerate(kinds.values())]

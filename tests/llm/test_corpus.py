@@ -148,6 +148,15 @@ def test_language_models_separate_made_up_languages(spark):
     assert {r[0] for r in docs.select(langid.language(langid.train(docs.limit(0)), "text")["language"]).collect()} == {"und"}
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang is not null and n_chars >= 200")
+    for left_out in ("en", "de"):
+        model = langid.train(docs.where(F.col("lang") != left_out))
+        accepted = langid.language(model, "text")["accepted"].cast("int")
+        share = {r[0]: r[1] for r in docs.groupBy(F.col("lang") == left_out).agg(F.avg(accepted)).collect()}
+        assert share[True] < 0.1 and share[False] > 0.99, share
+
+
 def test_quality_finds_held_out_junk(spark):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(w + ("%%" if i % 4 == 0 else "") for w in _words(rng, 60)), "en", f"s{i % 5}", 1) for i in range(600)]
