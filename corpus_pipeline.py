@@ -24,22 +24,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where(langid.language(langid.train(docs), "text")["accepted"])
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``: the id if no other row has it, else a hash of the whole row, which only exact copies share."""
+    own = F.xxhash64(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    if repeated.isEmpty():
+        return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), own))
+    marked = docs.withColumn("own", own).join(repeated, "doc_id", "left")
+    return marked.select(*docs.columns, F.when(F.col("doc_id").isNull() | F.col("rows").isNotNull(), F.col("own")).otherwise(F.col("doc_id").cast("long")).alias("key"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = jaccard.near_duplicates(docs, width=5, percent=80)
-    kept = checkpointed(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")))
-    single = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    """Of each group of near duplicates, keep the document with the smallest key, which is its id if it has one of its own.
+
+    Documents without an id, and different ones that share an id, are documents like any other.
+    """
+    keyed = with_keys(docs)
+    groups = jaccard.near_duplicates(keyed, id_col="key", width=5, percent=80)
+    kept = checkpointed(groups.where("key = component_id").groupBy("key").agg(F.count("*").alias("n")))
+    single = keyed.join(kept.where("n = 1"), "key", "left_semi").select(docs.columns)
     repeated = kept.where("n > 1")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out whole documents, so that sources come near their target shares."""
-    taken = mixing.mix(docs, (3, 1, 2), total_share=1.5, most_epochs=2.0)
-    copies = taken.groupBy("doc_id").agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or leave out whole documents, so that sources come near their target shares.
+
+    Documents without an id, and different ones that share an id, are counted and taken one by one.
+    """
+    keyed = with_keys(docs)
+    taken = mixing.mix(keyed, (3, 1, 2), total_share=1.5, most_epochs=2.0, id_col="key")
+    copies = taken.groupBy("key").agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
+    return keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

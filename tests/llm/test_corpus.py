@@ -205,6 +205,19 @@ def test_pipeline_stages_keep_columns(spark, data_root):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    """Made-up documents: two without an id, two that share one, an exact copy, and a near copy without an id."""
+    rng = np.random.default_rng(8)
+    a, b, c, d, e = (" ".join(_words(rng, 80)) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (7, d), (1, e), (None, e + " more")]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], DOCUMENTS)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [r.text.removesuffix(" more") for r in kept.collect()]
+    assert sorted(found) == sorted([a, b, c, d, e])
+    assert {r.text for r in corpus_pipeline.mix_sources(spark, docs.limit(4), "").collect()} == {a, b, c, d}
+
+
 def test_held_out_languages(spark, sf001):
     found = queries.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in found) >= 0.95 * len(found)
