@@ -29,6 +29,8 @@ from carelane.settings import checkpointed
 
 #: Words whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Texts whose ids a worker hands on at once.
+HELD_TEXTS = 1000
 #: Latin letters, then ASCII marks without the apostrophe: these are tokenised apart from each other.
 _PLAIN = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]*)([!-&(-/:-@\[-`{-~]*)")
 _WORD_END = "</w>"
@@ -99,7 +101,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in batches:
+        for batch in (b.slice(at, HELD_TEXTS) for b in batches for at in range(0, b.num_rows, HELD_TEXTS)) if with_ids else batches:
             rows = []
             for row, text in enumerate(batch.column(1)):
                 ids = tokenizer.ids(text.as_py() or "") + end
@@ -152,13 +154,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", stored: bool = True) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` so that pieces fill as few sequences of ``capacity`` as best fit finds.
 
     Lengths are between 1 and ``capacity``. Offsets in a sequence start at 0 and leave no gap. An empty table
-    gives an empty result.
+    gives an empty result. The pieces are needed twice: they are ``stored`` for that, or else computed again, which
+    saves disk where they carry their ids and must give the same rows each time.
     """
-    pieces = checkpointed(pieces)
+    pieces = checkpointed(pieces) if stored else pieces
     salt = F.pmod(F.xxhash64(*pieces.columns), F.lit(1024))
     salted = pieces.withColumn("salt", salt)
     counts = salted.groupBy(length_col, "salt").agg(F.count("*").alias("n"))

@@ -61,8 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all documents' tokens in sequences of 4096."""
-    return packing.pack(packing.token_pieces(docs, capacity=4096), capacity=4096)
+    """Place all documents' tokens in sequences of 4096; ``ids`` has each piece's token ids."""
+    return packing.pack(packing.token_pieces(docs, capacity=4096, with_ids=True), capacity=4096, stored=False)
 
 
 STAGES = [

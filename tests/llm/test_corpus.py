@@ -205,6 +205,16 @@ def test_pipeline_stages_keep_columns(spark, data_root):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_packed_sequences_hold_their_tokens(spark, texts):
+    docs = spark.createDataFrame([(i, text, "en", "s", 1) for i, text in enumerate(texts)], DOCUMENTS)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = {i: np.frombuffer(b"".join(own.ids), "<u4").tolist() for i, own in packed.groupby("doc_id")}
+    assert found == {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for i, text in enumerate(texts)}
+    for _, own in packed.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *np.cumsum(own.length)[:-1]] and own.length.sum() <= 4096
+
+
 def test_rows_without_an_id_of_their_own_stay(spark):
     """Made-up documents: two without an id, two that share one, an exact copy, and a near copy without an id."""
     rng = np.random.default_rng(8)
