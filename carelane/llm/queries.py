@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelane.llm import jaccard, langid, licenses, mixing, packing, pivots, quality, sharding
+from carelane.llm import chosen_paths, hyperplanes, jaccard, langid, licenses, mixing, packing, pivots, quality, sharding, tries
+from carelane.settings import checkpointed
 
 #: Phrases that name a licence, wherever they stand.
 PHRASES = (
@@ -93,3 +94,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 %."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def documents_to_keep(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay when one is kept of each group whose three-word shingles agree to 85 %."""
+    groups = chosen_paths.similar_groups(_table(spark, folder, "documents"), width=3, percent=85)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def conversation_openings(conversations: DataFrame) -> DataFrame:
+    """Every shared or single opening of conversations (id and array of turns), what sharing it saves, and a digest of
+    the conversations that are this opening and no more."""
+    trie = tries.prefix_trie(conversations)
+    nodes = checkpointed(trie.nodes)
+    digests = tries.id_digests(trie.ends)
+    ended = nodes.where("end is not null").join(digests, "end").withColumnRenamed("digest", "ends_sha256")
+    passed = nodes.where("end is null").withColumn("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))
+    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"), "ends_sha256"]
+    return ended.select(columns).unionByName(passed.select(columns))
+
+
+def contrastive_pairs(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best matches of every hundredth vector, at 80 to 100 % of their score."""
+    return hyperplanes.hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, window=(80, 100))
