@@ -15,31 +15,37 @@ from __future__ import annotations
 import bisect
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelane.settings import checkpointed
 
-#: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
-#: Texts whose ids a worker hands on at once.
-HELD_TEXTS = 1000
+#: Parts of words whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED_PARTS = 1_000_000
+#: Bytes of text that a worker tokenises at once; a longer text is handled alone.
+SLICE_BYTES = 4_000_000
 #: Latin letters, then ASCII marks without the apostrophe: these are tokenised apart from each other.
-_PLAIN = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]*)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 _WORD_END = "</w>"
 
 
+def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``first[i], first[i] + 1, ...`` for ``size[i]`` places, one span after another."""
+    return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+
+
 class WordTokenizer:
     """Ids of texts from a tokenizer that lower-cases, splits at white space and marks word ends.
 
-    Such a tokenizer treats each word alone, so words that were seen before need not be tokenised again.
+    Such a tokenizer treats each word alone. Arrow splits a batch of texts into words, and its different words into
+    letters and the marks behind them; parts that are new are tokenised, and the ids of all words are gathered.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,44 +53,73 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        plain = {w: (m[1].lower(), m[2]) for w in words if (m := _PLAIN.fullmatch(w))}
-        new = [part for part in {part for pair in plain.values() for part in pair} if part not in self.parts]
-        for first in range(0, len(new), 1000):
-            some = new[first : first + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(some):
-                self.parts |= {p: ids[a:b].tobytes() for p, a, b in zip(some, np.append(0, ends), ends, strict=False)}
-            else:
-                self.parts |= zip(some, map(self._direct, some), strict=True)
-        self.words |= {w: self.parts[a] + self.parts[b] for w, (a, b) in plain.items()}
-        self.words |= {w: self._direct(w) for w in words if w not in plain}
-
-    def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def ids(self, text: str) -> bytes:
-        """All ids of a text, as little-endian unsigned 32-bit numbers."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {"": b""}
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.words[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in self.words})
-            return b"".join([self.words[w] for w in words])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts = {"": 0}
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(2, np.int64)  # all parts' ids, and where each part's begin
+
+    def _tokenise(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, parts: list[str], apart: set[str]) -> None:
+        """Tokenise new parts, many at a time but for those in ``apart``, which may be no word or several."""
+        plain, found, sizes = [part for part in parts if part not in apart], [self.ids], []
+        parts = plain + [part for part in parts if part in apart]
+        for at in range(0, len(plain), 1000):
+            ids = self._tokenise(" ".join(plain[at : at + 1000]))
+            found.append(ids)
+            sizes.append(np.diff(np.flatnonzero(self.ends[ids]) + 1, prepend=0))
+        each = [self._tokenise(part) for part in parts[len(plain) :]]
+        sizes = np.concatenate([*sizes, np.array([len(x) for x in each], np.int64)])
+        self.parts |= zip(parts, range(len(self.parts), len(self.parts) + len(parts)), strict=True)
+        self.ids, self.first = np.concatenate(found + each), np.append(self.first, self.first[-1] + np.cumsum(sizes))
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words one after another, and how many each has."""
+        split = pc.extract_regex(words, _PLAIN)
+        letters, marks = (pc.fill_null(pc.struct_field(split, k), "") for k in (0, 1))
+        letters = pc.if_else(split.is_valid(), pc.utf8_lower(letters), words)  # a word of another kind is one part
+        numbered = pa.concat_arrays([letters, marks]).dictionary_encode()
+        different = numbered.dictionary.to_pylist()
+        if len(self.parts) + len(different) > REMEMBERED_PARTS:
+            self._forget()
+        unknown = [part for part in different if part not in self.parts]
+        if unknown:
+            self._learn(unknown, set(words.filter(split.is_null()).to_pylist()))
+        number = np.fromiter(map(self.parts.__getitem__, different), np.int64, len(different))[numbered.indices.to_numpy()]
+        number = number.reshape(2, -1).T.ravel()
+        size = self.first[number + 1] - self.first[number]
+        return self.ids[_spans(self.first[number], size)], size.reshape(-1, 2).sum(1)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each text's followed by ``end_id``, and how many each has."""
+        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        known, size = self._word_ids(numbered.dictionary)
+        number = numbered.indices.to_numpy()
+        ids = known[_spans((np.cumsum(size) - size)[number], size[number])]
+        before = np.append(0, np.cumsum(size[number]))
+        ends = before[np.cumsum(words.value_lengths().to_numpy())]
+        return np.insert(ids, ends, np.uint32(end_id)), np.diff(ends, prepend=0) + 1
 
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
-    """One for each worker, so that words learned in one task are known in the next."""
+    """One for each worker, so that what is learned in one task is known in the next."""
     return WordTokenizer(definition)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows (id, text) with a bounded amount of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < batch.num_rows:
+        stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right"))
+        yield batch.slice(at, max(stop, at + 1) - at)
+        at = max(stop, at + 1)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096, end_id: int = 1, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -92,26 +127,28 @@ def token_pieces(
 
     Returns one row per piece: ``id_col``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers) and, if asked for, ``ids``
-    as such bytes. A null text is an empty one, whose only id is ``end_id``. ``tokenizer_file`` defaults to
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; it is read here and sent to the workers.
+    as such bytes. A null text is an empty one, whose only id is ``end_id``. Other columns are ignored.
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names; it is read here and
+    sent to the workers.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], np.uint32).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in (b.slice(at, HELD_TEXTS) for b in batches for at in range(0, b.num_rows, HELD_TEXTS)) if with_ids else batches:
-            rows = []
-            for row, text in enumerate(batch.column(1)):
-                ids = tokenizer.ids(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    rows.append((row, piece, at // 4, len(own) // 4, zlib.crc32(own), own if with_ids else None))
-            row, piece, start, length, crc, ids = zip(*rows, strict=True) if rows else [()] * 6
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * with_ids, names + ["ids"] * with_ids)
+        for part in (part for batch in batches for part in _slices(batch)):
+            ids, sizes = tokenizer.encode(part.column(1), end_id)
+            pieces = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(sizes[row] - piece * capacity, capacity)
+            edges = np.append(0, np.cumsum(length))
+            held = memoryview(ids.astype("<u4")).cast("B")
+            crc = [zlib.crc32(held[4 * a : 4 * b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+            columns = [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (piece * capacity, length, crc))]
+            if with_ids:
+                columns.append(pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(4 * edges), pa.py_buffer(held)]).cast(pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(id_col, text_col).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
@@ -159,15 +196,16 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", st
 
     Lengths are between 1 and ``capacity``. Offsets in a sequence start at 0 and leave no gap. An empty table
     gives an empty result. The pieces are needed twice: they are ``stored`` for that, or else computed again, which
-    saves disk where they carry their ids and must give the same rows each time.
+    saves disk where they carry their ids and must give the same rows each time. Other columns stay as they are, but
+    ``sequence_id`` and ``offset`` are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     pieces = checkpointed(pieces) if stored else pieces
-    salt = F.pmod(F.xxhash64(*pieces.columns), F.lit(1024))
-    salted = pieces.withColumn("salt", salt)
-    counts = salted.groupBy(length_col, "salt").agg(F.count("*").alias("n"))
-    before = Window.partitionBy(length_col).orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select(length_col, "salt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    lengths = {row[0]: row[1] for row in counts.groupBy(length_col).agg(F.sum("n")).collect()}
+    salted = pieces.select(F.struct("*").alias("row"), F.col(length_col).alias("length"), F.pmod(F.xxhash64(*pieces.columns), F.lit(1024)).alias("salt"))
+    counts = salted.groupBy("length", "salt").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("length", "salt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    lengths = {row[0]: row[1] for row in counts.groupBy("length").agg(F.sum("n")).collect()}
     runs = np.array(sorted(plan_sequences(lengths, capacity)), np.int64).reshape(-1, 5)
     starts = (runs[:, 0] << 48) + runs[:, 1]
 
@@ -177,7 +215,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length", st
         at = np.searchsorted(starts, (length << 48) + rank, "right") - 1
         return pa.StructArray.from_arrays([pa.array(runs[at, 3] + rank - runs[at, 1]), pa.array(runs[at, 4])], ["sequence_id", "offset"])
 
-    within = F.row_number().over(Window.partitionBy(length_col, "salt").orderBy(*pieces.columns)) - 1
-    ranked = salted.withColumn("within", within).join(firsts, [length_col, "salt"])
-    placed = ranked.withColumn("place", place(F.col(length_col), F.col("first") + F.col("within")))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
+    ranked = salted.withColumn("within", within).join(firsts, ["length", "salt"])
+    placed = ranked.withColumn("place", place(F.col("length"), F.col("first") + F.col("within")))
+    return placed.select("row.*", "place.sequence_id", "place.offset")
