@@ -30,6 +30,9 @@ LOST_GOOD = 0.001
 #: The cut is never above this score, however far apart good documents and junk are.
 MOST_CUT = 0.3
 
+#: Rows whose features are held at once while a classifier is fitted.
+FITTED_ROWS = 4096
+
 _CLASSES = 8
 _METADATA = 96
 
@@ -61,42 +64,51 @@ def content_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.sqrt(pairs / np.maximum(sizes, 1)[:, None]), *rest]).astype(np.float32)
 
 
-def metadata_features(source: np.ndarray, lang: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """A row per document: its source, language and length class, each as one of some places."""
-    out = np.zeros((len(size), _METADATA), np.float32)
-    rows = np.arange(len(size))
-    out[rows, source % 64] = 1
-    out[rows, 64 + lang % 16] = 1
-    out[rows, 80 + np.minimum(np.log2(size + 1.0), 15).astype(np.int64)] = 1
+def metadata_places(source: np.ndarray, lang: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A row per document: where its source, language and length class stand among the metadata features."""
+    return np.column_stack([source % 64, 64 + lang % 16, 80 + np.minimum(np.log2(size + 1.0), 15)]).astype(np.uint8)
+
+
+def _features(rows: np.ndarray) -> np.ndarray:
+    """Features as doubles; metadata places become a 1 in each place."""
+    if rows.dtype != np.uint8:
+        return rows.astype(float)
+    out = np.zeros((len(rows), _METADATA))
+    out[np.arange(len(rows))[:, None], rows] = 1
     return out
 
 
 @dataclass
 class Logistic:
-    """A logistic regression over standardised features."""
+    """A logistic regression over standardised features, which are made for some rows at a time."""
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> Logistic:
-        """Newton's method with an L2 penalty, which keeps separable data finite."""
-        mean, scale = rows.mean(0), rows.std(0) + 1e-3
-        x = np.column_stack([(rows - mean) / scale, np.ones(len(rows))]).astype(float)
-        weights = np.zeros(x.shape[1])
+    def fit(cls, view: np.ndarray, rows: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> Logistic:
+        """Learn ``good`` for these rows of a view, by Newton's method; an L2 penalty keeps separable data finite."""
+        blocks = [slice(at, at + FITTED_ROWS) for at in range(0, len(rows), FITTED_ROWS)]
+        mean = sum(_features(view[rows[b]]).sum(0) for b in blocks) / len(rows)
+        scale = np.sqrt(sum(((_features(view[rows[b]]) - mean) ** 2).sum(0) for b in blocks) / len(rows)) + 1e-3
+        weights = np.zeros(len(mean) + 1)
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            slope = x.T @ (good - p) - penalty * weights
-            curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights))
+            slope, curve = -penalty * weights, penalty * np.eye(len(weights))
+            for b in blocks:
+                x = np.column_stack([(_features(view[rows[b]]) - mean) / scale, np.ones(len(rows[b]))])
+                p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+                slope += x.T @ (good[b] - p)
+                curve += (x * (p * (1 - p))[:, None]).T @ x
             step = np.linalg.solve(curve, slope)
             weights += step
             if np.abs(step).max() < 1e-4:
                 break
         return cls(mean, scale, weights)
 
-    def logit(self, rows: np.ndarray) -> np.ndarray:
-        return (rows - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
+    def logit(self, view: np.ndarray) -> np.ndarray:
+        blocks = (view[at : at + FITTED_ROWS] for at in range(0, len(view), FITTED_ROWS))
+        return np.concatenate([np.zeros(0), *[(_features(b) - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1] for b in blocks]])
 
 
 @dataclass
@@ -130,17 +142,18 @@ def _sure(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def co_train(content: np.ndarray, metadata: np.ndarray, label: np.ndarray) -> QualityModel:
     """Fit both views; ``label`` is 1 for good, 0 for junk and -1 where unknown.
 
-    A third of the labelled rows is held back. With fewer than five labelled rows of either kind on either
-    side there is nothing to learn, and the model accepts everything.
+    A third of the labelled rows of each kind is held back; the only row of a kind is both held back and learned.
+    If one kind has no labels at all there is nothing to tell apart, and the model accepts everything.
     """
-    known = np.flatnonzero(label >= 0)
-    held, taught = known[::3], np.setdiff1d(known, known[::3])
-    if min([np.sum(label[part] == kind) for part in (held, taught) for kind in (0, 1)]) < 5:
+    kinds = [np.flatnonzero(label == kind) for kind in (0, 1)]
+    if not all(map(len, kinds)):
         return QualityModel()
+    held = np.sort(np.concatenate([rows[::3] for rows in kinds]))
+    taught = np.sort(np.concatenate([np.delete(rows, np.s_[::3]) if len(rows) > 1 else rows for rows in kinds]))
     views, unknown = (content, metadata), np.flatnonzero(label < 0)
     rows, labels = [taught, taught], [label[taught], label[taught]]
     for step in range(ROUNDS + 1):
-        models = [Logistic.fit(view[r], y) for view, r, y in zip(views, rows, labels, strict=True)]
+        models = [Logistic.fit(view, r, y) for view, r, y in zip(views, rows, labels, strict=True)]
         if step == ROUNDS:
             break
         for own, other in ((0, 1), (1, 0)):
@@ -150,7 +163,7 @@ def co_train(content: np.ndarray, metadata: np.ndarray, label: np.ndarray) -> Qu
             rows[other] = np.concatenate([taught, new])
             labels[other] = np.concatenate([label[taught], np.repeat([1, 0], [np.sum(scores >= high), np.sum(scores <= low)])])
     both = np.column_stack([np.clip(m.logit(v[held]), -20, 20) for m, v in zip(models, views, strict=True)])
-    model = QualityModel(*models, Logistic.fit(both, label[held]))
+    model = QualityModel(*models, Logistic.fit(both, np.arange(len(held)), label[held]))
     good = model.scores(content[held], metadata[held])[label[held] == 1]
     model.cut = min(MOST_CUT, float(np.quantile(good, LOST_GOOD)))
     return model
@@ -161,11 +174,11 @@ def _mark(column: Column | str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(2**31))
 
 
-def _features(texts: pa.Array, source: pa.Array, lang: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _views(texts: pa.Array, source: pa.Array, lang: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     source, lang = source.to_numpy(zero_copy_only=False), lang.to_numpy(zero_copy_only=False)
     for first, data, offsets in text_slices(texts):
         rows = slice(first, first + len(offsets) - 1)
-        yield content_features(data, offsets), metadata_features(source[rows], lang[rows], np.diff(offsets))
+        yield content_features(data, offsets), metadata_places(source[rows], lang[rows], np.diff(offsets))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> QualityModel:
@@ -183,7 +196,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.arrow_udf("content binary, metadata binary")
     def describe(texts: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
-        found = [[row.tobytes() for row in np.concatenate(x)] for x in zip(*_features(texts, source, lang), strict=True)] or [[], []]
+        found = [[row.tobytes() for row in np.concatenate(x)] for x in zip(*_views(texts, source, lang), strict=True)] or [[], []]
         return pa.StructArray.from_arrays([pa.array(x, pa.binary()) for x in found], ["content", "metadata"])
 
     # The bounds keep the drawn ids few enough to send to every worker, so no text is shuffled.
@@ -193,7 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not len(rows):
         return QualityModel()
     rows = rows.sort_values("id", kind="stable")
-    content, metadata = (np.frombuffer(b"".join(rows[c]), np.float32).reshape(len(rows), -1) for c in ("content", "metadata"))
+    content, metadata = (np.frombuffer(b"".join(rows.pop(c)), kind).reshape(len(rows), -1) for c, kind in (("content", np.float32), ("metadata", np.uint8)))
     return co_train(content, metadata, rows["quality"].to_numpy(np.int64))
 
 
@@ -207,7 +220,7 @@ def quality(model: QualityModel, text: Column | str, source: Column | str, lang:
     @F.arrow_udf("score double, accepted boolean")
     def judge(texts: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
         found = [np.zeros(0)]
-        for content, metadata in _features(texts, source, lang):
+        for content, metadata in _views(texts, source, lang):
             scores = model.scores(content, metadata)
             found.append(np.where(content[:, -1] > 0, scores, 0.0) if model.combined else scores)
         scores = np.concatenate(found)

@@ -45,9 +45,12 @@ def shard_by_size(records: DataFrame, shards: int, id_col: str = "id", key: str
     """Add ``shard`` (from 0, sizes near equal) and ``slot`` (place in the shard, gapless from 0).
 
     ``key`` is a long whose order the shards follow and ``size`` a positive long; neither is null. Rows
-    that are equal in everything get different slots. An empty table gives an empty result.
+    that are equal in everything get different slots. An empty table gives an empty result. Other columns stay as they
+    are, but ``shard`` and ``slot`` are replaced.
     """
-    records = checkpointed(records)
+    whole = records.drop("shard", "slot")
+    records = checkpointed(whole.select(F.struct("*").alias("row"), *[F.col(c).alias(k) for c, k in ((id_col, "id"), (key, "key"), (size, "size"))]))
+    id_col, key, size = "id", "key", "size"
     rows, total = records.agg(F.count("*"), F.sum(size)).first()
     total = total or 0
     ranges = shards * max(RANGES_PER_SHARD, rows // (shards * RANGE_ROWS))
@@ -76,4 +79,4 @@ def shard_by_size(records: DataFrame, shards: int, id_col: str = "id", key: str
     # As many rows as there are ranges: a few thousand for each shard at most.
     where = F.broadcast(records.sparkSession.createDataFrame(pieces[["piece", "shard", "first"]], "piece long, shard int, first long"))
     within = F.row_number().over(Window.partitionBy("piece").orderBy(key, tie, size)) - 1
-    return placed.withColumn("place", within).join(where, "piece").withColumn("slot", F.col("first") + F.col("place")).drop("piece", "place", "first")
+    return placed.withColumn("place", within).join(where, "piece").select("row.*", "shard", (F.col("first") + F.col("place")).alias("slot"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import re
 import zlib
@@ -100,6 +101,8 @@ def test_shards_are_even_with_a_hot_key(spark):
     assert len(found) == 6000 and sizes.max() < 1.05 * sizes.mean() and sizes.min() > 0.95 * sizes.mean()
     assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard")["slot"])
     assert sharding.shard_by_size(spark.createDataFrame([], "id long, key long, size long"), 8).count() == 0
+    more = spark.createDataFrame([(i, i, 5, "own", "own") for i in range(50)], "id long, key long, size long, first string, piece string")
+    assert {(r.first, r.piece) for r in sharding.shard_by_size(more, 4).collect()} == {("own", "own")}
 
 
 def test_licence_templates(spark):
@@ -136,6 +139,28 @@ def test_packing_round_trip(spark, texts):
     assert len(packed) == pieces.count() and packed.sequence_id.nunique() <= 1.1 * packed.length.sum() / 512 + 1
 
 
+def test_token_ids_equal_the_tokenizers(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found: dict = {}
+    for row in packing.token_pieces(docs, with_ids=True).orderBy("doc_id", "piece").collect():
+        found.setdefault(row.doc_id, []).append(row.ids)
+    for row in docs.collect():
+        assert np.frombuffer(b"".join(found[row.doc_id]), "<u4").tolist() == tokenizer.encode(row.text or "", add_special_tokens=False).ids + [1]
+
+
+def test_packing_needs_no_more_sequences_than_piece_by_piece(spark):
+    lengths = np.random.default_rng(6).integers(1, 101, 3000).tolist()
+    pieces = spark.createDataFrame([(i, n, "own") for i, n in enumerate(lengths)], "id long, length long, salt string")
+    packed = packing.pack(pieces, capacity=100)
+    gaps: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        bisect.insort(gaps, (gaps.pop(at) if at < len(gaps) else 100) - length)
+    assert packed.select("sequence_id").distinct().count() == len(gaps)
+    assert packed.columns == ["id", "length", "salt", "sequence_id", "offset"] and {r.salt for r in packed.collect()} == {"own"}
+
+
 def test_language_models_separate_made_up_languages(spark):
     rng = np.random.default_rng(9)
     kinds = {"aa": "ka lo mi tu", "bb": "ster ung sch ein"}
@@ -164,8 +189,12 @@ def test_quality_finds_held_out_junk(spark):
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(300)] + [(301, None)], "doc_id long, quality int")
     found = docs.select("doc_id", quality.quality(quality.train(docs, labels), "text", "source", "lang").alias("x")).select("doc_id", "x.*").collect()
     assert all(r.accepted == (r.doc_id % 4 != 0) for r in found)
-    nothing = quality.train(docs, labels.limit(0))
-    assert docs.where(quality.quality(nothing, "text", "source", "lang")["accepted"]).count() == 601
+    for one_kind in (labels.limit(0), labels.where("quality = 1")):
+        nothing = quality.train(docs, one_kind)
+        assert docs.where(quality.quality(nothing, "text", "source", "lang")["accepted"]).count() == 601
+    few = quality.train(docs, labels.where("doc_id < 16"))
+    found = docs.where("doc_id < 600").select("doc_id", quality.quality(few, "text", "source", "lang").alias("x"))
+    assert found.where("(doc_id % 4 != 0) = x.accepted").count() > 550
 
 
 def test_few_labels_count_in_a_large_table(spark):
@@ -228,6 +257,15 @@ def test_rows_without_an_id_of_their_own_stay(spark):
     assert {r.text for r in corpus_pipeline.mix_sources(spark, docs.limit(4), "").collect()} == {a, b, c, d}
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, " ".join(_words(rng, 60)), "en", "s", 1, "own", "own", "own") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCUMENTS + ", key string, copy string, row string")
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {(r.key, r.copy, r.row) for r in kept.collect()} == {("own", "own", "own")}
+
+
 def test_held_out_languages(spark, sf001):
     found = queries.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in found) >= 0.95 * len(found)
