@@ -25,13 +25,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``key``: the id if no other row has it, else a hash of the whole row, which only exact copies share."""
-    own = F.xxhash64(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    """Each document as ``row`` with a ``key``: its id if no other row has it, else a hash of the whole row, which only
+    exact copies share."""
+    rows = docs.select(F.struct("*").alias("row"))
+    own, doc_id = F.xxhash64("row"), F.col("row.doc_id").cast("long")
+    repeated = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.count("*").alias("rows")).where("rows > 1")
     if repeated.isEmpty():
-        return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), own))
-    marked = docs.withColumn("own", own).join(repeated, "doc_id", "left")
-    return marked.select(*docs.columns, F.when(F.col("doc_id").isNull() | F.col("rows").isNotNull(), F.col("own")).otherwise(F.col("doc_id").cast("long")).alias("key"))
+        return rows.select("row", F.coalesce(doc_id, own).alias("key"))
+    marked = rows.join(repeated, doc_id == F.col("id"), "left")
+    return marked.select("row", F.when(doc_id.isNull() | F.col("rows").isNotNull(), own).otherwise(doc_id).alias("key"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,13 +42,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without an id, and different ones that share an id, are documents like any other.
     """
     keyed = with_keys(docs)
-    groups = jaccard.near_duplicates(keyed, id_col="key", width=5, percent=80)
+    groups = jaccard.near_duplicates(keyed.select("key", "row.text"), id_col="key", width=5, percent=80)
     kept = checkpointed(groups.where("key = component_id").groupBy("key").agg(F.count("*").alias("n")))
-    single = keyed.join(kept.where("n = 1"), "key", "left_semi").select(docs.columns)
+    single = keyed.join(kept.where("n = 1"), "key", "left_semi").select("row.*")
     repeated = kept.where("n > 1")
     if repeated.isEmpty():
         return single
-    return single.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns))
+    return single.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Documents without an id, and different ones that share an id, are counted and taken one by one.
     """
     keyed = with_keys(docs)
-    taken = mixing.mix(keyed, (3, 1, 2), total_share=1.5, most_epochs=2.0, id_col="key")
+    taken = mixing.mix(keyed.select("key", "row.text", "row.source"), (3, 1, 2), total_share=1.5, most_epochs=2.0, id_col="key")
     copies = taken.groupBy("key").agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
-    return keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
