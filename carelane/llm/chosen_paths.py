@@ -6,7 +6,8 @@ hash. Two texts select the same token with a chance equal to their Jaccard simil
 * *Branch.* In each of several independent trees the texts branch by a selected token. A node with too many
   texts branches again, each text by two further tokens that the node picks, so unlike texts part company and
   similar ones stay together somewhere.
-* *Compare.* Small nodes are compared exhaustively on the whole sets; nodes with the same texts only once.
+* *Compare.* Small nodes are compared exhaustively: first on the selected tokens, then what these can't rule out on the
+  whole sets. The same few texts are compared once, however many nodes they share.
 * *Repeat.* There are as many trees as it takes to bring linked texts together with the wanted probability.
 
 Near copies of one text can't be told apart by branching. Such a node is compared as it stands, in blocks if it
@@ -29,11 +30,13 @@ from carelane.settings import checkpointed
 
 #: Chance that two texts just at the threshold meet in some tree.
 RECALL = 0.999999
-#: Tokens that each text selects for branching below the first level.
-SPARE_TOKENS = 24
-#: Texts and shingles up to which a node is small.
+#: Tokens that each text selects besides those for the first level: for branching further, and for comparing.
+SPARE_TOKENS = 56
+#: Texts up to which a node is small.
 NODE_TEXTS = 2000
-NODE_SHINGLES = 1_000_000
+#: Texts, by their tokens, and shingles that one task compares at once.
+BLOCK_TEXTS = 20_000
+BLOCK_SHINGLES = 1_000_000
 #: A node stays whole if one child would keep this share of it: its texts are near copies.
 ALIKE = 0.75
 MOST_LEVELS = 12
@@ -47,6 +50,16 @@ def trees_needed(percent: int, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - same * (1 - lost)))
 
 
+def tokens_shared(percent: int, recall: float = RECALL) -> int:
+    """How many of the spare tokens two linked texts share at least, but for one in ten of the links that may be lost."""
+    same, tail = percent / 100, 0.0
+    for many in range(SPARE_TOKENS + 1):
+        tail += math.comb(SPARE_TOKENS, many) * same**many * (1 - same) ** (SPARE_TOKENS - many)
+        if tail > (1 - recall) / 10:
+            return many
+    return SPARE_TOKENS
+
+
 def _selected(values: np.ndarray, sizes: np.ndarray, many: int) -> np.ndarray:
     """A row per text that has shingles: its token with the smallest hash under each of ``many`` functions."""
     factors = mix(np.arange(1, many + 1, dtype=np.uint64)) | np.uint64(1)
@@ -114,40 +127,77 @@ def linked_texts(sizes: np.ndarray, values: np.ndarray, percent: int) -> list[tu
         found += [(int(y), x) for y in near]
 
 
+def _different(members: DataFrame) -> DataFrame:
+    """``(node, texts, size)`` of the nodes with more than one text; of nodes with the same texts, one."""
+    marks = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
+    nodes = members.groupBy("node").agg(F.count("*").alias("texts"), F.sum("n").alias("size"), *marks).where("texts > 1")
+    return checkpointed(nodes.groupBy("texts", "size", "mark0", "mark1").agg(F.min("node").alias("node")).select("node", "texts", "size"))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``(id, node)`` with nodes divided so that every two of a node's ``blocks`` meet in one of the new nodes."""
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    cell = F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other"))
+    return members.select("id", "node", mine.alias("mine"), other).select("id", cell.alias("node"))
+
+
 def _nodes(sets: DataFrame, trees: int) -> DataFrame:
     """``(id, node, blocks)``: the texts of every node that is to be compared, in that many blocks."""
-    tree = F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")
-    members = sets.select("id", "n", "tokens", tree).select("id", "n", "tokens", F.xxhash64("tree", "token").alias("node"))
-    marks = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
+    tree = F.posexplode("tokens").alias("tree", "token")
+    members = sets.select("id", "n", tree).select("id", "n", F.xxhash64("tree", "token").alias("node"))
     ready, level = None, 0
     while True:
-        nodes = members.groupBy("node").agg(F.count("*").alias("texts"), F.sum("n").alias("size"), *marks).where("texts > 1")
-        nodes = checkpointed(nodes.groupBy("texts", "size", "mark0", "mark1").agg(F.min("node").alias("node")))
-        big = (F.col("texts") > NODE_TEXTS) | (F.col("size") > NODE_SHINGLES)
-        crowded = members.join(nodes.where(big & (F.col("texts") > 2)).select("node", "texts"), "node")
+        nodes = _different(members)
+        crowded = members.join(nodes.where(F.col("texts") > NODE_TEXTS).select("node", "texts"), "node")
         level += 1
         picks = [F.pmod(F.xxhash64("node", F.lit(level)) + k * (SPARE_TOKENS // 2), F.lit(SPARE_TOKENS)).cast("int") for k in (0, 1)]
-        pick = F.explode(F.array(*picks)).alias("pick")
-        branches = crowded.select("node", "texts", "id", "n", "tokens", pick).withColumn("token", F.element_at("tokens", F.col("pick") + trees + 1))
+        branches = crowded.join(sets.select("id", "spare"), "id").select("node", "texts", "id", "n", "spare", F.explode(F.array(*picks)).alias("pick"))
+        branches = branches.select("node", "texts", "id", "n", "pick", F.element_at("spare", F.col("pick") + 1).alias("token"))
         counts = branches.groupBy("node", "texts", "pick", "token").agg(F.count("*").alias("kept"))
         parted = counts.groupBy("node", "texts").agg(F.max("kept").alias("kept")).where(F.col("kept") < ALIKE * F.col("texts")).select("node")
         parted = checkpointed(parted.limit(0) if level > MOST_LEVELS else parted)
-        blocks = F.ceil(F.col("size") / NODE_SHINGLES).cast("long")
-        whole = nodes.join(parted, "node", "left_anti").select("node", F.when(F.col("texts") > 2, blocks).otherwise(1).alias("blocks"))
-        here = members.join(whole, "node").select("id", "node", "blocks")
+        blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("long").alias("blocks")
+        here = members.join(nodes.join(parted, "node", "left_anti").select("node", blocks), "node").select("id", "node", "blocks")
         ready = here if ready is None else ready.unionByName(here)
         if parted.isEmpty():
             return ready
-        child = F.xxhash64("node", "pick", "token").alias("node")
-        members = checkpointed(branches.join(parted, "node", "left_semi").select("id", "n", "tokens", child))
+        members = checkpointed(branches.join(parted, "node", "left_semi").select("id", "n", F.xxhash64("node", "pick", "token").alias("node")))
+
+
+def _likely(nodes: DataFrame, sets: DataFrame, shared: int) -> DataFrame:
+    """``(id, node, blocks)``: the nodes' texts again, parted where no two texts share that many of their spare tokens."""
+
+    def part(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("node", "ascending"), ("id", "ascending")])
+        node, ids = table["node"].to_numpy(), table["id"].to_numpy()
+        spare = table["spare"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        first = np.full(len(ids), -1)
+        edges = np.append(np.flatnonzero(np.append(True, node[1:] != node[:-1])), len(node))
+        for low, high in zip(edges[:-1], edges[1:], strict=True):
+            rest = np.arange(low, high)
+            while len(rest) > 1:
+                start, reached, rest = rest[0], [rest[0]], rest[1:]
+                while reached and len(rest):
+                    near = (spare[rest] == spare[reached.pop()]).sum(1) >= shared
+                    first[rest[near]], first[start] = start, start if near.any() else first[start]
+                    reached += rest[near].tolist()
+                    rest = rest[~near]
+        some = first >= 0
+        return pa.table({"id": ids[some], "node": node[some], "first": ids[first[some]]})
+
+    dealt = _blocks(nodes)
+    bins = max(64, nodes.count() // BLOCK_TEXTS)
+    signed = dealt.join(sets.select("id", "spare"), "id").withColumn("group", F.pmod(F.xxhash64("node"), F.lit(bins)))
+    parts = signed.groupBy("group").applyInArrow(part, "id long, node long, first long").select("id", F.xxhash64("node", "first").alias("node"))
+    parts = checkpointed(parts.join(sets.select("id", "n"), "id"))
+    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("long")
+    whole = _different(parts).select("node", F.when(F.col("texts") > 2, blocks).otherwise(1).alias("blocks"))
+    return parts.join(whole, "node").select("id", "node", "blocks")
 
 
 def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` inside the nodes; the sets are made from the whole texts again."""
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt = nodes.select("id", "node", mine.alias("mine"), other).select("id", F.xxhash64("node", F.least("mine", "other"), F.greatest("mine", "other")).alias("node"))
-    wanted = dealt.groupBy("id").agg(F.collect_set("node").alias("nodes"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +217,11 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
             found += [(ids[low + a], ids[low + b]) for a, b in linked_texts(np.array([len(x) for x in held]), np.concatenate(held), percent)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    texts = docs.join(wanted, "id").mapInArrow(sets, "id long, nodes array<long>, shingles binary")
-    total = dealt.count()
-    group = F.pmod(F.xxhash64("node"), F.lit(max(64, total // NODE_TEXTS))).alias("group")
-    return texts.select("id", F.explode("nodes").alias("node"), "shingles").withColumn("group", group).groupBy("group").applyInArrow(compare, "a long, b long")
+    dealt = _blocks(nodes)
+    texts = docs.join(dealt.groupBy("id").agg(F.collect_set("node").alias("nodes")), "id")
+    bins = F.lit(max(64, dealt.count() // NODE_TEXTS))
+    held = texts.mapInArrow(sets, "id long, nodes array<long>, shingles binary").select("id", F.explode("nodes").alias("node"), "shingles")
+    return held.withColumn("group", F.pmod(F.xxhash64("node"), bins)).groupBy("group").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(
@@ -200,13 +251,17 @@ def similar_groups(
                 tokens = np.zeros((len(sizes), trees + SPARE_TOKENS), np.int64)
                 if len(values):
                     tokens[sizes > 0] = _selected(values, sizes, tokens.shape[1])
-                lists = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * tokens.shape[1], tokens.ravel())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), pa.array(sizes), *marks, lists], ["id", "n", "h1", "h2", "tokens"])
-
-    texts = checkpointed(docs.mapInArrow(measure, "id long, n long, h1 long, h2 long, tokens array<long>"))
-    sets = checkpointed(texts.where("n > 0 and id is not null").groupBy("n", "h1", "h2").agg(F.min("id").alias("id"), F.max("tokens").alias("tokens")))
-    nodes = checkpointed(_nodes(sets.select("id", "n", "tokens"), trees))
-    groups = connected_components(_links(docs, nodes, width, percent)).toDF("id", "component")
+                # Within a node half of a spare token tells texts apart.
+                parts = (tokens[:, :trees], (tokens[:, trees:] >> 32).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in parts]
+                columns = [batch.column(0).slice(first, len(sizes)), pa.array(sizes), *marks, *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "h1", "h2", "tokens", "spare"])
+
+    texts = checkpointed(docs.mapInArrow(measure, "id long, n long, h1 long, h2 long, tokens array<long>, spare array<int>"))
+    selected = [F.max(c).alias(c) for c in ("tokens", "spare")]
+    sets = checkpointed(texts.where("n > 0 and id is not null").groupBy("n", "h1", "h2").agg(F.min("id").alias("id"), *selected))
+    likely = checkpointed(_likely(checkpointed(_nodes(sets, trees)), sets, tokens_shared(percent, recall)))
+    groups = connected_components(_links(docs, likely, width, percent)).toDF("id", "component")
     named = sets.select("n", "h1", "h2", "id").join(groups, "id", "left").select("n", "h1", "h2", F.coalesce("component", "id").alias("component"))
     return texts.select("id", "n", "h1", "h2").join(named, ["n", "h1", "h2"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

@@ -57,7 +57,8 @@ def test_groups_equal_all_pairs(spark, texts, width, percent):
 
 def test_crowded_nodes_branch_and_are_compared_in_blocks(spark, texts, monkeypatch):
     monkeypatch.setattr(chosen_paths, "NODE_TEXTS", 3)
-    monkeypatch.setattr(chosen_paths, "NODE_SHINGLES", 400)
+    monkeypatch.setattr(chosen_paths, "BLOCK_TEXTS", 5)
+    monkeypatch.setattr(chosen_paths, "BLOCK_SHINGLES", 400)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = chosen_paths.similar_groups(docs, width=3, percent=85)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(texts, 3, 85)
