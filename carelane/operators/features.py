@@ -49,7 +49,7 @@ def risk_features(appointments: DataFrame, weather_slots: DataFrame, tz: str = B
         ["patient_id"],
         ["appt_start", "appointment_id"],
         [("_prior_rows", "count", None), ("_prior_pos", "sum", "_pos")],
-        steps=[F.col("day")],
+        steps=[F.trunc("day", "quarter")],
     )
     feats = prior.select(
         "*",

@@ -116,7 +116,8 @@ def _explain_and_rank(rows: DataFrame, scores: DataFrame, tz: str) -> DataFrame:
     below = -F.col("priority_score")
     # Many patients share a score, so the rows of one score are divided by the hour of their visit.
     steps = [F.floor(below), below, F.floor(F.unix_seconds("appt_start") / 3600)]
-    ranked = rank_within(scored.withColumn("_below", below), ["day"], ["_below", "appt_start", "appointment_id"], steps)
+    # Ranks need the rows twice: to count those of each step, and to number them.
+    ranked = rank_within(S.checkpointed(scored.withColumn("_below", below)), ["day"], ["_below", "appt_start", "appointment_id"], steps)
     return ranked.withColumn("rank", F.col("rank").cast("int")).select(*PRIORITY_COLUMNS)
 
 
@@ -203,13 +204,13 @@ def priorities_feed(plist: DataFrame) -> DataFrame:
     """The reception feed: one record per list row with the 16 feed fields and its day's row count.
 
     The count comes from a per-day aggregate joined back, so no day's list is ever
-    gathered into a single record; consumers read the rows of a day in ``rank`` order.
+    gathered into a single record. Rows come by day, then ``rank``.
     """
     from carelane.operators.selection import select_contract
 
     items = select_contract(plist, FEED_COLUMNS)
     counts = items.groupBy("day").agg(F.count(F.lit(1)).alias("count"))
-    return items.join(counts, "day", "inner").select("day", "count", *[c for c in FEED_COLUMNS if c != "day"])
+    return items.join(counts, "day", "inner").select("day", "count", *[c for c in FEED_COLUMNS if c != "day"]).orderBy("day", "rank")
 
 
 def patient_contact_flags(patients: DataFrame) -> DataFrame:

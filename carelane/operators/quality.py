@@ -42,6 +42,14 @@ def _booked_after_start() -> F.Column:
     return whole_seconds("booked_at") > whole_seconds("appt_start")
 
 
+#: Rules that a single appointment row can break.
+APPOINTMENT_RULES = {
+    "invalid_status_values": _invalid_status,
+    "end_before_start": _end_before_start,
+    "booked_after_start": _booked_after_start,
+}
+
+
 def _violations(df: DataFrame, cond: F.Column) -> DataFrame:
     return df.where(F.coalesce(cond, F.lit(False)))
 
@@ -228,6 +236,15 @@ def _table_rule_counts(
     return p, a
 
 
+def patient_counts(patients: DataFrame) -> DataFrame:
+    """``(rule, violations)`` of the patients' own rules."""
+    counts = patients.agg(
+        F.count_if(F.coalesce(_null_name(), F.lit(False))).alias("null_patient_names"),
+        F.count_if(F.coalesce(_bad_consent(), F.lit(False))).alias("bad_consent_values"),
+    )
+    return _long(counts, ["null_patient_names", "bad_consent_values"])
+
+
 def _long(df: DataFrame, names: list[str]) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return df.selectExpr(f"stack({len(names)}, {stack}) as (rule, violations)").select(

@@ -40,14 +40,14 @@ def freed_slots(appointments: DataFrame) -> DataFrame:
     busy = busy.select("physio_id", "_at", "_end", added.alias("_added"), F.lit(0).alias("_sign"))
     sides = F.explode(F.array(F.struct(F.col("_at").alias("at"), F.lit(-1).alias("sign")), F.struct(F.col("_end").alias("at"), F.lit(1).alias("sign"))))
     edges = visits.where(canceled).withColumn("_side", sides).select(
-        "physio_id", "appointment_id", "appt_start", F.col("_side.at").alias("_at"), F.col("_side.sign").alias("_sign")
+        "physio_id", "appointment_id", "appt_start", "appt_end", F.col("_side.at").alias("_at"), F.col("_side.sign").alias("_sign")
     )
     readings = earlier_rows(
         busy.unionByName(edges, allowMissingColumns=True), ["physio_id"], ["_at", "_sign", "appointment_id"],
         [("_total", "sum", "_added"), ("_until", "max", "_end")], _calendar_steps("_at"),
     ).where("_sign <> 0")
     covered = F.coalesce("_total", F.lit(0)) - F.greatest(F.coalesce("_until", "_at") - F.col("_at"), F.lit(0))
-    return readings.groupBy("appointment_id", "physio_id", "appt_start").agg(
+    return readings.groupBy("appointment_id", "physio_id", "appt_start", "appt_end").agg(
         (F.sum(F.col("_sign") * (F.col("_at") - covered)) / _MICROS_PER_HOUR).alias("free_hours")
     )
 
@@ -62,7 +62,7 @@ m AS (SELECT appointment_id, s, e, max(e) OVER (PARTITION BY appointment_id ORDE
                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM o),
 t AS (SELECT appointment_id, sum(greatest(epoch_us(e) - greatest(epoch_us(s), coalesce(epoch_us(until), epoch_us(s))), 0)) AS taken
       FROM m GROUP BY appointment_id)
-SELECT v.appointment_id, physio_id, appt_start,
+SELECT v.appointment_id, physio_id, appt_start, appt_end,
        CAST(epoch_us(appt_end) - epoch_us(appt_start) - coalesce(taken, 0) AS DOUBLE) / 3600000000 AS free_hours
 FROM v LEFT JOIN t USING (appointment_id) WHERE status = 'canceled'
 """

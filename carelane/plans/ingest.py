@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Collection
-from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelane import schemas
 from carelane.operators import quality
 from carelane.operators.selection import with_dates, with_paid_date
+from carelane.plans import day_findings
 from carelane.settings import BUSINESS_TZ, checkpointed
 from carelane.sources import drops as drop_io
 from carelane.sources.store import ClinicStore, STORED_PAYMENTS_WITH_DAY, list_dirs, remove_own, rename, write_text
@@ -88,6 +88,7 @@ def full_reload(
     """
     if not store.exists("etl_runs") and seed_runs is not None:
         conform(seed_runs, schemas.ETL_RUNS).write.mode("append").parquet(store.path("etl_runs"))
+    day_findings.forget(store)
     conform(patients, schemas.PATIENTS).write.mode("overwrite").parquet(store.path("patients"))
     conform(physios, schemas.PHYSIOS).write.mode("overwrite").parquet(store.path("physios"))
     appts = with_dates(conform(appointments, schemas.APPOINTMENTS), tz)
@@ -189,12 +190,6 @@ def write_quarantine(store: ClinicStore, rejected: DataFrame, drop_day: str, del
     rejected.drop("drop_day", "delivery").write.mode("overwrite").parquet(path)
 
 
-def _in_days(days: Collection[dt.date | None]) -> Column:
-    """Whether a row's partition is one of ``days``; None stands for payments without an appointment."""
-    known = F.coalesce(F.col("appt_date").isin(*[F.lit(d) for d in days if d is not None]), F.lit(False))
-    return known | F.col("appt_date").isNull() if None in days else known
-
-
 def _replace_days(
     store: ClinicStore,
     new_appts: DataFrame,
@@ -211,7 +206,7 @@ def _replace_days(
     """
     spark = store.spark
     stored, old_pays = store.appointments(), store.payments()
-    removed = stored.where(_in_days(days)).select("appointment_id").distinct()
+    removed = stored.where(day_findings.in_days(days)).select("appointment_id").distinct()
     redelivered = new_pays.select("payment_id").distinct()
 
     stage = store.scratch("refresh")
@@ -220,7 +215,7 @@ def _replace_days(
     arrived = staged_appts.groupBy("appointment_id").agg(F.min("appt_date").alias("appt_date"))
     delivered = new_pays.drop("appt_date").join(arrived, "appointment_id", "left")
     foreign = delivered.where("appt_date is null").select("appointment_id")
-    visits = stored.where(~_in_days(days)).join(foreign, "appointment_id", "left_semi")
+    visits = stored.where(~day_findings.in_days(days)).join(foreign, "appointment_id", "left_semi")
     visits = visits.groupBy("appointment_id").agg(F.min("appt_date").alias("_other_day"))
     delivered = checkpointed(
         delivered.join(visits, "appointment_id", "left").withColumn("appt_date", F.coalesce("appt_date", "_other_day")).drop("_other_day")
@@ -230,17 +225,17 @@ def _replace_days(
     if not waiting.join(arrived, "appointment_id", "left_semi").isEmpty() or not waiting.join(redelivered, "payment_id", "left_semi").isEmpty():
         pay_days.add(None)
 
-    kept = old_pays.where(_in_days(pay_days)).join(removed, "appointment_id", "left_anti").join(redelivered, "payment_id", "left_anti")
+    kept = old_pays.where(day_findings.in_days(pay_days)).join(removed, "appointment_id", "left_anti").join(redelivered, "payment_id", "left_anti")
     kept = kept.join(arrived.withColumnRenamed("appt_date", "_arrived"), "appointment_id", "left")
     kept = kept.withColumn("appt_date", F.coalesce("appt_date", "_arrived")).select(old_pays.columns)
     kept.unionByName(delivered).write.partitionBy("appt_date").parquet(f"{stage}/payments")
     staged_pays = spark.read.schema(STORED_PAYMENTS_WITH_DAY).parquet(f"{stage}/payments")
 
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    appts = stored.where(~_in_days(days)).unionByName(staged_appts).drop("appt_date")
-    pays = old_pays.where(~_in_days(pay_days)).unionByName(staged_pays).drop("appt_date", "paid_date")
-    findings = checkpointed(quality.validation_findings(store.patients(), store.physios(), appts, pays, as_of, tz))
-    flags = quality.tomorrow_flags(appts, store.patients(), as_of.astimezone(ZoneInfo(tz)).date(), tz)
+    appts = stored.where(~day_findings.in_days(days)).unionByName(staged_appts)
+    pays = old_pays.where(~day_findings.in_days(pay_days)).unionByName(staged_pays)
+    by_day = day_findings.updated(store, {*days, *(pay_days - {None})}, appts, pays, as_of, tz)
+    findings, flags = day_findings.validation_findings(store, by_day, appts, pays, as_of, tz)
     report = quality.report_document(findings, flags, as_of)
     report_path = store.path(f"reports/refresh_{days[0].isoformat()}_{uuid.uuid4().hex[:8]}")
     report.coalesce(1).write.option("ignoreNullFields", False).json(report_path)
@@ -248,6 +243,7 @@ def _replace_days(
     # payments first: a crash between the two overwrites is then repaired by a rerun
     _overwrite_days(store, "payments", staged_pays, pay_days)
     _overwrite_days(store, "appointments", staged_appts, days)
+    day_findings.write(store, by_day)
     remove_own(spark, stage)
     return findings
 
@@ -280,32 +276,30 @@ def constraint_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["rule"]: int(r["violations"]) for r in quality.enforce_constraints(tables).collect()}
 
 
+def strict_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Violations of the strict schema: the write rules, and that only completed visits are paid for."""
+    unpaid = quality.payment_for_non_completed(tables["payments"], tables["appointments"]).count()
+    return constraint_counts(tables) | {"payment_for_non_completed": unpaid}
+
+
 def migrate_strict(store: ClinicStore, tables: dict[str, DataFrame], tz: str = BUSINESS_TZ) -> DataFrame:
     """Replace the store's tables by strict copies, or raise ``ConstraintViolation`` and write nothing.
 
-    Every rule is checked before the first write. The strict tables take the old ones' places only
-    after all writes succeeded; the old ones stay under ``previous``. Returns the strict patients.
+    Every rule is checked before the first write. The strict tables become the store's all at once, after
+    all writes succeeded; a job that stops before leaves the old ones in use. Returns the strict patients.
     """
-    counts = constraint_counts(tables)
+    counts = strict_counts(tables)
     if any(v > 0 for v in counts.values()):
         raise ConstraintViolation(counts)
-    spark = store.spark
-    version = store.scratch("strict")
     patients = conform(tables["patients"], schemas.PATIENTS).withColumn(
         "consent_form_received", F.coalesce("consent_form_received", F.lit(0)).cast("int")
     )
-    patients.write.mode("overwrite").parquet(f"{version}/patients")
-    conform(tables["physios"], schemas.PHYSIOS).write.mode("overwrite").parquet(f"{version}/physios")
-    appts = with_dates(conform(tables["appointments"], schemas.APPOINTMENTS), tz)
-    appts.write.mode("overwrite").partitionBy("appt_date").parquet(f"{version}/appointments")
-    stored_payments(tables["payments"], tables["appointments"], tz).write.mode("overwrite").partitionBy(
-        "appt_date"
-    ).parquet(f"{version}/payments")
-    previous = store.path(f"previous/{uuid.uuid4().hex[:12]}")
-    for name in schemas.BASE_TABLES:
-        if store.exists(name):
-            rename(spark, store.path(name), f"{previous}/{name}")
-        rename(spark, f"{version}/{name}", store.path(name))
+    store.switch_to(store.new_version({
+        "patients": patients,
+        "physios": conform(tables["physios"], schemas.PHYSIOS),
+        "appointments": with_dates(conform(tables["appointments"], schemas.APPOINTMENTS), tz),
+        "payments": stored_payments(tables["payments"], tables["appointments"], tz),
+    }))
     return store.patients()
 
 
@@ -374,6 +368,7 @@ def cascade_delete_stored(store: ClinicStore, patient_ids: DataFrame, physio_ids
         f"{stage}/payments"
     )
     days = [r["appt_date"] for r in gone_days.collect()]
+    day_findings.forget(store)
     spark.read.schema(schemas.PATIENTS).parquet(f"{stage}/patients").write.mode("overwrite").parquet(store.path("patients"))
     spark.read.schema(schemas.PHYSIOS).parquet(f"{stage}/physios").write.mode("overwrite").parquet(store.path("physios"))
     staged_appts = spark.read.schema(schemas.STORED_APPOINTMENTS).parquet(f"{stage}/appointments")

@@ -80,17 +80,25 @@ def ops_summary(
     return out
 
 
+def in_order(table: DataFrame, *order: str) -> DataFrame:
+    """The rows dealt to tasks by ranges of ``order`` and sorted in each, so files written from it follow on one another.
+
+    Read one after another by name, the files of one folder hold all rows in order.
+    """
+    return table.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_priorities(plist: DataFrame, table_path: str, day: dt.date | None = None) -> None:
-    """Store call lists partitioned by day; only the days present are replaced.
+    """Store call lists partitioned by day, each in the order of its ranks; only the days present are replaced.
 
     With ``day``, that day's list is replaced even if it is now empty.
     """
     if day is not None:
         own = plist.where(F.col("day") == F.lit(day)).drop("day")
-        own.write.mode("overwrite").parquet(f"{table_path}/day={day.isoformat()}")
+        in_order(own, "rank").write.mode("overwrite").parquet(f"{table_path}/day={day.isoformat()}")
         return
     (
-        plist.hint("rebalance", F.col("day"))
+        in_order(plist, "day", "rank")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

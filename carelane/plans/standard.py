@@ -539,9 +539,19 @@ def log_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strict copy of the base tables into a fresh store; raises when any rule is broken."""
+    """Strict copy of a cleaned practice's tables into a fresh store; raises when any rule is broken."""
     store = ClinicStore(spark, new_run_dir(spark, "strict"))
-    return ingest.migrate_strict(store, _base(_t(spark, root)))
+    return ingest.migrate_strict(store, {name: _t(spark, root).table(f"clean_{name}") for name in schemas.BASE_TABLES})
+
+
+def refresh_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings per day before and after every day's latest delivery is applied to a fresh store."""
+    from carelane.plans.refresh_review import refresh_findings as review
+
+    t = _t(spark, root)
+    store = ClinicStore(spark, new_run_dir(spark, "findings"))
+    ingest.full_reload(store, t.patients.distinct(), t.physios.distinct(), t.appointments.distinct(), t.payments.distinct(), seed_runs=t.etl_runs, ran_at=AS_OF)
+    return review(store, t.daily_drops, t.drop_appointments, t.drop_payments)
 
 
 def migrate_with_quarantine(spark: SparkSession, root: str) -> DataFrame:

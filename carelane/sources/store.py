@@ -5,6 +5,7 @@ Layout under ``root``::
     appointments/appt_date=YYYY-MM-DD/   base appointments + appt_date
     payments/appt_date=YYYY-MM-DD/       payments, partitioned by their appointment's day
     patients/ physios/                   dimensions
+    day_findings/                        rule violations counted per visit day
     etl_runs/                            append-only run log
     scores/day=YYYY-MM-DD/               model scores
     priorities/day=YYYY-MM-DD/           callback lists
@@ -12,6 +13,12 @@ Layout under ``root``::
     quarantine/                          rejected drop rows
     reports/                             JSON reports
 
+These five tables can be replaced all at once. A job writes a complete new set under
+``versions/<number>/`` and then creates the empty file ``_versions/<number>``; from then on
+the set with the greatest such number is the current one. Creating a file either happens or
+does not, so readers find the complete old set or the complete new one, and frames that
+were read before keep their files.
+
 Payments carry their appointment's day as partition, because a refresh replaces one
 visit day together with that day's payments: both tables then change in exactly one
 partition. File-system calls (rename, delete, small text files) go through the Hadoop
@@ -25,6 +32,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelane import schemas
@@ -59,6 +67,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists, so of two jobs that want it only one succeeds."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a header line, a marker) through the Hadoop file system."""
     fs, p = _fs(spark, path)
@@ -75,6 +97,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+#: Tables that are replaced together: the base tables and what is derived from them.
+VERSIONED = (*schemas.BASE_TABLES, "day_findings")
+
+
 @dataclass(frozen=True)
 class ClinicStore:
     """Paths and typed readers of one store of tables."""
@@ -83,7 +109,28 @@ class ClinicStore:
     root: str
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        """Where a table (or another folder of the store) is now."""
+        version = self.version() if name in VERSIONED else 0
+        return self._version_path(version, name) if version else f"{self.root.rstrip('/')}/{name}"
+
+    def _version_path(self, version: int, name: str) -> str:
+        return self.path(f"versions/{version:08d}/{name}")
+
+    def version(self) -> int:
+        """The number of the current set of tables; 0 for the one the store began with."""
+        return max((int(name) for name in list_files(self.spark, self.path("_versions")) if name.isdigit()), default=0)
+
+    def new_version(self, tables: dict[str, DataFrame]) -> int:
+        """Write a complete set of tables beside the current one; ``switch_to`` puts it in its place."""
+        version = self.version() + 1
+        for name, table in tables.items():
+            writer = table.hint("rebalance", F.col("appt_date")).write.partitionBy("appt_date") if "appt_date" in table.columns else table.write
+            writer.mode("overwrite").parquet(self._version_path(version, name))
+        return version
+
+    def switch_to(self, version: int) -> None:
+        """Make a completely written set the current one, for all its tables at once."""
+        create_marker(self.spark, self.path(f"_versions/{version:08d}"))
 
     def scratch(self, name: str) -> str:
         return self.path(f"_staging/{name}-{uuid.uuid4().hex[:12]}")

@@ -145,10 +145,39 @@ def test_reminder_run_counts(spark, odd, scratch_dir):
 
 def test_an_emptied_day_loses_its_stored_list(spark, scratch_dir):
     day, other = dt.date(2025, 3, 11), dt.date(2025, 3, 12)
-    plist = spark.createDataFrame([(1, day), (2, day), (3, other)], "appointment_id long, day date")
+    plist = spark.createDataFrame([(1, 1, day), (2, 2, day), (3, 1, other)], "appointment_id long, rank int, day date")
     path = f"{scratch_dir}/priorities"
     reports.write_priorities(plist, path)
     reports.write_priorities(plist.limit(0), path, day)
     stored = spark.read.schema(plist.schema).parquet(path)
     assert stored.columns == plist.columns
-    assert [tuple(r) for r in stored.collect()] == [(3, other)]
+    assert [tuple(r) for r in stored.collect()] == [(3, 1, other)]
+
+
+def test_written_lists_follow_one_another(spark, sf001, scratch_dir, monkeypatch):
+    """The files of a folder, read by name, hold all rows in order, however many there are."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from carelane.plans import reports
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plist = standard.callback_priorities_range(spark, sf001)
+        reports.write_priorities(plist, f"{scratch_dir}/lists")
+        reports.in_order(plist, "day", "rank").write.parquet(f"{scratch_dir}/feed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    def read(folder, *columns):
+        files = sorted(glob.glob(f"{folder}/*.parquet"))
+        return [row for f in files for row in zip(*[pq.ParquetFile(f).read([c])[c].to_pylist() for c in columns], strict=True)], len(files)
+
+    rows, files = read(f"{scratch_dir}/feed", "day", "rank")
+    assert files > 1 and len(rows) == plist.count() and rows == sorted(rows)
+    for day in glob.glob(f"{scratch_dir}/lists/day=*"):
+        ranks, _ = read(day, "rank")
+        assert ranks == [(n,) for n in range(1, len(ranks) + 1)]
+    feed = [(r.day, r.rank) for r in standard.priorities_feed(spark, sf001).collect()]
+    assert feed == sorted(feed)
