@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 from carelane.settings import checkpointed
 
 #: Parts of words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 300_000
 #: Bytes of text that a worker tokenises at once; a longer text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Latin letters, then ASCII marks without the apostrophe: these are tokenised apart from each other.
 _PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 _WORD_END = "</w>"
@@ -149,6 +149,7 @@ def token_pieces(
             if with_ids:
                 columns.append(pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(4 * edges), pa.py_buffer(held)]).cast(pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+        pa.default_memory_pool().release_unused()  # the worker outlives this task
 
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select(id_col, text_col).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
