@@ -52,7 +52,7 @@ def nightly_run(
         appointments, store.patients(), store.physios(), scores.withColumn("exported_at", F.current_timestamp()), day, tz=tz
     )
     reports.write_priorities(plist, store.path("priorities"), day)
-    reports.in_order(kpis.status_trend(appointments, day, tz=tz), "day").write.mode("overwrite").parquet(store.path("trend"))
+    reports.in_order(kpis.status_trend(appointments, day, tz=tz), "d").write.mode("overwrite").parquet(store.path("trend"))
     stored = spark.read.schema(plist.schema).parquet(store.path("priorities")).where(F.col("day") == F.lit(day))
     reports.store_reminders(priorities.reminder_eligible(stored), store.path("messages"), tz=tz, day=day)
     return stored.select(*PRIORITY_COLUMNS)
