@@ -140,7 +140,7 @@ def refresh_day(
         .withColumn("appt_date", F.lit(the_day))
     )
     new_pays = with_paid_date(conform(pays_raw, schemas.PAYMENTS), tz).withColumn("appt_date", F.lit(the_day))
-    _replace_days(store, new_appts, new_pays, [the_day], tz, as_of)
+    replace_days(store, new_appts, new_pays, [the_day], tz, as_of)
     append_run(store, "refresh_daily", the_day, ran_at)
     return store.appointments().where(F.col("appt_date") == F.lit(the_day))
 
@@ -180,7 +180,7 @@ def apply_deliveries(
         pays_raw.select(*[f.name for f in schemas.PAYMENTS.fields], "drop_day"), tz
     ).withColumn("appt_date", F.to_date("drop_day")).drop("drop_day")
     days = sorted(dt.date.fromisoformat(d) for d, _, _ in deliveries)
-    _replace_days(store, new_appts, new_pays, days, tz, as_of)
+    replace_days(store, new_appts, new_pays, days, tz, as_of)
     return days
 
 
@@ -190,7 +190,7 @@ def write_quarantine(store: ClinicStore, rejected: DataFrame, drop_day: str, del
     rejected.drop("drop_day", "delivery").write.mode("overwrite").parquet(path)
 
 
-def _replace_days(
+def replace_days(
     store: ClinicStore,
     new_appts: DataFrame,
     new_pays: DataFrame,

@@ -13,7 +13,7 @@ from carelane.sources.store import ClinicStore
 from carelane.sources.tables import conform
 
 
-def _reason(rules: dict[str, Column]) -> Column:
+def reason_of(rules: dict[str, Column]) -> Column:
     """The name of the first broken rule, or NULL; a rule that gives NULL is not broken."""
     return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])
 
@@ -22,6 +22,27 @@ def _missing(names: list[str]) -> dict[str, Column]:
     return {f"{name} is missing": F.col(name).isNull() for name in names}
 
 
+def appointment_rules() -> dict[str, Column]:
+    """What keeps an appointment out; ``_patient`` and ``_physio`` are NULL where theirs was not kept."""
+    return _missing(schemas.APPOINTMENTS.fieldNames()) | {
+        "status is unknown": ~F.col("status").isin(*STATUSES),
+        "price is negative": F.col("price_estimate") < 0,
+        "ends before it starts": whole_seconds("appt_end") <= whole_seconds("appt_start"),
+        "booked after it starts": whole_seconds("booked_at") > whole_seconds("appt_start"),
+        "patient is not kept": F.col("_patient").isNull(),
+        "provider is not kept": F.col("_physio").isNull(),
+    }
+
+
+def payment_rules() -> dict[str, Column]:
+    """What keeps a payment out by itself; ``_status`` is that of its appointment, NULL where that was not kept."""
+    return _missing(schemas.PAYMENTS.fieldNames()) | {
+        "amount is negative": F.col("amount") < 0,
+        "appointment is not kept": F.col("_status").isNull(),
+        "appointment is not completed": F.col("_status") != "completed",
+    }
+
+
 def judged_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each base table's distinct rows with ``reason``, the rule that keeps a row out of the strict schema.
 
@@ -29,31 +50,18 @@ def judged_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     payments. Of several acceptable payments of one appointment, the one with the smallest id stays.
     """
     rows = {name: conform(tables[name], schema).distinct() for name, schema in schemas.BASE_TABLES.items()}
-    patients = checkpointed(rows["patients"].withColumn("reason", _reason(
+    patients = checkpointed(rows["patients"].withColumn("reason", reason_of(
         _missing(["first_name", "last_name", "created_at"]) | {"consent is neither 0 nor 1": ~F.col("consent_form_received").isin(0, 1)}
     )))
-    physios = checkpointed(rows["physios"].withColumn("reason", _reason(_missing(["full_name"]))))
+    physios = checkpointed(rows["physios"].withColumn("reason", reason_of(_missing(["full_name"]))))
 
     known_patients = patients.where("reason is null").select("patient_id", F.lit(True).alias("_patient"))
     known_physios = physios.where("reason is null").select("physio_id", F.lit(True).alias("_physio"))
     appointments = rows["appointments"].join(known_patients, "patient_id", "left").join(known_physios, "physio_id", "left")
-    appointments = checkpointed(appointments.withColumn("reason", _reason(_missing(schemas.APPOINTMENTS.fieldNames()) | {
-        "status is unknown": ~F.col("status").isin(*STATUSES),
-        "price is negative": F.col("price_estimate") < 0,
-        "ends before it starts": whole_seconds("appt_end") <= whole_seconds("appt_start"),
-        "booked after it starts": whole_seconds("booked_at") > whole_seconds("appt_start"),
-        "patient is not kept": F.col("_patient").isNull(),
-        "provider is not kept": F.col("_physio").isNull(),
-    })).select(*schemas.APPOINTMENTS.fieldNames(), "reason"))
+    appointments = checkpointed(appointments.withColumn("reason", reason_of(appointment_rules())).select(*schemas.APPOINTMENTS.fieldNames(), "reason"))
 
     visits = appointments.where("reason is null").select("appointment_id", F.col("status").alias("_status"))
-    payments = rows["payments"].join(visits, "appointment_id", "left").withColumn("reason", _reason(
-        _missing(schemas.PAYMENTS.fieldNames()) | {
-            "amount is negative": F.col("amount") < 0,
-            "appointment is not kept": F.col("_status").isNull(),
-            "appointment is not completed": F.col("_status") != "completed",
-        }
-    ))
+    payments = rows["payments"].join(visits, "appointment_id", "left").withColumn("reason", reason_of(payment_rules()))
     first = payments.where("reason is null").groupBy("appointment_id").agg(F.min("payment_id").alias("_first"))
     another = F.when(F.col("payment_id") > F.col("_first"), F.lit("appointment has an earlier payment"))
     payments = checkpointed(payments.join(first, "appointment_id", "left").withColumn("reason", F.coalesce("reason", another)).select(

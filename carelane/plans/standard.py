@@ -561,6 +561,17 @@ def migrate_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return migration.migrate_with_quarantine(_loaded_store(spark, root, "strict"))
 
 
+def strict_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Move a fresh store to the strict schema and refresh it; says for every delivered row whether it entered."""
+    from carelane.plans import migration
+    from carelane.plans.strict_refresh import strict_refresh as refresh
+
+    t = _t(spark, root)
+    store = _loaded_store(spark, root, "strict-refresh")
+    migration.migrate_with_quarantine(store)
+    return refresh(store, t.daily_drops, t.drop_appointments, t.drop_payments)
+
+
 def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """What every delivery changed in its day's appointments."""
     t = _t(spark, root)

@@ -154,7 +154,7 @@ def test_payments_follow_their_appointment(spark, scratch_dir):
         date = dt.date(2025, 1, day)
         appts = spark.createDataFrame(visits, schemas.APPOINTMENTS).withColumn("appt_date", F.lit(date))
         pays = with_paid_date(spark.createDataFrame(payments, schemas.PAYMENTS)).withColumn("appt_date", F.lit(date))
-        found = ingest._replace_days(store, appts, pays, [date], "Europe/Berlin", standard.AS_OF)
+        found = ingest.replace_days(store, appts, pays, [date], "Europe/Berlin", standard.AS_OF)
         tables = {name: df.drop("appt_date", "paid_date") for name, df in store.base_tables().items()}
         assert rows_of_spark(found) == rows_of_spark(quality.validation_findings(**tables, as_of=standard.AS_OF))
         return sorted((r.payment_id, r.appt_date and r.appt_date.day) for r in store.payments().collect())
