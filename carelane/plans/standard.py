@@ -428,6 +428,14 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def risk_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking quality of three risk models over the last four weeks, and which one to use."""
+    from carelane.plans import backtest
+
+    t = _t(spark, root)
+    return backtest.risk_model_backtest(t.appointments, t.weather_slots)
+
+
 def predict_risk(spark: SparkSession, root: str) -> DataFrame:
     """Model probabilities of the validation rows."""
     from pyspark.ml import PipelineModel
