@@ -42,7 +42,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFra
 
     ``edges`` has ``source`` and ``target`` and may repeat; an edge counts once, and edges within a host
     don't count. ``seeds`` has ``host``, ``good`` and ``bad``, the non-negative weights where trust and
-    distrust start; a column of zeros starts nothing. Scores of each kind sum to 1 at most.
+    distrust start; a column of zeros starts nothing. Scores of a kind sum to its seeds' weights at most, so
+    trust and distrust compare by how many hosts stand behind them.
     """
     edges = edges.where("source <> target and source <> '' and target <> ''").distinct()
     kinds = (
@@ -54,8 +55,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFra
     walks = checkpointed(walks.join(degree, ["kind", "host"]))
     kind = F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("good", "bad"))).alias("kind", "weight")
     start = seeds.select("host", kind).where("weight > 0")
-    total = start.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = checkpointed(start.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("start")))
+    start = checkpointed(start.withColumnRenamed("weight", "start"))
     scores = start.withColumnRenamed("start", "score")
     restart = start.select("kind", "host", ((1 - DAMPING) * F.col("start")).alias("score"))
     for _ in range(steps):

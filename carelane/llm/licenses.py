@@ -47,6 +47,62 @@ STATEMENTS = (
 )
 
 
+_BSD_SOURCE = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [ 1 ] redistributions of source code must retain the above copyright notice this list of conditions and "
+    "the following disclaimer [ 2 ] redistributions in binary form must reproduce the above copyright notice this list of "
+    "conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+)
+_BSD_NAMES = (
+    "[ 3 ] neither the {12} may be used to endorse or promote products derived from this software without specific prior "
+    "written permission"
+)
+_BSD_WARRANTY = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any "
+    "direct indirect incidental special exemplary or consequential damages including but not limited to procurement of "
+    "substitute goods or services loss of use data or profits or business interruption however caused and on any theory of "
+    "liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use "
+    "of this software even if advised of the possibility of such damage"
+)
+
+#: Whole licence texts and notices, as they stand at the head of files and in licence files. Who holds the
+#: copyright is replaceable, and so are the numbers of clauses; everything else must stand as written.
+TEXTS = (
+    Template(
+        "mit-text",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+        "files the software to deal in the software without restriction including without limitation the rights to use copy "
+        "modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software "
+        "is furnished to do so subject to the following conditions the above copyright notice and this permission notice "
+        "[ including the next paragraph ] shall be included in all copies or substantial portions of the software the software is "
+        "provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+        "merchantability fitness for a particular purpose and noninfringement in no event shall {12} be liable for any claim "
+        "damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with "
+        "the software or the use or other dealings in the software",
+    ),
+    Template("bsd-2-clause", f"{_BSD_SOURCE} {_BSD_WARRANTY}"),
+    Template("bsd-3-clause", f"{_BSD_SOURCE} {_BSD_NAMES} {_BSD_WARRANTY}"),
+    Template(
+        "isc-text",
+        "permission to use copy modify and [ or ] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided as is "
+        "and {12} disclaims all warranties with regard to this software including all implied warranties of merchantability and "
+        "fitness in no event shall {12} be liable for any special direct indirect or consequential damages or any damages "
+        "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious "
+        "action arising out of or in connection with the use or performance of this software",
+    ),
+    Template(
+        "apache-2.0-notice",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
+        "you may obtain a copy of the license at [ http ] [ https ] www apache org licenses license 2 0 unless required by "
+        "applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without "
+        "warranties or conditions of any kind either express or implied see the license for the specific language governing "
+        "permissions and limitations under the license",
+    ),
+)
+
+
 @dataclass
 class Automaton:
     """Compiled templates. State 0 is the start; ``steps`` are by word, ``any_steps`` take any word."""
@@ -117,7 +173,7 @@ class Automaton:
         return found
 
 
-def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = STATEMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = STATEMENTS + TEXTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All places in whole texts where a template's wording stands.
 
     Returns one row per input row: ``id_col``, ``n_words`` and ``matches``, an array of ``template`` (its

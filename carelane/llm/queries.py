@@ -46,9 +46,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents name or are placed under.
 
-    ``score`` is 1 for a statement of a licence, 0.5 where one is only named, else 0.
+    ``score`` is 1 for a statement or text of a licence, 0.5 where one is only named, else 0.
     """
-    found = licenses.find_licenses(_table(spark, folder, "documents"), PHRASES + licenses.STATEMENTS)
+    found = licenses.find_licenses(_table(spark, folder, "documents"), PHRASES + licenses.STATEMENTS + licenses.TEXTS)
     base = F.filter("matches", lambda m: m["template"] < len(PHRASES))
     label = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda m: m["label"]))), ",")
     starts = F.transform("base", lambda m: m["first_word"])
