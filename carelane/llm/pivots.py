@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with a table of distances to pivots.
 
 Candidates get an extra coordinate that makes all of them equally long, and queries get a 0 there, after
-which the largest inner product is the smallest distance. Distances from every vector to a few pivots are computed once. By the triangle
-inequality, the largest difference between a query's and a vector's distance to the same pivot is a lower
-bound on their own distance, and so an upper bound on their score. Candidates are scored in the order of
-this bound until the k-th best score beats every bound that is left.
+which the largest inner product is the smallest distance. Distances from every vector to many pivots are
+computed once. All distances of a vector together say where it lies in the space that the pivots span, and how
+far outside; two vectors are at least as far apart as if they lay on the same side of that space. No single
+pivot gives a higher lower bound than this. It is an upper bound on the score, so candidates are scored in
+its order until the k-th best score beats every bound that is left.
 """
 
 from __future__ import annotations
@@ -18,9 +19,14 @@ from pyspark.sql import functions as F
 
 from carelane.settings import checkpointed
 
-PIVOTS = 24
+#: Pivots for each dimension of the vectors. More give closer bounds, which cost more to compute.
+PIVOTS_PER_DIMENSION = 0.75
 #: Queries and candidates that meet in one task.
 BLOCK_ROWS = 4096
+#: Queries whose bounds a task holds at once.
+QUERY_ROWS = 256
+#: Share of the largest squared distance that covers rounding.
+ROUNDING = 1e-9
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -31,11 +37,43 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _distances(vectors: np.ndarray, lift: np.ndarray, pivots: np.ndarray, pivot_lift: np.ndarray) -> np.ndarray:
-    cross = vectors.astype(float) @ pivots.T.astype(float) + np.multiply.outer(lift, pivot_lift)
-    square = (vectors.astype(float) ** 2).sum(1) + lift**2
-    pivot_square = (pivots.astype(float) ** 2).sum(1) + pivot_lift**2
-    return np.sqrt(np.maximum(square[:, None] + pivot_square - 2 * cross, 0))
+class PivotTable:
+    """Pivots, and what the distances to them say about a vector."""
+
+    def __init__(self, pivots: np.ndarray, longest: float) -> None:
+        self.longest = longest
+        self.pivots = np.column_stack([pivots, self._lift(pivots)])
+        apart = self.pivots - self.pivots[:1]
+        self.first_apart = (apart**2).sum(1)
+        left, sizes, _ = np.linalg.svd(apart, full_matrices=False)
+        use = sizes > 1e-4 * sizes.max(initial=0.0)
+        self.to_place = left[:, use] / sizes[use]
+
+    def _lift(self, vectors: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(self.longest - (vectors.astype(float) ** 2).sum(1), 0))
+
+    def distances(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
+        """Squared distances of each vector to all pivots."""
+        lifted = np.column_stack([vectors, np.zeros(len(vectors)) if queries else self._lift(vectors)])
+        square = (lifted**2).sum(1)[:, None] + (self.pivots**2).sum(1)
+        return np.maximum(square - 2 * lifted @ self.pivots.T, 0)
+
+    def places(self, distances: np.ndarray) -> np.ndarray:
+        """Each vector's place among the pivots, seen from the first, then its distance from their space."""
+        first = distances[:, :1]
+        inside = (first + self.first_apart - distances) / 2 @ self.to_place
+        outside = np.maximum(first[:, 0] - (inside**2).sum(1), 0)
+        return np.column_stack([inside, np.sqrt(outside + ROUNDING / 100 * self.longest)])
+
+    def bounds(self, queries: np.ndarray, first: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The highest score that each candidate (column) can have for each query (row).
+
+        Candidates are known by their squared distances from the first pivot and their places.
+        """
+        near = self.distances(queries, queries=True)
+        square = (queries.astype(float) ** 2).sum(1) + self.longest  # distance ** 2 = this - 2 * score
+        known = (square - near[:, 0])[:, None] - first
+        return known / 2 + self.places(near) @ places.T + ROUNDING * square[:, None] + 0.5
 
 
 def _best(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +108,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, queries, width, longest = rows.agg(F.count("*"), F.count_if("query"), F.max(F.size("vector")), F.max(square)).first()
     width, longest = width or 0, longest or 0.0
-    pivots = _matrix(rows.orderBy(F.xxhash64("id")).limit(PIVOTS).select("vector").toArrow()["vector"].combine_chunks(), width)
-    pivot_lift = np.sqrt(np.maximum(longest - (pivots.astype(float) ** 2).sum(1), 0))
+    chosen = rows.orderBy(F.xxhash64("id")).limit(1 + int(PIVOTS_PER_DIMENSION * width)).select("vector").toArrow()["vector"].combine_chunks()
+    pivots = PivotTable(_matrix(chosen, width), longest) if count else None
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _matrix(batch.column("vector"), width)
-            lift = np.sqrt(np.maximum(longest - (own.astype(float) ** 2).sum(1), 0))
-            table = _distances(own, lift, pivots, pivot_lift)
+            table = pivots.distances(_matrix(batch.column("vector"), width))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(table), pa.list_(pa.float64()))], ["id", "vector", "distances"])
 
     measured = rows.select("id", "vector").mapInArrow(measure, "id long, vector array<long>, distances array<double>")
@@ -90,15 +126,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
         found = []
         if len(asked) and len(given):
             wanted, held = (_matrix(t["vector"].combine_chunks(), width) for t in (asked, given))
-            near, far = _distances(wanted, np.zeros(len(wanted)), pivots, pivot_lift), np.stack(given["distances"].to_numpy())
-            square = (wanted.astype(float) ** 2).sum(1)
+            far = np.stack(given["distances"].to_numpy())
+            places = pivots.places(far)
             ids, own = given["id"].to_numpy(), asked["id"].to_numpy()
-            for row in range(len(wanted)):
-                apart = np.abs(far - near[row]).max(1)
-                # distance ** 2 = query ** 2 + longest - 2 * score; the slack covers rounding.
-                bounds = (square[row] + longest - apart**2) / 2 + 1 + 1e-9 * (square[row] + longest)
-                best, scores = _best(wanted[row], own[row], ids, held, bounds, k)
-                found.append((np.full(len(best), own[row]), best, scores))
+            for first in range(0, len(wanted), QUERY_ROWS):
+                some = wanted[first : first + QUERY_ROWS]
+                bounds = pivots.bounds(some, far[:, 0], places)
+                for row, query in enumerate(some, first):
+                    best, scores = _best(query, own[row], ids, held, bounds[row - first], k)
+                    found.append((np.full(len(best), own[row]), best, scores))
         columns = [np.concatenate([x[i] for x in found]) if found else np.zeros(0, np.int64) for i in range(3)]
         return pa.table(columns, ["query_id", "id", "score"])
 

@@ -84,6 +84,17 @@ def test_top_k_equals_full_scan(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("scale", [1, 10_000_000])
+def test_pivots_rule_out_most_candidates_and_no_match(scale):
+    vectors = np.random.default_rng(4).normal(0, 30, (5000, 32)).astype(np.int64) * scale
+    vectors[-20:] = vectors[:20]
+    table = pivots.PivotTable(vectors[:25], float((vectors.astype(float) ** 2).sum(1).max()))
+    far = table.distances(vectors)
+    bounds, scores = table.bounds(vectors[:100], far[:, 0], table.places(far)), vectors[:100] @ vectors.T
+    assert (bounds >= scores).all()
+    assert (bounds >= np.sort(scores, 1)[:, -5:-4]).mean() < 0.5  # most are ruled out
+
+
 def test_fingerprints_survive_shifts():
     rng = np.random.default_rng(2)
     text, other = (" ".join(_words(rng, 400)) for _ in range(2))
