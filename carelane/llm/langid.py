@@ -3,8 +3,8 @@
 Every language gets a model of its four-character sequences, with discounted counts, and continuation
 counts for shorter ones. The sequences of all languages stand in sorted arrays of 64-bit keys beside their
 probabilities, so scoring a text is a binary search for each character. The language with the lowest
-cross-entropy per character wins. A text is rejected if it fits worse than texts that were held back from
-learning; each stretch of it may fit another language, so a text in two known languages stays.
+cross-entropy per character wins. A text is rejected if it fits worse than the training texts do while they are
+held back from learning, each of them once; each stretch of it may fit another language, so a text in two known languages stays.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Texts of each language that a model learns from, about; a tenth of them calibrates the rejection.
+#: Texts of each language that a model learns from, about.
 TRAINING_TEXTS = 3000
-#: Below this many texts, a language holds back more of them for calibration, and learns from them afterwards.
-FEW_TEXTS = 50
+#: Parts of the training texts; each is held back in turn to calibrate the rejection.
+PARTS = 5
 #: Characters that are fitted by one language, whichever is best.
 STRETCH = 64
 #: A text may always be so many (robust) standard deviations above the typical text, however alike those held back are.
@@ -112,19 +112,20 @@ class LanguageModels:
         count = np.maximum(sizes, 1)
         return total / count[:, None], best / count, sizes
 
-    def calibrate(self, column: np.ndarray, bits: np.ndarray, sizes: np.ndarray, few: np.ndarray) -> None:
+    def calibrate(self, column: np.ndarray, bits: np.ndarray, sizes: np.ndarray) -> None:
         """Set the limits from held-back texts: their language's column, bits with stretches, and sizes.
 
-        The farthest text above its language's median, for its length, sets the slack of all languages; one
-        of a language with ``few`` texts only that of its own.
+        The farthest text of a language above its median, for its length, sets the slack. A language without such
+        texts gets the widest limits of the others.
         """
-        languages = range(len(self.languages))
-        medians = [np.median(bits[column == i]) if (column == i).any() else np.nan for i in languages]
-        self.typical = np.where(np.isnan(medians), np.nanmax([*medians, 0.0]) or 16.0, medians)
-        above = (bits - self.typical[column]) / _widening(sizes)
-        own = [above[column == i] for i in languages]
-        self.slack = np.array([max(x.max(), LEAST_DEVIATIONS * 1.4826 * np.median(np.abs(x))) if len(x) else 0.0 for x in own])
-        self.slack = np.maximum(self.slack, self.slack[~few].max(initial=0.0))
+        self.typical, self.slack = np.full((2, len(self.languages)), np.nan)
+        for language in np.unique(column):
+            own = column == language
+            self.typical[language] = np.median(bits[own])
+            above = (bits[own] - self.typical[language]) / _widening(sizes[own])
+            self.slack[language] = max(above.max(), LEAST_DEVIATIONS * 1.4826 * np.median(np.abs(above)))
+        for limits, unknown in ((self.typical, 16.0), (self.slack, 0.0)):
+            limits[np.isnan(limits)] = np.nanmax(limits) if len(column) else unknown
 
     def limit(self, sizes: np.ndarray) -> np.ndarray:
         """The bits per character above which a text of each size is rejected, by language."""
@@ -136,6 +137,12 @@ def _widening(sizes: np.ndarray) -> np.ndarray:
     return 1 + STRETCH / np.maximum(sizes, 1)
 
 
+def _together(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences, ascending, and how often each occurs."""
+    grams, place = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(place, times, len(grams))
+
+
 def _fit(languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
     model = LanguageModels(languages, [], [], [], [])
     # Below the full length, a sequence counts once for each different character before it.
@@ -165,9 +172,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Learn every language that ``lang_col`` names, from about ``TRAINING_TEXTS`` whole texts of each.
 
     Rows without a language or text are left out. The texts are chosen by a hash of their ids, the
-    sequences are counted on the cluster, and the model grows with the languages, not with the table. A tenth
-    of the texts is held back to calibrate the rejection, a third where a language has few; those few are
-    learned too once the limits are set.
+    sequences are counted on the cluster, and the model grows with the languages, not with the table. To
+    calibrate the rejection, each of ``PARTS`` parts of the texts is measured by a model of the other parts.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {row[0]: row[1] for row in known.groupBy(lang_col).count().collect()}
@@ -175,42 +181,49 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     if not languages:
         return LanguageModels([], [np.zeros(0, np.uint64)] * ORDER, [np.zeros((0, 0), np.float32)] * ORDER, [], [])
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, TRAINING_TEXTS / counts[lang])])
-    few = F.col(lang_col).isin([lang for lang in languages if counts[lang] < FEW_TEXTS])
     unit = F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(2**31)) / 2**31
-    sample = known.where(unit < share[F.col(lang_col)]).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.pmod(F.xxhash64(id_col), F.when(few, 3).otherwise(10)) == 0).alias("held")
-    )
+    part = F.pmod(F.xxhash64(text_col), F.lit(PARTS))  # copies are held back together
+    sample = known.where(unit < share[F.col(lang_col)]).select(F.col(lang_col).alias("lang"), part.alias("part"), F.col(text_col).alias("text"))
+
+    def by_kind(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[str]]]:
+        """The texts of each language (its column) and part."""
+        kinds = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64) * PARTS + batch.column(1).to_numpy()
+        for kind in np.unique(kinds):
+            yield int(kind) // PARTS, int(kind) % PARTS, batch.column(2).take(pa.array(np.flatnonzero(kinds == kind))).to_pylist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            for lang in sorted(set(langs)):
-                grams, times = np.unique(_grams(batch.column(1).take(pa.array(np.flatnonzero(langs == lang))).to_pylist())[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "n"])
+        for lang, part, texts in (own for batch in batches for own in by_kind(batch)):
+            grams, times = np.unique(_grams(texts)[0], return_counts=True)
+            same = [pa.array(np.full(len(grams), x)) for x in (lang, part)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "part", "gram", "n"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
-            _, bits, sizes = model.entropies(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (column, bits, sizes))], ["lang", "bits", "size"])
-
-    def learn(texts: DataFrame) -> LanguageModels:
-        table = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
-        table = table.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
-        by_lang = [table[table["lang"] == lang] for lang in languages]
-        return _fit(languages, [(np.sort(t["gram"].to_numpy().view(np.uint64)), t["n"].to_numpy()[np.argsort(t["gram"].to_numpy().view(np.uint64))]) for t in by_lang])
-
-    model = learn(sample.where(~F.col("held")))
-    held = sample.where("held").select("lang", "text").mapInArrow(measure, "lang long, bits double, size long").where("size > 0").toPandas()
-    rare = np.array([counts[lang] < FEW_TEXTS for lang in languages])
-    model.calibrate(held["lang"].to_numpy(), held["bits"].to_numpy(), held["size"].to_numpy(), rare)
-    if rare.any():
-        whole = learn(sample.where(~F.col("held") | F.col("lang").isin([lang for lang, x in zip(languages, rare, strict=True) if x])))
-        whole.typical, whole.slack = model.typical, model.slack
-        return whole
+        for lang, part, texts in (own for batch in batches for own in by_kind(batch)):
+            if not learned[part, lang]:
+                continue
+            for first in range(0, len(texts), step := _texts_at_once(languages)):
+                _, bits, sizes = others[part].entropies(texts[first : first + step])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (np.full(len(bits), lang), bits, sizes))], ["lang", "bits", "size"])
+
+    table = sample.mapInArrow(count, "lang long, part long, gram long, n long").groupBy("lang", "part", "gram").agg(F.sum("n").alias("n")).toArrow()
+    langs, parts, grams, times = (table[name].to_numpy() for name in table.column_names)
+    grams = grams.view(np.uint64)
+
+    def fit(use: np.ndarray) -> LanguageModels:
+        return _fit(languages, [_together(grams[own], times[own]) for own in (use & (langs == i) for i in range(len(languages)))])
+
+    others = [fit(parts != part) for part in range(PARTS)]
+    learned = np.array([[((parts != part) & (langs == i)).any() for i in range(len(languages))] for part in range(PARTS)])
+    held = sample.mapInArrow(measure, "lang long, bits double, size long").where("size > 0").toArrow()
+    model = fit(np.ones(len(parts), bool))
+    model.calibrate(*(held[name].to_numpy() for name in held.column_names))
     return model
 
 
+def _texts_at_once(languages: list[str]) -> int:
+    return max(1, 256 // max(len(languages), 4))
+
+
 def language(model: LanguageModels, text: Column | str) -> Column:
     """The language of each whole text, as a struct of four fields.
 
@@ -218,7 +231,7 @@ def language(model: LanguageModels, text: Column | str) -> Column:
     to 1) says how clearly the language wins; ``bits`` is the cross-entropy per character; ``accepted`` says
     whether the text reads like the learned languages, by the limits from held-back texts, and is false for ``und``.
     """
-    step = max(1, 256 // max(len(model.languages), 4))
+    step = _texts_at_once(model.languages)
 
     @F.arrow_udf("language string, score double, bits double, accepted boolean")
     def judge(texts: pa.Array) -> pa.Array:

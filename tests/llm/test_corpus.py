@@ -193,6 +193,20 @@ def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, sf01):
         assert share[True] < 0.1 and share[False] > 0.99, share
 
 
+@pytest.mark.parametrize("few", [1, 2, 10])
+def test_a_language_with_few_texts_follows_the_same_rule(spark, few):
+    """Texts of made-up words: a rare language is recognised, and does not let in what nobody has learned."""
+    rng = np.random.default_rng(few)
+    kinds = {"aa": "ka lo mi tu", "bb": "ster ung sch ein"}
+    rows = [(i, " ".join(_words(rng, 60, kinds[lang])), lang) for i, lang in enumerate(["aa"] * 200 + ["bb"] * few)]
+    model = langid.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(lang, " ".join(_words(rng, 60, kinds[lang]))) for lang in ("aa", "bb") for _ in range(20)]
+    new += [("other", " ".join(_words(rng, 60, "qyx vwz pfj hgd"))) for _ in range(20)] + [("other", "\u4f60\u597d" * 50)]
+    found = spark.createDataFrame(new, "lang string, text string").select("lang", langid.language(model, "text").alias("x")).select("lang", "x.*").collect()
+    assert all(r.language == r.lang for r in found if r.lang != "other")
+    assert all(r.accepted == (r.lang != "other") for r in found if r.lang != "bb" or few == 10)
+
+
 def test_quality_finds_held_out_junk(spark):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(w + ("%%" if i % 4 == 0 else "") for w in _words(rng, 60)), "en", f"s{i % 5}", 1) for i in range(600)]
