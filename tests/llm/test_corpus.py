@@ -84,6 +84,23 @@ def test_top_k_equals_full_scan(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "BLOCK_ROWS", 32)
+    # Small partitions stay apart, as those of large tables do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        vectors = np.random.default_rng(8).integers(-300, 300, (400, 8))
+        rows = [(i, [int(x) for x in v]) for i, v in enumerate(vectors)]
+        found = pivots.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.col("vec_id") % 5 == 0, k=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = []
+    for q in range(0, 400, 5):
+        best = sorted((-int(v @ vectors[q]), i) for i, v in enumerate(vectors) if i != q)[:3]
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("scale", [1, 10_000_000])
 def test_pivots_rule_out_most_candidates_and_no_match(scale):
     vectors = np.random.default_rng(4).normal(0, 30, (5000, 32)).astype(np.int64) * scale
