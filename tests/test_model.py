@@ -87,6 +87,25 @@ def test_one_class_and_empty(spark):
     assert empty.n_valid == 0 and empty.high_risk_threshold is None and empty.p_at_20pct is None
 
 
+def test_rows_of_a_forest_are_bounded(spark):
+    # made-up visits for the test: no two have the same price
+    rows = spark.range(6000).select(
+        F.col("id").alias("appointment_id"), (F.col("id") % 2).cast("int").alias("label"), F.lit(0.5).alias("weight"),
+        (F.col("id") % 40).cast("int").alias("days_since_booking"), F.lit(9).alias("hour"), F.lit(1).alias("weekday"),
+        F.lit(0).alias("is_new_patient"), F.lit(0.25).alias("noshow_rate_prior"),
+        F.when(F.col("id") > 10, F.col("id") + 0.5).alias("price_estimate"), (F.col("id") % 3 % 2).cast("int").alias("is_rainy"),
+    )
+    limits = risk_model.range_limits(rows, ["days_since_booking", "hour", "price_estimate", "is_rainy"], ranges=8)
+    assert limits["is_rainy"] == [float("-inf"), 1.0, float("inf")] and limits["hour"] == [float("-inf"), 9.0, float("inf")]
+    assert len(limits["price_estimate"]) == len(limits["days_since_booking"]) == 9
+    limits["noshow_rate_prior"] = limits["hour"]
+    *prepare, forest = risk_model.build_pipeline(num_trees=2, limits=limits).getStages()
+    found = risk_model.joined_rows(risk_model.Pipeline(stages=prepare).fit(rows).transform(rows))
+    n, weight = found.agg(F.count("*"), F.sum("weight")).first()
+    assert n <= 8 * 8 * 2 * 2 and weight == pytest.approx(3000)
+    assert found.groupBy("label").agg(F.sum("weight")).toPandas().iloc[:, 1].tolist() == pytest.approx([1500, 1500])
+
+
 def test_planted_signal_is_recovered(spark, sf01, scratch_dir):
     t = Tables(spark, sf01)
     # made-up outcomes for the test: long lead times no-show, short ones complete
