@@ -38,7 +38,6 @@ def test_matches_sql(spark, request, folder, name, sql, params):
 
 def test_range_equals_single_days(spark, odd):
     t_days = [standard.TOMORROW, dt.date(2025, 3, 30)]
-
     t = Tables(spark, odd)
     ranged = priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
     for d in t_days:
@@ -47,7 +46,6 @@ def test_range_equals_single_days(spark, odd):
 
 
 def test_rank_equals_plain_rank(spark, sf01):
-
     t = Tables(spark, sf01)
     rows = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW).collect()
     ordered = sorted(rows, key=lambda r: (-r.priority_score, r.appt_start, r.appointment_id))
@@ -135,7 +133,6 @@ def test_feed_counts_and_contract_check(spark, odd):
 
 
 def test_fused_history_equals_separate_queries(spark, odd):
-
     appts = Tables(spark, odd).appointments
     fused = {r.patient_id: r for r in history.history_for_day(appts, standard.TOMORROW, 90).collect()}
     seen = {r.patient_id: r.first_day for r in history.first_seen(appts, standard.TOMORROW).collect()}
@@ -145,7 +142,6 @@ def test_fused_history_equals_separate_queries(spark, odd):
 
 
 def test_status_filter_keeps_history_and_ranks(spark, odd):
-
     t = Tables(spark, odd)
     full = priorities.callback_priorities(t.appointments, t.patients, t.physios, t.risk_imports, standard.TOMORROW)
     booked = priorities.callback_priorities(
