@@ -166,6 +166,32 @@ def test_payments_follow_their_appointment(spark, scratch_dir):
     assert store.payments().isEmpty() and store.appointments().isEmpty()
 
 
+def test_deletes_find_their_visits_once(spark, scratch_dir):
+    """The given ids are read a few times only, and others' visits without a start stay."""
+    ts = dt.datetime(2025, 1, 6, 9, 0, tzinfo=dt.timezone.utc)
+    store = ClinicStore(spark, scratch_dir)
+    unplanned = [(n, n, 2, None, None, ts, "booked", 45.0) for n in (1, 3)]
+    ingest.full_reload(
+        store,
+        spark.createDataFrame([(n, "A", "B", None, 1, ts) for n in (1, 3)], schemas.PATIENTS),
+        spark.createDataFrame([(2, "Doc")], schemas.PHYSIOS),
+        spark.createDataFrame(unplanned, schemas.APPOINTMENTS),
+        spark.createDataFrame([(n, n, 45.0, ts, "card") for n in (1, 3)], schemas.PAYMENTS),
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    gone = spark.createDataFrame([(1,)], "patient_id long").mapInArrow(counted, "patient_id long")
+    kept = ingest.cascade_delete_stored(store, gone, store.physios().select("physio_id").limit(0))
+    assert [r.appointment_id for r in kept["appointments"].collect()] == [3]
+    assert [r.payment_id for r in kept["payments"].collect()] == [3]
+    assert read.value <= 2
+
+
 def test_cascade_delete_and_without_day(spark, odd):
     t = Tables(spark, odd)
     base = standard._base(t)
