@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane import schemas
 from carelane.functions.timecols import whole_seconds
 from carelane.plans.ingest import migrate_strict
-from carelane.settings import BUSINESS_TZ, STATUSES, checkpointed
+from carelane.settings import BUSINESS_TZ, STATUSES, stored
 from carelane.sources.store import ClinicStore
 from carelane.sources.tables import conform
 
@@ -49,24 +49,26 @@ def judged_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     A refused patient or provider takes their appointments along, and a refused appointment its
     payments. Of several acceptable payments of one appointment, the one with the smallest id stays.
     """
-    rows = {name: conform(tables[name], schema).distinct() for name, schema in schemas.BASE_TABLES.items()}
-    patients = checkpointed(rows["patients"].withColumn("reason", reason_of(
+    rows = {name: conform(tables[name], schema).distinct() for name, schema in schemas.BASE_TABLES.items() if name != "payments"}
+    patients = stored(rows["patients"].withColumn("reason", reason_of(
         _missing(["first_name", "last_name", "created_at"]) | {"consent is neither 0 nor 1": ~F.col("consent_form_received").isin(0, 1)}
-    )))
-    physios = checkpointed(rows["physios"].withColumn("reason", reason_of(_missing(["full_name"]))))
+    )), "migration")
+    physios = stored(rows["physios"].withColumn("reason", reason_of(_missing(["full_name"]))), "migration")
 
     known_patients = patients.where("reason is null").select("patient_id", F.lit(True).alias("_patient"))
     known_physios = physios.where("reason is null").select("physio_id", F.lit(True).alias("_physio"))
     appointments = rows["appointments"].join(known_patients, "patient_id", "left").join(known_physios, "physio_id", "left")
-    appointments = checkpointed(appointments.withColumn("reason", reason_of(appointment_rules())).select(*schemas.APPOINTMENTS.fieldNames(), "reason"))
+    appointments = appointments.withColumn("reason", reason_of(appointment_rules())).select(*schemas.APPOINTMENTS.fieldNames(), "reason")
+    appointments = stored(appointments, "migration")
 
     visits = appointments.where("reason is null").select("appointment_id", F.col("status").alias("_status"))
-    payments = rows["payments"].join(visits, "appointment_id", "left").withColumn("reason", reason_of(payment_rules()))
-    first = payments.where("reason is null").groupBy("appointment_id").agg(F.min("payment_id").alias("_first"))
-    another = F.when(F.col("payment_id") > F.col("_first"), F.lit("appointment has an earlier payment"))
-    payments = checkpointed(payments.join(first, "appointment_id", "left").withColumn("reason", F.coalesce("reason", another)).select(
-        *schemas.PAYMENTS.fieldNames(), "reason"
-    ))
+    # Divided by appointment first, so that payments move once for the distinct, the join and the first of each.
+    payments = conform(tables["payments"], schemas.PAYMENTS).repartition("appointment_id").distinct()
+    payments = payments.join(visits, "appointment_id", "left").withColumn("reason", reason_of(payment_rules()))
+    first = F.min(F.when(F.col("reason").isNull(), F.col("payment_id"))).over(Window.partitionBy("appointment_id"))
+    another = F.when(F.col("payment_id") > first, F.lit("appointment has an earlier payment"))
+    payments = payments.withColumn("reason", F.coalesce("reason", another))
+    payments = stored(payments.select(*schemas.PAYMENTS.fieldNames(), "reason"), "migration")
     return {"patients": patients, "physios": physios, "appointments": appointments, "payments": payments}
 
 
