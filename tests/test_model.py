@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from types import SimpleNamespace
 
 import pytest
 from oracle import assert_same, rows_of_spark
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from carelane import schemas
 from carelane.operators import features, ranking
 from carelane.plans import model as risk_model
 from carelane.plans import standard
@@ -149,3 +153,17 @@ def test_scoring_features_equal_all_history_features(spark, odd):
     full = features.scoring_frame(features.risk_features(t.appointments, t.weather_slots), day=standard.TOMORROW)
     cut = features.scoring_features(t.appointments, t.weather_slots, standard.TOMORROW)
     assert rows_of_spark(full) == rows_of_spark(cut) and len(rows_of_spark(cut)) > 0
+
+
+def test_scores_are_kept_as_columns(spark, scratch_dir, monkeypatch):
+    """New scores lie in Parquet files, which take a fraction of the space of plain rows."""
+    chance = array_to_vector(F.array(F.lit(0.25), F.lit(0.75)))
+    model = SimpleNamespace(transform=lambda rows: rows.withColumn("probability", chance))
+    monkeypatch.setattr(risk_model.PipelineModel, "load", lambda path: model)
+    start = dt.datetime(2025, 1, 6, 9, 0, tzinfo=dt.timezone.utc)
+    visits = spark.createDataFrame([(1, 1, 1, start, start, start, "booked", 45.0)], schemas.APPOINTMENTS)
+    weather = spark.createDataFrame([], "weekday int, hour int, is_rainy int")
+    paths = [f"{scratch_dir}/{name}" for name in ("model", "metrics", "scores")]
+    scores = risk_model.score_days(spark, visits, weather, *paths, start.date())
+    assert scores.inputFiles()
+    assert [tuple(r) for r in scores.collect()] == [(start.date(), 1, 0.75, "high")]
