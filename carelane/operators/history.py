@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.operators.selection import history_before, with_dates
-from carelane.settings import BUSINESS_TZ, NOSHOW_WINDOW_DAYS
+from carelane.settings import BUSINESS_TZ, NOSHOW_WINDOW_DAYS, spread
 
 
 def first_seen(appointments: DataFrame, day: dt.date, tz: str = BUSINESS_TZ) -> DataFrame:
@@ -63,8 +63,8 @@ def history_for_day(
 
 def patient_days(appointments: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """One row per (patient_id, day) with the day's distinct visit and no-show counts."""
-    appts = with_dates(appointments.select("appointment_id", "patient_id", "appt_start", "status"), tz).distinct()
-    return appts.groupBy("patient_id", F.col("appt_date").alias("day")).agg(
+    appts = with_dates(appointments.select("appointment_id", "patient_id", "appt_start", "status"), tz)
+    return spread(appts, "patient_id", "appt_date").distinct().groupBy("patient_id", F.col("appt_date").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"), F.count_if(F.col("status") == "no_show").alias("no_shows")
     )
 
@@ -73,7 +73,7 @@ def rolling_noshow_rate(
     appointments: DataFrame, window_days: int = NOSHOW_WINDOW_DAYS, tz: str = BUSINESS_TZ
 ) -> DataFrame:
     """New-patient flag and trailing no-show rate for every (patient, visit day); 0.0 on an empty window."""
-    days = patient_days(appointments, tz).withColumn("_d", F.unix_date("day"))
+    days = spread(patient_days(appointments, tz).withColumn("_d", F.unix_date("day")), "patient_id")
     trailing = Window.partitionBy("patient_id").orderBy("_d").rangeBetween(-window_days, -1)
     whole = Window.partitionBy("patient_id")
     visits = F.sum("visits").over(trailing)

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from carelane.operators import features, kpis, priorities, quality
+from carelane.operators import features, history, kpis, priorities, quality
 from carelane.plans import ingest, standard
 from carelane.sources.store import ClinicStore
 from carelane.sources.tables import Tables
@@ -83,3 +83,20 @@ def test_running_aggregates_have_one_plan_for_every_size(spark, sf001, sf01, cap
         for df in (features.risk_features(t.appointments, t.weather_slots), quality.overlapping_appointments(t.appointments)):
             shapes.append(re.findall(r"^\(\d+\) (\w+)", _plan(df, capsys), re.M))
     assert shapes[:2] == shapes[2:] and all(shapes)
+
+
+def test_repeated_visits_are_removed_after_they_are_spread(spark, sf01, capsys):
+    t = Tables(spark, sf01)
+    frames = [
+        history.rolling_noshow_rate(t.appointments),
+    ]
+    for df in frames:
+        capsys.readouterr()
+        df.explain()
+        lines = capsys.readouterr().out.splitlines()
+        scans = [n for n, line in enumerate(lines) if "FileScan" in line and "appt_start" in line]
+        # between a scan and the shuffle above it, no task may gather the rows it has read
+        for n in scans:
+            shuffle = max(i for i in range(n) if "Exchange" in lines[i])
+            assert "hashpartitioning(patient_id" in lines[shuffle]
+            assert not any("Aggregate" in line for line in lines[shuffle:n])
