@@ -69,7 +69,8 @@ def day_schedule(
 
 def heuristic_risk_all(appointments: DataFrame, window_days: int = S.NOSHOW_WINDOW_DAYS, tz: str = S.BUSINESS_TZ) -> DataFrame:
     """Rule-based risk of every distinct appointment, with history by day."""
-    appts = with_dates(appointments.select("appointment_id", "patient_id", "appt_start"), tz).distinct()
+    appts = with_dates(appointments.select("appointment_id", "patient_id", "appt_start"), tz)
+    appts = S.spread(appts, "patient_id", "appt_date").distinct()
     hist = rolling_noshow_rate(appointments, window_days, tz)
     joined = appts.join(
         hist.withColumnRenamed("day", "appt_date"), ["patient_id", "appt_date"], "left"

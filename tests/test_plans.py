@@ -89,6 +89,7 @@ def test_repeated_visits_are_removed_after_they_are_spread(spark, sf01, capsys):
     t = Tables(spark, sf01)
     frames = [
         history.rolling_noshow_rate(t.appointments),
+        priorities.heuristic_risk_all(t.appointments),
     ]
     for df in frames:
         capsys.readouterr()
