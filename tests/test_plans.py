@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from carelane.operators import features, history, kpis, priorities, quality
-from carelane.plans import ingest, standard
+from carelane.plans import ingest, model, standard
 from carelane.sources.store import ClinicStore
 from carelane.sources.tables import Tables
 
@@ -101,3 +101,15 @@ def test_repeated_visits_are_removed_after_they_are_spread(spark, sf01, capsys):
             shuffle = max(i for i in range(n) if "Exchange" in lines[i])
             assert "hashpartitioning(patient_id" in lines[shuffle]
             assert not any("Aggregate" in line for line in lines[shuffle:n])
+
+
+def test_rows_of_the_training_set_move_once(spark, sf01, capsys):
+    t = Tables(spark, sf01)
+    capsys.readouterr()
+    model.labelled_split(t.appointments, t.weather_slots).explain()
+    lines = capsys.readouterr().out.splitlines()
+    # one shuffle of visits, read by two branches; the last day needs none
+    visits = [line for line in lines if "FileScan" in line and "booked_at" in line]
+    windows = [n for n, line in enumerate(lines) if "- Window" in line and "appointment_id" in line]
+    assert len(visits) == 2 and len(windows) == 1
+    assert "Sort" in lines[windows[0] + 1] and "Union" in lines[windows[0] + 2]
