@@ -206,10 +206,10 @@ def train_risk_model(
 ) -> DataFrame:
     """Fit on the training split, evaluate on validation, save the model and the metrics report.
 
-    The labelled split is stored first, since several passes read it. There is no refit on all data.
+    The labelled rows are stored first, since several passes read them. There is no refit on all data.
     """
-    columns = ["appointment_id", "day", "label", *S.FEATURES, "split", "last_day", "cutoff_date"]
-    split = stored(labelled_split(appointments, weather_slots, valid_days).select(columns), "training")
+    rows = training_frame(risk_features(appointments, weather_slots)).select("appointment_id", "day", "label", *S.FEATURES)
+    split = time_split(stored(rows, "training"), valid_days)
     train = with_class_weights(split.where(F.col("split") == "train"))
     valid = split.where(F.col("split") == "valid")
     model = fit_forest(train) if classifier is None else build_pipeline(classifier).fit(train)
