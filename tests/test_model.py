@@ -110,6 +110,19 @@ def test_rows_of_a_forest_are_bounded(spark):
     assert found.groupBy("label").agg(F.sum("weight")).toPandas().iloc[:, 1].tolist() == pytest.approx([1500, 1500])
 
 
+def test_a_forest_prepares_joined_rows_only(spark):
+    # made-up visits for the test: all but one are alike in their features
+    rows = spark.range(100).select(
+        F.col("id").alias("appointment_id"), (F.col("id") % 2).cast("int").alias("label"), F.lit(0.5).alias("weight"),
+        F.lit(3).alias("days_since_booking"), F.when(F.col("id") == 99, 15).otherwise(9).alias("hour"), F.lit(1).alias("weekday"),
+        F.lit(0).alias("is_new_patient"), F.lit(0.25).alias("noshow_rate_prior"), F.lit(45.0).alias("price_estimate"), F.lit(0).alias("is_rainy"),
+    )
+    stages = risk_model.fit_forest(rows, num_trees=2).stages
+    scale = next(stage for stage in stages if type(stage).__name__ == "StandardScalerModel")
+    # three joined rows: early visits of either outcome, and the late one
+    assert scale.mean[risk_model.S.NUMERIC_FEATURES.index("hour")] == pytest.approx(1 / 3)
+
+
 def test_planted_signal_is_recovered(spark, sf01, scratch_dir):
     t = Tables(spark, sf01)
     # made-up outcomes for the test: long lead times no-show, short ones complete
