@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from carelane import schemas
-from carelane.operators import features, ranking
+from carelane.operators import features, ranking, selection
 from carelane.plans import model as risk_model
 from carelane.plans import standard
 from carelane.sources.tables import Tables
@@ -168,6 +168,35 @@ def test_scoring_features_equal_all_history_features(spark, odd):
     assert rows_of_spark(full) == rows_of_spark(cut) and len(rows_of_spark(cut)) > 0
 
 
+def _visits(spark, n=40):
+    """Made-up visits for the test: five patients, one visit a day, every third one missed."""
+    start = dt.datetime(2025, 1, 6, 9, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(n):
+        at = start + dt.timedelta(days=i)
+        rows.append((i, i % 5, 1, at, at + dt.timedelta(hours=1), at - dt.timedelta(days=i % 7), "completed" if i % 3 else "no_show", 45.0))
+    return spark.createDataFrame(rows, schemas.APPOINTMENTS), spark.createDataFrame([(0, 9, 1)], "weekday int, hour int, is_rainy int")
+
+
+def test_scoring_moves_only_the_visits_of_its_patients(spark, monkeypatch, capsys):
+    """However large the tables are, the history of a day is picked without a shuffle of all visits."""
+    visits, weather = _visits(spark)
+    day = dt.date(2025, 2, 10)
+    want = rows_of_spark(features.scoring_frame(features.risk_features(visits, weather), day=day))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = features.scoring_features(visits, weather, day)
+        capsys.readouterr()
+        few.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert rows_of_spark(few) == want and len(want) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    monkeypatch.setattr(selection, "FEW_PATIENTS", 0)
+    assert rows_of_spark(features.scoring_features(visits, weather, day)) == want
+
+
 def test_scores_are_kept_as_columns(spark, scratch_dir, monkeypatch):
     """New scores lie in Parquet files, which take a fraction of the space of plain rows."""
     chance = array_to_vector(F.array(F.lit(0.25), F.lit(0.75)))
