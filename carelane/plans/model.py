@@ -41,8 +41,8 @@ from carelane.operators.features import (
     training_frame,
 )
 from carelane.operators.priorities import heuristic_risk_all
-from carelane.settings import checkpointed, stored
-from carelane.sources.store import path_exists
+from carelane.settings import checkpointed, new_run_dir, stored
+from carelane.sources.store import path_exists, remove_own
 
 #: Partitions of the training rows, the same on every cluster.
 TRAINING_PARTITIONS = 32
@@ -210,10 +210,13 @@ def train_risk_model(
 ) -> DataFrame:
     """Fit on the training split, evaluate on validation, save the model and the metrics report.
 
-    The labelled rows are stored first, since several passes read them. There is no refit on all data.
+    The labelled rows are stored first, since several passes read them, and removed at the end. There is no
+    refit on all data.
     """
     rows = training_frame(risk_features(appointments, weather_slots)).select("appointment_id", "day", "label", *S.FEATURES)
-    split = time_split(stored(rows, "training"), valid_days)
+    rows_path = new_run_dir(spark, "training")
+    rows.write.parquet(rows_path)
+    split = time_split(spark.read.schema(rows.schema).parquet(rows_path), valid_days)
     train = with_class_weights(split.where(F.col("split") == "train"))
     valid = split.where(F.col("split") == "valid")
     model = fit_forest(train) if classifier is None else build_pipeline(classifier).fit(train)
@@ -242,6 +245,7 @@ def train_risk_model(
     )
     report = spark.createDataFrame([row], METRICS_SCHEMA)
     report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(metrics_path)
+    remove_own(spark, rows_path)
     return spark.read.schema(METRICS_SCHEMA).json(metrics_path)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
 from oracle import assert_same, rows_of_spark
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -197,6 +199,16 @@ def test_scoring_moves_only_the_visits_of_its_patients(spark, monkeypatch, capsy
     assert rows_of_spark(features.scoring_features(visits, weather, day)) == want
 
 
+def test_training_leaves_only_the_model_and_its_report(spark, scratch_dir, monkeypatch):
+    visits, weather = _visits(spark)
+    monkeypatch.setattr(risk_model, "new_run_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    report = risk_model.train_risk_model(
+        spark, visits, weather, f"{scratch_dir}/model", f"{scratch_dir}/metrics", classifier=RandomForestClassifier(weightCol="weight", numTrees=2)
+    )
+    assert report.first().n_train == 33
+    assert sorted(os.listdir(scratch_dir.replace("file:", ""))) == ["metrics", "model"]
+
+
 def test_scores_are_kept_as_columns(spark, scratch_dir, monkeypatch):
     """New scores lie in Parquet files, which take a fraction of the space of plain rows."""
     chance = array_to_vector(F.array(F.lit(0.25), F.lit(0.75)))
