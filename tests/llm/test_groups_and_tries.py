@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carelane.llm import chosen_paths, hyperplanes, queries, tries
+from carelane.llm import chosen_paths, hyperplanes, jaccard, queries, tries
 
 
 def _words(rng, n):
@@ -174,3 +175,13 @@ def test_the_tree_rules_out_far_clusters():
     open_ = tree.leaves(vectors[:50], best.astype(float), np.full(50, 2.0**62))
     assert all(open_[row, goes[scores[row] >= best[row]]].all() for row in range(50))
     assert open_[:, np.unique(goes)].mean() < 0.5
+
+
+def test_comparing_many_short_texts_takes_little_memory():
+    sizes, values = np.ones(4000, np.int64), np.arange(4000, dtype=np.uint64) * np.uint64(977)
+    values[-1] = values[5]
+    tracemalloc.start()
+    found = jaccard._linked(np.arange(4000), sizes, values, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(3999, 5)] and peak < 6_000_000
