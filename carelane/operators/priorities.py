@@ -28,7 +28,7 @@ from carelane.functions.rules import (
 from carelane.functions.timecols import local_date, local_hour, local_weekday
 from carelane.operators.history import history_for_day, rolling_noshow_rate
 from carelane.operators.scores import load_scores
-from carelane.operators.selection import appointments_between, appointments_on_day, with_dates
+from carelane.operators.selection import appointments_between, appointments_on_day, visits_of, with_dates
 from carelane.operators.sequence import rank_within
 from carelane.schemas import FEED_COLUMNS, PRIORITY_COLUMNS
 
@@ -143,10 +143,8 @@ def callback_priorities(
     if statuses is not None:
         day_appts = day_appts.where(F.col("status").isin(*statuses))
     rows = schedule(day_appts, patients, physios).withColumn("day", F.lit(day))
-    day_patients = rows.select("patient_id").distinct()
-    history = appointments.join(day_patients, "patient_id", "left_semi")
     rows = (
-        rows.join(history_for_day(history, day, window_days, tz), "patient_id", "left")
+        rows.join(history_for_day(visits_of(appointments, day_appts), day, window_days, tz), "patient_id", "left")
         .withColumn("is_new_patient", F.col("first_day").isNull())
         .withColumn("noshow_rate_90d", F.coalesce("noshow_rate_90d", F.lit(0.0)))
     )

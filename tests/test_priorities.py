@@ -161,3 +161,29 @@ def test_call_lists_move_no_columns_that_they_do_not_show(spark, odd, monkeypatc
     plist = priorities.callback_priorities_range(t.appointments, t.patients, t.physios, t.risk_imports)
     assert plist.columns == schemas.PRIORITY_COLUMNS
     assert set(kept[0]) - {"_below"} < set(schemas.PRIORITY_COLUMNS)
+
+
+def test_a_days_history_is_picked_without_moving_all_visits(spark, monkeypatch, capsys):
+    """The patients of the day are found first, so that only their visits are shuffled."""
+    start = dt.datetime(2025, 1, 6, 9, 0, tzinfo=dt.timezone.utc)
+    # made-up visits for the test: three patients in turn, the first of whom comes on the listed day
+    times = [start + dt.timedelta(days=i) for i in range(7)]
+    visits = spark.createDataFrame([(i, i % 3, 1, at, at, at, "no_show", 45.0) for i, at in enumerate(times)], schemas.APPOINTMENTS)
+    columns = "patient_id long, first_name string, last_name string, phone string, consent_form_received int"
+    patients = spark.createDataFrame([(i, "A", "B", "0301234567", 1) for i in range(3)], columns)
+    physios = spark.createDataFrame([(1, "C D")], "physio_id long, full_name string")
+    imports = spark.createDataFrame([], schemas.RISK_IMPORTS)
+    seen = []
+    history = priorities.history_for_day
+    monkeypatch.setattr(priorities, "history_for_day", lambda rows, *args: seen.append(rows) or history(rows, *args))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = priorities.callback_priorities(visits, patients, physios, imports, times[6].date()).collect()
+        capsys.readouterr()
+        seen[0].explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "Join" in plan and "hashpartitioning" not in plan
+    assert [(r.appointment_id, r.is_new_patient, r.noshow_rate_90d) for r in found] == [(6, False, 1.0)]
